@@ -59,3 +59,36 @@ def number_rows(
         .withColumn(name, F.col(_OFFSET) + position + F.lit(1))
         .drop(_PID, _MID, _OFFSET)
     )
+
+
+def running_total(
+    df: DataFrame,
+    by: list[str],
+    order: list[Column],
+    value: str,
+    name: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over rows of the same ``by`` group up to
+    and including this row under ``order`` (a total order within the group).
+
+    Same plan as :func:`number_rows`: range partitions on ``(by, order)``
+    (so one large group spans many partitions), per-partition group sums,
+    offsets from a window over that small summary, and a window inside each
+    partition.  No group is gathered into a single task.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in by] + list(order)
+    tagged = df.repartitionByRange(n, *keys).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    sums = tagged.groupBy(_PID, *by).agg(F.sum(value).alias("_s"))
+    before = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(_PID, *by, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias(_OFFSET))
+    upto = Window.partitionBy(_PID, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        tagged.withColumn("_local", F.sum(value).over(upto))
+        .join(offsets, [_PID, *by])
+        .withColumn(name, F.col(_OFFSET) + F.col("_local"))
+        .drop(_PID, _OFFSET, "_local")
+    )
