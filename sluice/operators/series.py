@@ -168,3 +168,14 @@ def explode_lags(df: DataFrame, keep: Sequence[str], arr: str, start: int, out:
         .filter((F.col("lag") >= start) & (F.col("lag") < F.col("_limit")))
         .select(*keep, F.col("lag").cast("int").alias("lag"), out)
     )
+
+
+def seasonal_undiff(pred: DataFrame, series: DataFrame, key: str = "sensor_id", period: int = PERIOD) -> DataFrame:
+    """Levels from predicted differences: ``base = y[N - period]``, ``level = base + d_hat``.
+
+    ``pred`` holds ``(key, dhat)``; ``series`` holds ``(key, ys)`` arrays.
+    Keys with fewer than ``period`` values get no row.
+    """
+    base = F.get(F.col("ys"), F.size("ys") - period)
+    s = series.filter(F.size("ys") >= period).select(key, base.alias("base"))
+    return s.join(pred, key).select(key, "base", (F.col("base") + F.col("dhat")).alias("level"))

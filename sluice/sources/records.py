@@ -118,3 +118,32 @@ def parse_weather(lines: DataFrame, line: str = "line", keep: Sequence[str] = ()
         malformed.alias("malformed"),
         ok((temperature != WEATHER_MISSING) & fields["quality"].isin(*WEATHER_GOOD_QUALITY)).alias("valid"),
     )
+
+
+def read_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Series files, one series per file: ``(series, t, y)``.
+
+    ``series`` is the file's name, ``t`` the 0-based position of a value in
+    its file and ``y`` the value; any run of whitespace separates values.
+    Each file is read whole (a series is one file), so files are parallel.
+    """
+    files = spark.read.text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("series"), "value"
+    )
+    values = F.regexp_extract_all(F.col("value"), F.lit(r"[^ \t\n\r\f\u000B]+"), 0)
+    return files.select("series", F.posexplode(values).alias("t", "_y")).select(
+        "series", F.col("t").cast("int"), F.col("_y").cast("double").alias("y")
+    )
+
+
+def convert_rating_lines(spark: SparkSession, source: str, dest: str) -> DataFrame:
+    """``user::item::rating::time`` lines -> ``user,item`` lines (no header).
+
+    Every line is kept, repeats included.  The output folder is replaced and
+    the written pairs are returned as ``(user_id, item_id)``.
+    """
+    lines = spark.read.text(source)
+    parts = F.split(F.col("value"), "::")
+    pairs = lines.select(F.get(parts, 0).alias("user_id"), F.get(parts, 1).alias("item_id"))
+    pairs.write.mode("overwrite").option("header", "false").csv(dest)
+    return spark.read.schema("user_id bigint, item_id bigint").csv(dest)
