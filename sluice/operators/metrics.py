@@ -111,6 +111,8 @@ def smoothed_loglik(
     enough that ``decay^(-j)`` stays finite; no task holds more than one
     block's rows.
     """
+    if not 0 < halo <= block:
+        raise ValueError("need 0 < halo <= block")
     numbered = number_rows(df, list(order), "k")
     k = F.col("k")
     b = (k - 1).cast("long")

@@ -1,6 +1,7 @@
 """Streaming versions of the batch jobs.
 
-Each job reads a folder that receives new files as a stream, keeps its state
+Each job reads a folder (or a glob such as ``folder/*`` whose matches are
+folders) that receives new parquet files as a stream, keeps its state
 in the checkpoint folder, and maintains a result table (see
 ``sluice.streaming.tables``).  ``run`` processes what is available and stops;
 called again on the same folders it resumes where it stopped.  Each job
