@@ -70,9 +70,16 @@ def prepare(series: DataFrame, key: str = "sensor_id", holdout: bool = True, per
         y.alias("y"),
         actual.alias("actual"),
     )
-    df = df.withColumn("N", F.size("y")).withColumn("base", F.get(F.col("y"), F.col("N") - period))
-    df = df.withColumn("d", seasonal_diff_array(F.col("y"), period)).withColumn("n", F.size("d"))
-    df = df.withColumn("mu", F.try_divide(arr_sum(F.col("d")), F.col("n").cast("double")))
+    df = df.withColumns(
+        {
+            "N": F.size("y"),
+            "base": F.get(F.col("y"), F.size("y") - period),
+            "d": seasonal_diff_array(F.col("y"), period),
+        }
+    )
+    df = df.withColumns(
+        {"n": F.size("d"), "mu": F.try_divide(arr_sum(F.col("d")), F.size("d").cast("double"))}
+    )
     df = df.withColumn("z", centred(F.col("d"), F.col("mu")))
     return df.withColumn("rho", autocorrelations(F.col("z"), _MAX_RHO_LAG))
 
@@ -142,12 +149,16 @@ def fit(df: DataFrame) -> DataFrame:
     """
     p, q = F.col("p"), F.col("q")
     phi1, phi2 = _ar_coefficients(F.col("rho"), p, q)
-    df = df.withColumn("_phi1", phi1).withColumn("_phi2", phi2)
+    df = df.withColumns({"_phi1": phi1, "_phi2": phi2})
     df = df.withColumn("_rfull", _residuals_full(F.col("z"), p, F.col("_phi1"), F.col("_phi2")))
-    df = df.withColumn("_r", F.filter("_rfull", lambda x: x.isNotNull()))
-    df = df.select("*", *[_moment_g(F.col("_r"), k).alias(f"_g{k}") for k in range(3)])
-    df = df.withColumn("_theta1", F.when(q >= 1, -F.try_divide(F.col("_g1"), F.col("_g0"))).otherwise(F.lit(0.0)))
-    df = df.withColumn("_theta2", F.when(q >= 2, -F.try_divide(F.col("_g2"), F.col("_g0"))).otherwise(F.lit(0.0)))
+    r = F.filter("_rfull", lambda x: x.isNotNull())
+    df = df.withColumns({f"_g{k}": _moment_g(r, k) for k in range(3)})
+    df = df.withColumns(
+        {
+            "_theta1": F.when(q >= 1, -F.try_divide(F.col("_g1"), F.col("_g0"))).otherwise(F.lit(0.0)),
+            "_theta2": F.when(q >= 2, -F.try_divide(F.col("_g2"), F.col("_g0"))).otherwise(F.lit(0.0)),
+        }
+    )
     df = df.withColumn(
         "_err", _errors(F.col("z"), F.col("_rfull"), p, F.col("_theta1"), F.col("_theta2"))
     )
@@ -161,7 +172,6 @@ def fit(df: DataFrame) -> DataFrame:
         - F.col("_theta1") * F.col("_err.e1")
         - F.col("_theta2") * F.col("_err.e2")
     )
-    df = df.withColumn("_aic", aic).withColumn("_dhat", dhat)
     regular = (
         finite(F.col("_phi1"))
         & finite(F.col("_phi2"))
@@ -169,7 +179,7 @@ def fit(df: DataFrame) -> DataFrame:
         & finite(F.col("_theta2"))
         & finite(F.col("_err.sse"))
     )
-    df = df.withColumn("_regular", regular)
+    df = df.withColumns({"_aic": aic, "_dhat": dhat, "_regular": regular})
     out = {
         "phi1": F.col("_phi1"),
         "phi2": F.col("_phi2"),

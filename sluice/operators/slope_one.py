@@ -9,9 +9,8 @@ Scale notes: the deviation pass is a self-join on user and is quadratic in
 the items of each user; each unordered pair is produced once (``i < j``),
 partially aggregated before its shuffle, and mirrored afterwards.  A user with
 very many ratings is a skewed join key, which adaptive execution splits.  The
-prediction join meets the deviation table on the rated item; adaptive
-execution broadcasts the deviation table only when its measured size is under
-the broadcast threshold and otherwise keeps the shuffled join.
+prediction join meets the deviation table on the rated item; see
+:func:`predict_ratings` for when that table is broadcast.
 """
 
 from __future__ import annotations
@@ -52,14 +51,60 @@ def item_deviations(prefs: DataFrame, min_support: int = 1) -> DataFrame:
     return half.unionByName(mirror)
 
 
-def predict_ratings(prefs: DataFrame, devs: DataFrame, weighted: bool = True) -> DataFrame:
-    """``(user_id, item_id, score)`` for every unrated item with a deviation."""
-    joined = prefs.select("user_id", F.col("item_id").alias("item_i"), "rating").join(devs, "item_i")
+# Bytes per deviation row assumed when sizing a broadcast of the deviation
+# table (two ids, a mean, a count and hash-table overhead).
+DEVIATION_ROW_BYTES = 48
+# Largest deviation table, in bytes, that is sent whole to every executor.
+BROADCAST_CONF = "spark.sluice.slopeOne.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
+
+
+def deviation_bound_bytes(prefs: DataFrame) -> int:
+    """Upper bound of the deviation table size: n (n - 1) rows for n items.
+
+    One small aggregate (the number of distinct items) is computed; the
+    bound holds whatever the number of users or ratings.
+    """
+    n = prefs.select(F.approx_count_distinct("item_id", 0.01).alias("n")).first()["n"]
+    n = int(n * 1.05) + 1
+    return n * (n - 1) * DEVIATION_ROW_BYTES
+
+
+def predict_ratings(prefs: DataFrame, devs: DataFrame, weighted: bool = True, broadcast: bool | None = None) -> DataFrame:
+    """``(user_id, item_id, score)`` for every unrated item with a deviation.
+
+    When the deviation table's bound (items squared) fits the broadcast limit
+    (``spark.sluice.slopeOne.broadcastBytes``, 64 MiB by default, about
+    1,100 items), it is
+    broadcast and the preferences stay partitioned by user: every (user,
+    item, co-item) term is then summed inside the task holding that user, and
+    only the per-(user, item) scores leave it.  Beyond the limit the
+    deviations are joined by a shuffle on the co-item, where partial
+    aggregation combines the terms of a user's items within each task.  With
+    thousands of items the shuffled join is the faster of the two: building
+    and probing a hash table of millions of deviations costs more than the
+    shuffle it saves.
+    """
+    spark = prefs.sparkSession
+    if broadcast is None:
+        limit = int(spark.conf.get(BROADCAST_CONF, str(DEFAULT_BROADCAST_BYTES)))
+        broadcast = deviation_bound_bytes(prefs) <= limit
     term = F.col("rating") + F.col("dev")
     if weighted:
         agg = F.try_divide(F.sum(F.col("support") * term), F.sum("support").cast("double"))
     else:
         agg = F.avg(term)
+    if broadcast:
+        by_user = prefs.repartition("user_id")
+        joined = by_user.select("user_id", F.col("item_id").alias("item_i"), "rating").join(F.broadcast(devs), "item_i")
+        scores = joined.groupBy("user_id", F.col("item_j").alias("item_id")).agg(agg.alias("score"))
+        rated = by_user.groupBy("user_id").agg(F.collect_set("item_id").alias("_rated"))
+        return (
+            scores.join(rated, "user_id")
+            .filter(~F.array_contains(F.col("_rated"), F.col("item_id")))
+            .select("user_id", "item_id", "score")
+        )
+    joined = prefs.select("user_id", F.col("item_id").alias("item_i"), "rating").join(devs, "item_i")
     scores = joined.groupBy("user_id", F.col("item_j").alias("item_id")).agg(agg.alias("score"))
     rated = prefs.select("user_id", "item_id")
     return scores.join(rated, ["user_id", "item_id"], "left_anti")

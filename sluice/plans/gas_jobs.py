@@ -279,3 +279,26 @@ def approx_sensor_value_quantiles(spark: SparkSession, tables_dir: str, accuracy
     return df.groupBy("sensor_id").agg(qs.alias("q")).select(
         "sensor_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+SENSOR_GAP_REPORT_SQL = f"""with {_DAILY_SQL}
+select sensor_id, count(*)::bigint as n_days, min(day) as first_day, max(day) as last_day,
+  (date_diff('day', min(day), max(day)) + 1 - count(*))::bigint as missing_days
+from daily group by sensor_id
+"""
+
+
+def sensor_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(sensor_id, n_days, first_day, last_day, missing_days)`` per sensor.
+
+    Seasonal lags are taken by position in the daily series, so every
+    missing day between a sensor's first and last day shifts its season; this
+    report says how far each sensor's series is from a full calendar.
+    """
+    d = daily(spark, tables_dir)
+    g = d.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+    return g.withColumn(
+        "missing_days", (F.datediff("last_day", "first_day") + 1 - F.col("n_days")).cast("long")
+    )
