@@ -147,3 +147,45 @@ def convert_rating_lines(spark: SparkSession, source: str, dest: str) -> DataFra
     pairs = lines.select(F.get(parts, 0).alias("user_id"), F.get(parts, 1).alias("item_id"))
     pairs.write.mode("overwrite").option("header", "false").csv(dest)
     return spark.read.schema("user_id bigint, item_id bigint").csv(dest)
+
+
+def read_delimited(
+    spark: SparkSession, path: str | Sequence[str], schema: str, sep: str = ",", header: bool = False, on_error: str = "fail"
+) -> DataFrame:
+    """Typed delimited text; ``on_error`` is ``fail`` (stop on a bad line) or ``drop``."""
+    modes = {"fail": "FAILFAST", "drop": "DROPMALFORMED"}
+    if on_error not in modes:
+        raise ValueError("on_error must be 'fail' or 'drop'")
+    return (
+        spark.read.schema(schema)
+        .option("sep", sep)
+        .option("header", str(header).lower())
+        .option("mode", modes[on_error])
+        .csv(path if isinstance(path, str) else list(path))
+    )
+
+
+def drop_headers(lines: DataFrame, value: str = "value", first_field: str | None = None, contains: Sequence[str] = ()) -> DataFrame:
+    """Drop header lines by content, wherever they stand in the files.
+
+    A line is a header if its text before the first space equals
+    ``first_field`` or if it contains any of ``contains``.
+    """
+    v = F.col(value)
+    header = F.lit(False)
+    if first_field is not None:
+        header = header | (F.substring_index(v, " ", 1) == first_field)
+    for marker in contains:
+        header = header | v.contains(marker)
+    return lines.filter(~header)
+
+
+def read_fixed_width(lines: DataFrame, fields: dict[str, tuple[int, int]], line: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """Project 0-based ``[start, end)`` character fields of each line, untrimmed."""
+    return lines.select(*keep, *[fixed_field(F.col(line), s, e).alias(name) for name, (s, e) in fields.items()])
+
+
+def valid_readings(df: DataFrame, value: str, quality: str, missing: int = WEATHER_MISSING,
+                   codes: Sequence[str] = WEATHER_GOOD_QUALITY) -> DataFrame:
+    """Rows whose value is not the missing marker and whose quality code is trusted."""
+    return df.filter((F.col(value) != missing) & F.col(quality).isin(*codes))

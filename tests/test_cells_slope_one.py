@@ -64,3 +64,13 @@ def test_recommend_excludes_rated_and_ranks(spark):
 def test_preferences_without_rating_column(spark):
     df = spark.createDataFrame([(1, 1), (1, 1), (1, 2)], "user_id long, item_id long")
     assert sorted(tuple(r) for r in SO.preferences(df, rating=None).collect()) == [(1, 1, 1.0), (1, 2, 1.0)]
+
+
+def test_prediction_paths_agree(spark):
+    rows = [(u, i, float((u * 7 + i * 3) % 10) / 2 + 0.5) for u in range(12) for i in range(15) if (u + i) % 3]
+    prefs = SO.preferences(spark.createDataFrame(rows, "user_id long, item_id long, rating double"))
+    devs = SO.item_deviations(prefs)
+    for weighted in (True, False):
+        a = {(r[0], r[1]): r[2] for r in SO.predict_ratings(prefs, devs, weighted, broadcast=True).collect()}
+        b = {(r[0], r[1]): r[2] for r in SO.predict_ratings(prefs, devs, weighted, broadcast=False).collect()}
+        assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
