@@ -131,6 +131,36 @@ def _errors(z: Column, rfull: Column, p: Column, theta1: Column, theta2: Column)
     return F.aggregate(positions, init, step)
 
 
+def gaussian_noise(seed: int, *keys: Column) -> Column:
+    """Standard normal draw fixed by ``seed`` and ``keys`` (Box-Muller on two hashes)."""
+    span = float(1 << 52)
+    u1 = (F.pmod(F.xxhash64(F.lit(seed), F.lit(1), *keys), F.lit(1 << 52)).cast("double") + 1.0) / span
+    u2 = F.pmod(F.xxhash64(F.lit(seed), F.lit(2), *keys), F.lit(1 << 52)).cast("double") / span
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * 3.141592653589793) * u2)
+
+
+def _noise_errors(z: Column, rfull: Column, p: Column, theta1: Column, theta2: Column, eps) -> Column:
+    """Errors when MA terms multiply noise: ``e[t] = r[t] + sum theta_j eps[t-j]``.
+
+    Returns struct(e1 = eps[n-1], e2 = eps[n-2], sse) so the forecast applies
+    the same noise terms.
+    """
+    init = F.struct(F.lit(0.0).alias("e1"), F.lit(0.0).alias("e2"), F.lit(0.0).alias("sse"))
+
+    def step(acc: Column, t: Column) -> Column:
+        e = F.when(t < p, F.lit(0.0)).otherwise(
+            F.get(rfull, t) + theta1 * F.coalesce(eps(t - 1), F.lit(0.0)) + theta2 * F.coalesce(eps(t - 2), F.lit(0.0))
+        )
+        return F.struct(
+            eps(t).alias("e1"),
+            acc["e1"].alias("e2"),
+            (acc["sse"] + F.when(t >= 2, e * e).otherwise(F.lit(0.0))).alias("sse"),
+        )
+
+    positions = F.transform(z, lambda x, t: t)
+    return F.aggregate(positions, init, step)
+
+
 def _candidate_literals() -> Column:
     return F.array(
         *[
@@ -140,12 +170,16 @@ def _candidate_literals() -> Column:
     )
 
 
-def fit(df: DataFrame) -> DataFrame:
+def fit(df: DataFrame, noise_seed: int | None = None, key: str = "sensor_id") -> DataFrame:
     """Fit order ``(p, q)`` (columns of ``df``) to the row's training arrays.
 
     Adds ``phi1, phi2, theta1, theta2, sigma2, aic, dhat``; all NULL for a
     singular candidate, ``aic`` also NULL when not finite.  Each step is its
     own column so no array expression is evaluated more than once.
+
+    With ``noise_seed`` the moving-average terms multiply Gaussian noise of
+    variance ``g(0)`` instead of past errors, as the method was first
+    written; the draws are fixed by the seed, the key and the position.
     """
     p, q = F.col("p"), F.col("q")
     phi1, phi2 = _ar_coefficients(F.col("rho"), p, q)
@@ -159,9 +193,16 @@ def fit(df: DataFrame) -> DataFrame:
             "_theta2": F.when(q >= 2, -F.try_divide(F.col("_g2"), F.col("_g0"))).otherwise(F.lit(0.0)),
         }
     )
-    df = df.withColumn(
-        "_err", _errors(F.col("z"), F.col("_rfull"), p, F.col("_theta1"), F.col("_theta2"))
-    )
+    if noise_seed is None:
+        err = _errors(F.col("z"), F.col("_rfull"), p, F.col("_theta1"), F.col("_theta2"))
+    else:
+        scale = F.sqrt(F.col("_g0"))
+
+        def eps(t: Column) -> Column:
+            return F.when(t >= 0, scale * gaussian_noise(noise_seed, F.col(key), F.col("position"), t))
+
+        err = _noise_errors(F.col("z"), F.col("_rfull"), p, F.col("_theta1"), F.col("_theta2"), eps)
+    df = df.withColumn("_err", err)
     n = F.col("n")
     m = (n - 2).cast("double")
     aic = m * F.log(F.try_divide(F.col("_err.sse"), m)) + F.lit(2.0) * (p + q + 2)
@@ -200,12 +241,12 @@ def fit_order(prepared: DataFrame, p: int, q: int) -> DataFrame:
     return fit(df)
 
 
-def candidate_rows(prepared: DataFrame) -> DataFrame:
+def candidate_rows(prepared: DataFrame, noise_seed: int | None = None, key: str = "sensor_id") -> DataFrame:
     """One row per key and candidate order, with its fit; keys with too few
     points keep one row whose ``position``, ``p`` and ``q`` are NULL."""
     lits = F.when(F.col("n") >= MIN_POINTS, _candidate_literals())
     df = prepared.select("*", F.inline_outer(lits))
-    return fit(df)
+    return fit(df, noise_seed, key)
 
 
 def choose(cands: DataFrame, key: str = "sensor_id", keep: tuple[str, ...] = ()) -> DataFrame:

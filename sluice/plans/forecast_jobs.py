@@ -64,6 +64,23 @@ def gas_forecast_integer_mode(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def gas_forecast_reference_noise(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """The backtest as the method was first written: MA terms use noise.
+
+    Moving-average terms multiply Gaussian draws with the variance of the MA
+    fit instead of the model's own errors, in scoring and in the forecast.
+    Kept to compare against :func:`gas_forecast_job`; the draws are fixed by
+    ``seed`` so a run can be repeated.
+    """
+    cands = arma.candidate_rows(_prepared(spark, tables_dir), noise_seed=seed)
+    df = arma.choose(cands, keep=("last_day", "base", "actual"))
+    forecast = F.col("base") + F.col("dhat")
+    return df.select(
+        "sensor_id", "p", "q", forecast.alias("forecast"), "actual",
+        _error_pct(forecast, F.col("actual")).alias("error_pct"),
+    )
+
+
 def sensor_forecast_next(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast the day after each sensor's last day from its whole history."""
     df = _chosen(spark, tables_dir, holdout=False)

@@ -1,6 +1,7 @@
 """The seasonal ARMA definitions checked on a 21-day series and against NumPy."""
 
 import datetime as dt
+import math
 
 import numpy as np
 import pytest
@@ -121,3 +122,16 @@ def test_series_keys_are_independent(spark):
     assert rows["a"]["base"] + rows["a"]["dhat"] == pytest.approx(16.726332, abs=1e-6)
     assert rows["c"]["dhat"] == rows["a"]["dhat"]
     assert (rows["b"]["p"], rows["b"]["q"]) == (2, 0)
+
+
+def test_reference_noise_variant_is_repeatable(spark):
+    prepared = arma.prepare(S.series_arrays(_daily_df(spark, DAILY)))
+    a = arma.candidate_rows(prepared, noise_seed=3).filter(F.col("position").isNotNull()).orderBy("position").collect()
+    b = arma.candidate_rows(prepared, noise_seed=3).filter(F.col("position").isNotNull()).orderBy("position").collect()
+    assert [r["aic"] for r in a] == [r["aic"] for r in b]
+    exact = {(r["p"], r["q"]): r for r in _candidates(spark, DAILY).collect()}
+    for r in a:
+        if r["q"] == 0:
+            assert r["aic"] == pytest.approx(exact[(r["p"], 0)]["aic"])
+    chosen = arma.choose(arma.candidate_rows(prepared, noise_seed=3), keep=("base",)).collect()[0]
+    assert chosen["p"] is not None and math.isfinite(chosen["dhat"])
