@@ -8,7 +8,8 @@ position.  That tagging is checkpointed to the shared checkpoint folder, so
 the partition contents are fixed even if executors are lost and tasks rerun.
 The per-partition row counts (one row per partition, a proven small table) are
 turned into offsets and broadcast back; a row's number is its partition's
-offset plus its position.
+offset plus its position.  With a grouping, the offsets come from a window
+partitioned by group over the per-(partition, group) totals.
 """
 
 from __future__ import annotations
@@ -25,6 +26,22 @@ _OFFSET = "__offset"
 _POSITION_BITS = 33
 
 
+def _partition_offsets(tagged: DataFrame, value: str | None) -> DataFrame:
+    """``(pid, offset)``: rows (or ``value`` sums) in all earlier partitions.
+
+    The per-partition totals are one row per partition, bounded by the
+    partition count, so they are brought to the driver, summed in order and
+    sent back as a small table.
+    """
+    total = F.count(F.lit(1)) if value == "n" else F.sum(value)
+    sizes = sorted((r[0], r[1] or 0) for r in tagged.groupBy(_PID).agg(total).collect())
+    running, rows = 0, []
+    for pid, size in sizes:
+        rows.append((pid, running))
+        running += size
+    return tagged.sparkSession.createDataFrame(rows, f"{_PID} int, {_OFFSET} long")
+
+
 def number_rows(
     df: DataFrame,
     order: list[Column],
@@ -48,11 +65,7 @@ def number_rows(
         .withColumn(_MID, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("n"))
-    offsets = sizes.select(
-        _PID,
-        (F.sum("n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias(_OFFSET),
-    ).fillna(0, subset=[_OFFSET])
+    offsets = _partition_offsets(tagged, "n")
     position = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), _POSITION_BITS)
     return (
         tagged.join(F.broadcast(offsets), _PID)
@@ -82,9 +95,12 @@ def running_total(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in by] + list(order)
     tagged = df.repartitionByRange(n, *keys).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
-    sums = tagged.groupBy(_PID, *by).agg(F.sum(value).alias("_s"))
-    before = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(_PID, *by, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias(_OFFSET))
+    if by:
+        sums = tagged.groupBy(_PID, *by).agg(F.sum(value).alias("_s"))
+        before = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sums.select(_PID, *by, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias(_OFFSET))
+    else:
+        offsets = F.broadcast(_partition_offsets(tagged, value))
     upto = Window.partitionBy(_PID, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         tagged.withColumn("_local", F.sum(value).over(upto))
