@@ -74,6 +74,7 @@ SPEC = dict(target="y", predictors=["v", "kind", "note"], types=["numeric", "wor
 
 
 def _samples(spark, n=200):
+    """Made-up samples for the test: notes and labels are invented."""
     rnd = random.Random(11)
     rows = []
     for i in range(n):

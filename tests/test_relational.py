@@ -10,7 +10,8 @@ from sluice.operators.numbering import number_rows, running_total
 from sluice.operators.relational import top_n, tokenize, two_hop, word_count
 from sluice.sources.records import parse_edges, parse_numbers, parse_weather, route_records
 
-# Lines with tabs, double spaces, a non-breaking space, CJK, quotes, CR, blanks and NULL.
+# Made-up lines for the test: tabs, double spaces, a non-breaking space, CJK,
+# quotes, CR, blanks and NULL.
 ODD_LINES = [
     "hello world hello",
     "hello\thadoop hadoop,  word",
@@ -96,6 +97,7 @@ def test_parse_numbers_drop_and_fail(spark):
         parse_numbers(df, mode="fail").collect()
 
 
+# Made-up child-parent lines for the test.
 KIN = ["child parent", "Tom Lucy", "Tom Jack", "Jone Lucy", "Jone Jack", "Lucy Mary", "Lucy Ben", "Jack Alice",
        "Jack Jesse", "Terry Alice", "Terry Jesse", "Philip Terry", "Philip Alma", "Mark Terry", "Mark Alma"]
 
