@@ -103,24 +103,27 @@ def _vector_udf(width: int):
     return to_vector
 
 
+def _slot_arrays(features: DataFrame, id_col: str) -> DataFrame:
+    pts = F.array_sort(F.collect_list(F.struct("slot", "value")))
+    return features.groupBy(id_col).agg(pts.alias("_pts"))
+
+
 def assemble(features: DataFrame, id_col: str, width: int) -> DataFrame:
     """``(id, features)``: the slot rows of each id as one sparse vector.
 
     A row's slots are bounded by ``width``; building the vector object is the
-    only Python step.
+    only Python step, Arrow-batched.
     """
-    pts = F.array_sort(F.collect_list(F.struct("slot", "value")))
-    grouped = features.groupBy(id_col).agg(pts.alias("_pts"))
     vec = _vector_udf(width)(F.col("_pts.slot"), F.col("_pts.value"))
-    return grouped.select(id_col, vec.alias("features"))
+    return _slot_arrays(features, id_col).select(id_col, vec.alias("features"))
 
 
 def feature_vectors(df: DataFrame, id_col: str, spec: ModelSpec) -> DataFrame:
-    """``(id, features)`` for every row of ``df`` (rows without terms get an empty vector)."""
-    vecs = assemble(hash_features(df, id_col, spec), id_col, spec.width)
-    empty = F.udf(lambda: SparseVector(spec.width, [], []), VectorUDT())
-    ids = df.select(id_col)
-    return ids.join(vecs, id_col, "left").withColumn("features", F.coalesce(F.col("features"), empty()))
+    """``(id, features)`` for every row of ``df``; rows without terms get an empty vector."""
+    pts = _slot_arrays(hash_features(df, id_col, spec), id_col)
+    joined = df.select(id_col).join(pts, id_col, "left")
+    vec = _vector_udf(spec.width)(F.col("_pts.slot"), F.col("_pts.value"))
+    return joined.select(id_col, vec.alias("features"))
 
 
 def train(df: DataFrame, id_col: str, spec: ModelSpec) -> LogisticRegressionModel:
