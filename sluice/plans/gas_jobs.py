@@ -221,12 +221,14 @@ def sensor_lag_correlation_matrix(spark: SparkSession, tables_dir: str, order: i
 
 
 def readings_validation_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate each distinct reading; valid ones go to a clean table, others to quarantine.
+    """Validate each distinct reading; valid ones form the clean table, others the quarantine.
 
     The reason is the first fault found: ``null_value``, ``nan_value``,
-    ``out_of_range`` (below 0 or above 100) or ``loaded_before_read``.
-    Writes ``out_dir/clean`` and ``out_dir/quarantine`` (parquet, replaced)
-    and returns ``(reading_id, valid, reason)``.
+    ``out_of_range`` (below 0 or above 100) or ``loaded_before_read``.  One
+    pass writes ``out_dir`` (parquet, replaced) partitioned by ``valid``: the
+    ``valid=true`` folder is the clean table and ``valid=false`` the
+    quarantine, with its reason.  Returns ``(reading_id, valid, reason)``
+    read back.
     """
     out_dir = out_dir or fresh_path(spark, "readings_validation")
     v = F.col("value")
@@ -242,11 +244,10 @@ def readings_validation_quarantine(spark: SparkSession, tables_dir: str, out_dir
         .dropDuplicates(["reading_id"])
         .withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())
-        .persist()
     )
-    checked.filter("valid").drop("reason", "valid").write.mode("overwrite").parquet(f"{out_dir}/clean")
-    checked.filter("not valid").drop("valid").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return checked.select("reading_id", "valid", "reason")
+    checked.write.mode("overwrite").partitionBy("valid").parquet(out_dir)
+    back = spark.read.parquet(out_dir)
+    return back.select("reading_id", F.col("valid").cast("boolean").alias("valid"), "reason")
 
 
 def _distinct_valid_readings(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:

@@ -29,6 +29,12 @@ select line_id, (generate_subscripts(t, 1) - 1)::int as pos, unnest(t) as word
 from (select line_id, regexp_extract_all(value, '[^ \t\n\r\f]+') as t from text_lines)
 """
 
+HEAVY_HITTERS_SQL = r"""
+with w as (select unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) as word from text_lines),
+c as (select word, count(*)::bigint as est_count from w group by word)
+select word, est_count from c where est_count >= 0.001 * (select count(*) from w)
+"""
+
 WORD_FREQUENCY_RANK_SQL = r"""
 select word, count, row_number() over (order by count desc, word) as rank
 from (
@@ -88,17 +94,29 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 
 def approx_word_heavy_hitters(
-    spark: SparkSession, tables_dir: str, support: float = 0.001
+    spark: SparkSession,
+    tables_dir: str,
+    support: float = 0.001,
+    candidates: int = 5000,
+    tracked: int = 100_000,
 ) -> DataFrame:
-    """Words whose count is at least ``support`` of all tokens, with counts.
-
-    Counting is a hash aggregation that combines within each task and spills
-    to disk, so memory stays bounded however large the vocabulary.  The total
-    token count is a scalar subquery; the reported counts are exact, which is
-    within any error bound.
+    """Words whose count is at least ``support`` of all tokens, in bounded memory.
+
+    Pass one keeps a frequent-items sketch of at most ``tracked`` entries per
+    task (``approx_top_k``) and yields the ``candidates`` words with the
+    largest estimates.  At most ``1 / support`` words can reach the support,
+    and the sketch error is a small fraction of it, so every such word is a
+    candidate.  Pass two counts only the candidates, through a semi-join with
+    the broadcast candidate list (at most ``candidates`` rows), so the
+    reported counts are exact.  No pass builds the whole vocabulary.
     """
-    counts = word_count(_lines(spark, tables_dir, "value"), "value")
-    total = counts.select(F.sum("count")).scalar()
-    return counts.filter(F.col("count") >= total * F.lit(support)).select(
-        "word", F.col("count").alias("est_count")
+    if candidates < 2 / support:
+        raise ValueError("candidates must be at least twice 1 / support")
+    words = tokenize(_lines(spark, tables_dir, "value"), "value")
+    top = words.agg(F.expr(f"approx_top_k(word, {candidates}, {tracked})").alias("top"))
+    cands = top.select(F.explode("top.item").alias("word"))
+    total = words.select(F.count(F.lit(1))).scalar()
+    counts = words.join(F.broadcast(cands), "word", "left_semi").groupBy("word").agg(
+        F.count(F.lit(1)).alias("est_count")
     )
+    return counts.filter(F.col("est_count") >= total * F.lit(support))

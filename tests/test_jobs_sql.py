@@ -14,6 +14,7 @@ CASES = [
     (text_jobs.word_count_by_file, text_jobs.WORD_COUNT_BY_FILE_SQL),
     (text_jobs.tokenize_lines, text_jobs.TOKENIZE_LINES_SQL),
     (text_jobs.word_frequency_rank, text_jobs.WORD_FREQUENCY_RANK_SQL),
+    (text_jobs.approx_word_heavy_hitters, text_jobs.HEAVY_HITTERS_SQL),
     (file_jobs.number_parse, file_jobs.NUMBER_PARSE_SQL),
     (file_jobs.global_sort_job, file_jobs.GLOBAL_SORT_SQL),
     (file_jobs.grandparent_job, file_jobs.GRANDPARENT_SQL),
