@@ -252,3 +252,33 @@ def weather_station_year_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.groupBy("station", "year").agg(
         F.max("temperature").alias("max_temperature"), F.count(F.lit(1)).alias("n_valid")
     )
+
+
+WEATHER_QUALITY_SQL = (
+    "with p as (" + _WEATHER_PARSE_SQL_BODY.replace("line[16:19] as year", "case when length(line) >= 19 then line[16:19] end as year") + r""")
+select year,
+  case when malformed then 'malformed' when temperature = 9999 then 'missing'
+       when quality not in ('0','1','4','5','9') then 'bad_quality' else 'kept' end as outcome,
+  count(*)::bigint as n
+from p group by all
+"""
+)
+
+
+def weather_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(year, outcome, n)``: how many weather lines of each year were kept or why not.
+
+    Outcomes: ``kept``, ``missing`` (the missing-temperature marker),
+    ``bad_quality`` (an untrusted quality code) and ``malformed``.  The year
+    of a malformed line is read when the line is long enough, else NULL.
+    """
+    lines = read_table(spark, tables_dir, "weather_lines", ["line"])
+    parsed = parse_weather(lines, keep=["line"])
+    year = F.when(F.length("line") >= 19, F.substring("line", 16, 4))
+    outcome = (
+        F.when(F.col("malformed"), "malformed")
+        .when(F.col("temperature") == 9999, "missing")
+        .when(~F.col("valid"), "bad_quality")
+        .otherwise("kept")
+    )
+    return parsed.groupBy(year.alias("year"), outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n"))

@@ -174,3 +174,21 @@ def sensor_fit_arma(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ARMA(1,1): shifted Yule-Walker AR part, one moment sweep on the residuals."""
     df = arma.fit_order(_prepared(spark, tables_dir), 1, 1)
     return df.select("sensor_id", "phi1", "theta1", "sigma2")
+
+
+def forecast_error_summary(spark: SparkSession, tables_dir: str, tolerance_pct: float = 5.0) -> DataFrame:
+    """One row on the flagship backtest: how many sensors were forecast and how well.
+
+    ``n_sensors``, ``n_forecast`` (sensors with a forecast), ``n_scored``
+    (with a nonzero actual), ``mean_abs_error_pct`` and ``share_within``
+    (share of scored sensors within ``tolerance_pct``).
+    """
+    b = gas_forecast_job(spark, tables_dir)
+    err = F.abs(F.col("error_pct"))
+    return b.agg(
+        F.count(F.lit(1)).alias("n_sensors"),
+        F.count("forecast").alias("n_forecast"),
+        F.count("error_pct").alias("n_scored"),
+        F.avg(err).alias("mean_abs_error_pct"),
+        F.try_divide(F.count_if(err <= tolerance_pct).cast("double"), F.count("error_pct").cast("double")).alias("share_within"),
+    )

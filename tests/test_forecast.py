@@ -135,3 +135,17 @@ def test_reference_noise_variant_is_repeatable(spark):
             assert r["aic"] == pytest.approx(exact[(r["p"], 0)]["aic"])
     chosen = arma.choose(arma.candidate_rows(prepared, noise_seed=3), keep=("base",)).collect()[0]
     assert chosen["p"] is not None and math.isfinite(chosen["dhat"])
+
+
+def test_error_summary_agrees_with_backtest(spark, sf001):
+    from sluice.plans import forecast_jobs
+
+    rows = forecast_jobs.gas_forecast_job(spark, sf001).collect()
+    s = forecast_jobs.forecast_error_summary(spark, sf001).collect()[0]
+    errs = [abs(r["error_pct"]) for r in rows if r["error_pct"] is not None]
+    assert s["n_sensors"] == len(rows)
+    assert s["n_forecast"] == sum(r["forecast"] is not None for r in rows)
+    assert s["mean_abs_error_pct"] == pytest.approx(sum(errs) / len(errs))
+    assert s["share_within"] == pytest.approx(sum(e <= 5.0 for e in errs) / len(errs))
+    # Backtest rows follow the definitions: forecast sensors have n >= 6, so an order.
+    assert all((r["p"] is None) == (r["forecast"] is None) for r in rows)

@@ -23,6 +23,7 @@ CASES = [
     (file_jobs.weather_parse_quarantine, file_jobs.WEATHER_PARSE_SQL),
     (file_jobs.max_temperature_job, file_jobs.MAX_TEMPERATURE_SQL),
     (file_jobs.weather_station_year_max, file_jobs.STATION_YEAR_MAX_SQL),
+    (file_jobs.weather_quality_summary, file_jobs.WEATHER_QUALITY_SQL),
     (gas_jobs.daily_max_series_job, gas_jobs.DAILY_MAX_SERIES_SQL),
     (gas_jobs.danger_days, gas_jobs.DANGER_DAYS_SQL),
     (gas_jobs.danger_label_job, gas_jobs.DANGER_LABEL_SQL),
