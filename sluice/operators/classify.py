@@ -23,6 +23,8 @@ from sluice.functions.hashing import md5_slot
 
 # Whitespace that separates the tokens of a text predictor.
 TEXT_TOKEN_PATTERN = r"\S+"
+# Training rows per partition of the cached training vectors.
+ROWS_PER_PARTITION = 200_000
 # Term that carries the intercept in a coefficient table.
 INTERCEPT_TERM = "(intercept)"
 
@@ -130,6 +132,12 @@ def train(df: DataFrame, id_col: str, spec: ModelSpec) -> LogisticRegressionMode
     """Fit the L1 logistic model on rows whose target is not NULL."""
     labelled = encode_target(df.filter(F.col(spec.target).isNotNull()), spec.target, spec.categories)
     data = feature_vectors(labelled, id_col, spec).join(labelled.select(id_col, "label"), id_col)
+    # Every optimiser iteration is a pass over the training vectors; they are
+    # cached once, in partitions of about ROWS_PER_PARTITION rows, so small
+    # training sets do not pay for many near-empty tasks per iteration.
+    rows = labelled.count()
+    parts = max(1, min(-(-rows // ROWS_PER_PARTITION), df.sparkSession.sparkContext.defaultParallelism * 4))
+    data = data.withColumn("label", F.col("label").cast("double")).repartition(parts).persist()
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
@@ -140,7 +148,10 @@ def train(df: DataFrame, id_col: str, spec: ModelSpec) -> LogisticRegressionMode
         maxIter=spec.max_iter,
         family="binomial" if len(spec.categories) <= 2 else "multinomial",
     )
-    return lr.fit(data.withColumn("label", F.col("label").cast("double")))
+    try:
+        return lr.fit(data)
+    finally:
+        data.unpersist()
 
 
 def save(spark: SparkSession, model: LogisticRegressionModel, spec: ModelSpec, path: str) -> None:
