@@ -24,3 +24,17 @@ def parse_int32(col: Column) -> Column:
 def fixed_field(col: Column, start: int, end: int) -> Column:
     """Characters ``[start, end)`` (0-based) of a fixed-width line, untrimmed."""
     return F.substring(col, start + 1, end - start)
+
+
+def ntz_micros(col: Column) -> Column:
+    """Microseconds since the epoch of a wall-clock (timestamp_ntz) value.
+
+    Built from the wall-clock fields read as UTC, so the result orders exactly
+    like the wall-clock values whatever the session time zone (a plain cast
+    to timestamp would fold the hour skipped at a daylight-saving change).
+    """
+    ts = F.make_timestamp(
+        F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col),
+        F.date_part(F.lit("SECOND"), col), F.lit("UTC"),
+    )
+    return F.unix_micros(ts)

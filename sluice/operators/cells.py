@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from sluice.functions.parse import ntz_micros
+
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
 
 
@@ -82,7 +84,7 @@ def count_rows(cells: DataFrame, selections: dict[str, str]) -> DataFrame:
         F.explode(tags).alias("selection"), "row_key", "family", "qualifier", "ts",
         (F.length("value") > 0).alias("filled"), F.length("value").alias("len"),
     )
-    first_key = F.struct("family", "qualifier", (-F.unix_micros(F.col("ts").cast("timestamp"))).alias("age"), (-F.col("len")).alias("short"))
+    first_key = F.struct("family", "qualifier", (-ntz_micros(F.col("ts"))).alias("age"), (-F.col("len")).alias("short"))
     per_row = tagged.groupBy("selection", "row_key").agg(
         F.max("filled").alias("any_filled"), F.min_by("filled", first_key).alias("first_filled")
     )

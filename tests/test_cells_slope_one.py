@@ -74,3 +74,18 @@ def test_prediction_paths_agree(spark):
         a = {(r[0], r[1]): r[2] for r in SO.predict_ratings(prefs, devs, weighted, broadcast=True).collect()}
         b = {(r[0], r[1]): r[2] for r in SO.predict_ratings(prefs, devs, weighted, broadcast=False).collect()}
         assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
+
+
+def test_wall_clock_order_ignores_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from sluice.functions.parse import ntz_micros
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("select timestamp_ntz'2025-03-09 02:30:00' as ts union all select timestamp_ntz'2025-03-09 03:10:00'")
+        m = [r[0] for r in df.select(ntz_micros(F.col("ts"))).collect()]
+        assert m[1] - m[0] == 40 * 60 * 1_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
