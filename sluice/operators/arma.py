@@ -272,6 +272,11 @@ def choose(cands: DataFrame, key: str = "sensor_id", keep: tuple[str, ...] = ())
     )
 
 
+def integer_forecast(dhat: Column, base: Column) -> Column:
+    """``trunc(trunc(d_hat) + base)`` toward zero, as integer arithmetic gives."""
+    return (dhat.cast("long") + base).cast("long")
+
+
 def fit_ma_sweeps(z: Column, q_sweeps: int) -> Column:
     """MA(2) moment iteration on ``z``: struct(sigma2, theta1, theta2).
 
@@ -304,5 +309,6 @@ __all__ = [
     "fit",
     "fit_ma_sweeps",
     "fit_order",
+    "integer_forecast",
     "prepare",
 ]

@@ -53,7 +53,7 @@ def gas_forecast_integer_mode(spark: SparkSession, tables_dir: str) -> DataFrame
     number of hundredths of a percent.
     """
     df = _chosen(spark, tables_dir, scale=100.0)
-    forecast = (F.col("dhat").cast("long") + F.col("base")).cast("long")
+    forecast = arma.integer_forecast(F.col("dhat"), F.col("base"))
     return df.select(
         "sensor_id",
         "p",

@@ -149,3 +149,29 @@ def test_error_summary_agrees_with_backtest(spark, sf001):
     assert s["share_within"] == pytest.approx(sum(e <= 5.0 for e in errs) / len(errs))
     # Backtest rows follow the definitions: forecast sensors have n >= 6, so an order.
     assert all((r["p"] is None) == (r["forecast"] is None) for r in rows)
+
+
+def test_integer_mode_truncates_toward_zero(spark):
+    chosen = arma.choose(arma.candidate_rows(arma.prepare(S.series_arrays(_daily_df(spark, DAILY)))), keep=("base",))
+    r = chosen.select(arma.integer_forecast(F.col("dhat"), F.col("base")).alias("f")).collect()[0]
+    assert r["f"] == 17
+    df = spark.createDataFrame([(-2.7, 10.9), (2.7, -10.9), (0.5, 3.0)], "dhat double, base double")
+    got = [x[0] for x in df.select(arma.integer_forecast(F.col("dhat"), F.col("base"))).collect()]
+    assert got == [8, -8, 3]
+
+
+def test_ma_sweeps_follow_the_iteration(spark):
+    rng = np.random.default_rng(9)
+    z = [float(v) for v in rng.normal(size=30)]
+    df = spark.createDataFrame([(z,)], "z array<double>")
+    for sweeps in (1, 10):
+        got = df.select(arma.fit_ma_sweeps(F.col("z"), sweeps).alias("f")).collect()[0]["f"]
+        zz = np.array(z)
+        g = [float(zz[: len(zz) - k] @ zz[k:]) / (len(zz) - k) for k in range(3)]
+        t1 = t2 = 0.0
+        for _ in range(sweeps):
+            s2 = g[0] / (1 + t1 * t1 + t2 * t2)
+            t1, t2 = -(g[1] / s2 - t1 * t2), -g[2] / s2
+        assert (got["sigma2"], got["theta1"], got["theta2"]) == pytest.approx((s2, t1, t2), rel=1e-9)
+        if sweeps == 1:
+            assert got["theta1"] == pytest.approx(-g[1] / g[0])

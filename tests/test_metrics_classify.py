@@ -120,3 +120,14 @@ def test_too_many_categories(spark):
     df = spark.createDataFrame([("a",), ("b",), ("c",)], "y string")
     with pytest.raises(ValueError):
         C.category_list(df, "y")
+
+
+def test_multinomial_model_has_weights_per_category(spark):
+    rnd = random.Random(5)
+    # Made-up three-class samples for the test.
+    rows = [(i, float(c) + rnd.uniform(-0.2, 0.2), "a", None, "abc"[c]) for i, c in enumerate(rnd.choice([0, 1, 2]) for _ in range(150))]
+    df = spark.createDataFrame(rows, "id long, v double, kind string, note string, y string")
+    spec = C.ModelSpec(categories=C.category_list(df, "y", max_categories=3), **SPEC)
+    model = C.train(df, "id", spec)
+    coef = C.coefficients(model, spec, df, "id").collect()
+    assert {r["category"] for r in coef} <= {"a", "b", "c"} and len({r["category"] for r in coef}) >= 2
