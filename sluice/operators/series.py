@@ -97,6 +97,7 @@ def seasonal_diff(daily: DataFrame, key: str = "sensor_id", period: int = PERIOD
 
 
 def arr_sum(arr: Column) -> Column:
+    """Sum of a double array (0.0 for an empty one)."""
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
 
 
@@ -114,10 +115,12 @@ def seasonal_diff_array(ys: Column, period: int = PERIOD) -> Column:
 
 
 def centred(arr: Column, mean: Column) -> Column:
+    """The array minus ``mean``, element by element."""
     return F.transform(arr, lambda x: x - mean)
 
 
 def lag_indices(max_lag: int) -> Column:
+    """The lags 0..max_lag as an array column."""
     return F.sequence(F.lit(0), F.lit(max_lag))
 
 

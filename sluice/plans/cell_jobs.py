@@ -72,8 +72,10 @@ def scan_cells_selection(spark: SparkSession, tables_dir: str, spec: str = SCAN_
 
 
 def cells_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current value of every cell: newest version per (row, family, qualifier)."""
     return C.latest_versions(_cells(spark, tables_dir))
 
 
 def cell_family_map_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested view: one qualifier -> current value map per row and family."""
     return C.family_maps(C.latest_versions(_cells(spark, tables_dir)))

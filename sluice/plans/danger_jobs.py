@@ -49,6 +49,7 @@ def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_spec(samples: DataFrame) -> C.ModelSpec:
+    """The sample classifier's spec, with the categories found in ``samples``."""
     return C.ModelSpec(categories=C.category_list(samples, "danger"), **SAMPLE_SPEC)
 
 

@@ -104,6 +104,7 @@ select sensor_id, rank::int as rank, reading_id, value, read_at from (
 
 
 def readings(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """The raw gas readings, pruned to ``cols`` when given."""
     return read_table(spark, tables_dir, "gas_readings", list(cols) or None)
 
 
@@ -156,18 +157,22 @@ def danger_label_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def sensor_series_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(sensor_id, n, sum, mean, variance, stddev)`` of each daily max series."""
     return S.series_stats(daily(spark, tables_dir))
 
 
 def sensor_seasonal_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(sensor_id, t, d)``: lag-7 differences of each daily series, by position."""
     return S.seasonal_diff(daily(spark, tables_dir))
 
 
 def sensor_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(sensor_id, day, z)``: each daily max standardised by its sensor's moments."""
     return S.zscore(daily(spark, tables_dir))
 
 
 def sensor_holdout_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(sensor_id, day, y, is_test)``: the latest day of each sensor is the test point."""
     return S.holdout_last(daily(spark, tables_dir))
 
 

@@ -64,10 +64,12 @@ def _prefs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(user_id, item_id, rating)``: the largest non-NULL rating of each rated pair."""
     return _prefs(spark, tables_dir)
 
 
 def item_deviations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(item_j, item_i, dev, support)``: the Slope One model over all ratings."""
     return SO.item_deviations(_prefs(spark, tables_dir))
 
 
@@ -77,10 +79,12 @@ def _scores(spark: SparkSession, tables_dir: str, weighted: bool) -> DataFrame:
 
 
 def predict_ratings_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support-weighted Slope One score of every unrated film per user."""
     return _scores(spark, tables_dir, True)
 
 
 def predict_ratings_unweighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unweighted Slope One score of every unrated film per user."""
     return _scores(spark, tables_dir, False)
 
 

@@ -68,6 +68,7 @@ def parse_edges(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def is_registry_header(col: Column) -> Column:
+    """True for a registry header line, recognised by its content."""
     cond = F.lit(False)
     for marker in REGISTRY_HEADER_MARKERS:
         cond = cond | col.contains(marker)
