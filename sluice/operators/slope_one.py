@@ -6,11 +6,10 @@ A user's predicted rating of an unrated item ``j`` averages
 number of co-raters (``support``) or not.
 
 Scale notes: the deviation pass is a self-join on user and is quadratic in
-the items of each user; each unordered pair is produced once (``i < j``),
-partially aggregated before its shuffle, and mirrored afterwards.  A user with
-very many ratings is a skewed join key, which adaptive execution splits.  The
-prediction join meets the deviation table on the rated item; see
-:func:`predict_ratings` for when that table is broadcast.
+the items of each user; the deviation table itself is bounded by the square
+of the number of items, however many users there are.  A user with very many
+ratings is a skewed join key, which adaptive execution splits.  See
+:func:`predict_ratings` for how predictions avoid shuffling their terms.
 """
 
 from __future__ import annotations
@@ -37,77 +36,53 @@ def preferences(ratings: DataFrame, user: str = "user_id", item: str = "item_id"
 
 
 def item_deviations(prefs: DataFrame, min_support: int = 1) -> DataFrame:
-    """``(item_j, item_i, dev, support)`` for every ordered pair of co-rated items."""
+    """``(item_j, item_i, dev, support)`` for every ordered pair of co-rated items.
+
+    Both orders are produced by the self-join on user and the pairs are
+    partitioned by ``item_j`` before they are averaged, so the table comes out
+    partitioned by ``item_j``: a prediction that groups by (user, item_j)
+    can then sum its terms where they are made.
+    """
     a = prefs.select("user_id", F.col("item_id").alias("item_j"), F.col("rating").alias("r_j"))
     b = prefs.select("user_id", F.col("item_id").alias("item_i"), F.col("rating").alias("r_i"))
-    half = (
-        a.join(b, "user_id")
-        .filter(F.col("item_j") < F.col("item_i"))
-        .groupBy("item_j", "item_i")
+    pairs = a.join(b, "user_id").filter(F.col("item_j") != F.col("item_i")).repartition("item_j")
+    return (
+        pairs.groupBy("item_j", "item_i")
         .agg(F.avg(F.col("r_j") - F.col("r_i")).alias("dev"), F.count(F.lit(1)).alias("support"))
         .filter(F.col("support") >= min_support)
     )
-    mirror = half.select(F.col("item_i").alias("item_j"), F.col("item_j").alias("item_i"), (-F.col("dev")).alias("dev"), "support")
-    return half.unionByName(mirror)
-
 
-# Bytes per deviation row assumed when sizing a broadcast of the deviation
-# table (two ids, a mean, a count and hash-table overhead).
-DEVIATION_ROW_BYTES = 48
-# Largest deviation table, in bytes, that is sent whole to every executor.
-BROADCAST_CONF = "spark.sluice.slopeOne.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
 
-
-def deviation_bound_bytes(prefs: DataFrame) -> int:
-    """Upper bound of the deviation table size: n (n - 1) rows for n items.
-
-    One small aggregate (the number of distinct items) is computed; the
-    bound holds whatever the number of users or ratings.
-    """
-    n = prefs.select(F.approx_count_distinct("item_id", 0.01).alias("n")).first()["n"]
-    n = int(n * 1.05) + 1
-    return n * (n - 1) * DEVIATION_ROW_BYTES
+# Largest preference table (rows) that is sent whole to every executor.
+BROADCAST_CONF = "spark.sluice.slopeOne.broadcastPrefsRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def predict_ratings(prefs: DataFrame, devs: DataFrame, weighted: bool = True, broadcast: bool | None = None) -> DataFrame:
     """``(user_id, item_id, score)`` for every unrated item with a deviation.
 
-    When the deviation table's bound (items squared) fits the broadcast limit
-    (``spark.sluice.slopeOne.broadcastBytes``, 64 MiB by default, about
-    1,100 items), it is
-    broadcast and the preferences stay partitioned by user: every (user,
-    item, co-item) term is then summed inside the task holding that user, and
-    only the per-(user, item) scores leave it.  Beyond the limit the
-    deviations are joined by a shuffle on the co-item, where partial
-    aggregation combines the terms of a user's items within each task.  With
-    thousands of items the shuffled join is the faster of the two: building
-    and probing a hash table of millions of deviations costs more than the
-    shuffle it saves.
+    The preferences meet the deviations on the rated item.  When the
+    preference table has at most ``spark.sluice.slopeOne.broadcastPrefsRows``
+    rows (counted first), it is broadcast; the deviations then stay
+    partitioned by ``item_j`` and each (user, item_j) score is summed in the
+    task that makes its terms, so the (user, item, co-item) terms are never
+    shuffled.  Beyond the limit both sides are shuffled on the rated item and
+    partial aggregation combines terms before the final shuffle.
     """
-    spark = prefs.sparkSession
     if broadcast is None:
-        limit = int(spark.conf.get(BROADCAST_CONF, str(DEFAULT_BROADCAST_BYTES)))
-        broadcast = deviation_bound_bytes(prefs) <= limit
+        limit = int(prefs.sparkSession.conf.get(BROADCAST_CONF, str(DEFAULT_BROADCAST_ROWS)))
+        broadcast = prefs.count() <= limit
     term = F.col("rating") + F.col("dev")
     if weighted:
         agg = F.try_divide(F.sum(F.col("support") * term), F.sum("support").cast("double"))
     else:
         agg = F.avg(term)
+    rated_by = prefs.select("user_id", F.col("item_id").alias("item_i"), "rating")
     if broadcast:
-        by_user = prefs.repartition("user_id")
-        joined = by_user.select("user_id", F.col("item_id").alias("item_i"), "rating").join(F.broadcast(devs), "item_i")
-        scores = joined.groupBy("user_id", F.col("item_j").alias("item_id")).agg(agg.alias("score"))
-        rated = by_user.groupBy("user_id").agg(F.collect_set("item_id").alias("_rated"))
-        return (
-            scores.join(rated, "user_id")
-            .filter(~F.array_contains(F.col("_rated"), F.col("item_id")))
-            .select("user_id", "item_id", "score")
-        )
-    joined = prefs.select("user_id", F.col("item_id").alias("item_i"), "rating").join(devs, "item_i")
+        rated_by = F.broadcast(rated_by)
+    joined = rated_by.join(devs, "item_i")
     scores = joined.groupBy("user_id", F.col("item_j").alias("item_id")).agg(agg.alias("score"))
-    rated = prefs.select("user_id", "item_id")
-    return scores.join(rated, ["user_id", "item_id"], "left_anti")
+    return scores.join(prefs.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
 
 
 def recommend(scores: DataFrame, n: int = 10) -> DataFrame:
