@@ -89,3 +89,39 @@ def test_streaming_word_count_batches(spark, tmp_path):
     spark.createDataFrame([(2, "f", "b\tc"), (3, "f", None)], schema).write.parquet(f"{src}/b2")
     got = {r["word"]: r["count"] for r in jobs.word_counts(spark, files, table, cp).collect()}
     assert got == {"a": 2, "b": 2, "c": 1}
+
+
+def test_bounded_lateness_sets_aside_late_readings(spark, tmp_path):
+    src, table, late, cp = (str(tmp_path / n) for n in ("src", "t", "late", "cp"))
+    files = f"{src}/*"
+    rows = [
+        (1, "a", _ts(3, 1), 0.10, _ts(3, 2)),
+        (1, "a", _ts(3, 1), 0.10, _ts(3, 2)),  # a resent copy
+        (2, "a", _ts(3, 5), float("nan"), _ts(5, 23)),  # in time (deadline is day 6, 00:00)
+        (3, "a", _ts(3, 6), 0.90, _ts(6, 1)),  # after the deadline: set aside
+    ]
+    _readings(spark, rows[:2]).write.parquet(f"{src}/b1")
+    _readings(spark, rows[2:]).write.parquet(f"{src}/b2")
+    got = [tuple(r) for r in jobs.daily_max_bounded(spark, files, table, late, cp).collect()]
+    assert got == [("a", dt.date(2025, 3, 3), 0.10, 2)]
+    assert [r["reading_id"] for r in spark.read.parquet(late).collect()] == [3]
+
+
+def test_merges_are_idempotent(spark, tmp_path):
+    src, table, cp = str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "cp")
+    files = f"{src}/*"
+    batch = [(1, "a", _ts(3, 1), 0.1, _ts(3, 2)), (2, "a", _ts(3, 1), None, _ts(3, 3))]
+    _readings(spark, batch).write.parquet(f"{src}/b1")
+    first = sorted(tuple(r) for r in jobs.readings_merge(spark, files, table, cp).collect())
+    _readings(spark, batch).write.parquet(f"{src}/b1-again")
+    again = sorted(tuple(r) for r in jobs.readings_merge(spark, files, table, cp).collect())
+    assert first == again and len(again) == 2
+
+
+def test_latest_rating_rules(spark, tmp_path):
+    src, table, cp = str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "cp")
+    schema = jobs.RATINGS_SCHEMA
+    spark.createDataFrame([(1, 1, 3.0, 10), (1, 1, None, 20), (2, 1, 4.0, 5)], schema).write.parquet(f"{src}/b1")
+    spark.createDataFrame([(1, 1, 2.0, 20), (2, 1, 1.0, 4), (2, 1, 4.0, 5)], schema).write.parquet(f"{src}/b2")
+    got = {(r["user_id"], r["item_id"]): (r["rating"], r["ts"]) for r in jobs.ratings_latest(spark, f"{src}/*", table, cp).collect()}
+    assert got == {(1, 1): (2.0, 20), (2, 1): (4.0, 5)}
