@@ -43,14 +43,56 @@ def read_log(spark: SparkSession, table: str, schema: str | None = None) -> Data
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} int")
 
 
+SNAPSHOT_COLUMN = "upto"
+
+
+def _snapshots(table: str) -> str:
+    return f"{table}_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+    try:
+        snaps = spark.read.parquet(_snapshots(table))
+    except Exception:
+        return None, -1
+    upto = snaps.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+    if upto is None:
+        return None, -1
+    base = snaps.filter(F.col(SNAPSHOT_COLUMN) == upto).drop(SNAPSHOT_COLUMN)
+    return base.withColumn(BATCH_COLUMN, F.lit(int(upto))), int(upto)
+
+
 def current(spark: SparkSession, table: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """The current table: per key, the row of the latest batch that emitted it."""
+    """The current table: per key, the row of the latest batch that emitted it.
+
+    Starts from the newest snapshot written by :func:`compact`, if any, and
+    reads only the batches stored after it.
+    """
     log = read_log(spark, table, schema)
+    base, upto = _latest_snapshot(spark, table)
+    if base is not None:
+        log = base.unionByName(log.filter(F.col(BATCH_COLUMN) > upto))
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN))
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, table: str, keys: Sequence[str], schema: str | None = None) -> int:
+    """Write the current table as a snapshot up to the latest stored batch.
+
+    Later reads start from the snapshot instead of the whole log.  Nothing is
+    deleted; a snapshot is written once per batch id (overwrite), so repeating
+    a compaction is harmless.  Returns that batch id, or -1 for an empty log.
+    """
+    log = read_log(spark, table, schema)
+    upto = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None:
+        return -1
+    snap = current(spark, table, keys, schema)
+    snap.write.mode("overwrite").parquet(f"{_snapshots(table)}/{SNAPSHOT_COLUMN}={int(upto)}")
+    return int(upto)
+
+
 def run_available(query_writer, checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop; resumes from ``checkpoint``."""
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -125,3 +125,18 @@ def test_latest_rating_rules(spark, tmp_path):
     spark.createDataFrame([(1, 1, 2.0, 20), (2, 1, 1.0, 4), (2, 1, 4.0, 5)], schema).write.parquet(f"{src}/b2")
     got = {(r["user_id"], r["item_id"]): (r["rating"], r["ts"]) for r in jobs.ratings_latest(spark, f"{src}/*", table, cp).collect()}
     assert got == {(1, 1): (2.0, 20), (2, 1): (4.0, 5)}
+
+
+def test_compaction_keeps_the_current_table(spark, tmp_path):
+    from sluice.streaming.tables import compact, current
+
+    src, table, cp = str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "cp")
+    schema = jobs.TEXT_SCHEMA
+    spark.createDataFrame([(1, "f", "a b a")], schema).write.parquet(f"{src}/b1")
+    jobs.word_counts(spark, f"{src}/*", table, cp)
+    assert compact(spark, table, ["word"]) == 0
+    spark.createDataFrame([(2, "f", "b c")], schema).write.parquet(f"{src}/b2")
+    got = {r["word"]: r["count"] for r in jobs.word_counts(spark, f"{src}/*", table, cp).collect()}
+    assert got == {"a": 2, "b": 2, "c": 1}
+    assert compact(spark, table, ["word"]) >= 1
+    assert {r["word"]: r["count"] for r in current(spark, table, ["word"]).collect()} == got
