@@ -13,6 +13,65 @@ from sluice.operators import arma
 from sluice.operators import series as S
 from sluice.plans.gas_jobs import DANGER_THRESHOLD, sensor_series
 
+# Reference SQL: the training differences of every sensor (all days but the
+# last), centred, with n >= 6; then lag sums of z up to lag 2.
+_TRAIN_Z_SQL = """
+daily as (
+  select sensor_id, read_at::date as day, max(value) as y from gas_readings
+  where value is not null and not isnan(value) group by all
+), s as (
+  select sensor_id, y, row_number() over w - 1 as t, count(*) over (partition by sensor_id) as total
+  from daily window w as (partition by sensor_id order by day)
+), dd as (
+  select sensor_id, t - 7 as j, y - lag(y, 7) over (partition by sensor_id order by t) as d
+  from s where t < total - 1
+), x as (
+  select sensor_id, j, d, count(*) over (partition by sensor_id) as n,
+         avg(d) over (partition by sensor_id) as mu, d - avg(d) over (partition by sensor_id) as z
+  from dd where d is not null
+), lags as (
+  select a.sensor_id, a.n, a.mu,
+    sum(a.z * a.z) as s0,
+    sum(a.z * b1.z) as s1,
+    sum(a.z * b2.z) as s2
+  from x a left join x b1 on b1.sensor_id = a.sensor_id and b1.j = a.j + 1
+           left join x b2 on b2.sensor_id = a.sensor_id and b2.j = a.j + 2
+  where a.n >= 6
+  group by a.sensor_id, a.n, a.mu
+)"""
+
+FIT_MA_SQL = f"""with {_TRAIN_Z_SQL}
+select sensor_id, s0 / n as sigma2,
+  case when s0 = 0 then null else -(s1 / (n - 1)) / (s0 / n) end as theta1,
+  case when s0 = 0 then null else -(s2 / (n - 2)) / (s0 / n) end as theta2
+from lags
+"""
+
+FIT_AR_SQL = f"""with {_TRAIN_Z_SQL}, r as (
+  select *, case when s0 = 0 then null else s1 / s0 end as r1, case when s0 = 0 then null else s2 / s0 end as r2
+  from lags
+), f as (
+  select *, case when 1 - r1 * r1 = 0 then null else (r1 - r1 * r2) / (1 - r1 * r1) end as phi1,
+            case when 1 - r1 * r1 = 0 then null else (r2 - r1 * r1) / (1 - r1 * r1) end as phi2
+  from r
+)
+select sensor_id, mu as mean, phi1, phi2,
+  s0 / n - (phi1 * phi1 * (s0 / n) + 2 * phi1 * phi2 * (s1 / (n - 1)) + phi2 * phi2 * (s0 / n)) as sigma2
+from f
+"""
+
+AR_RESIDUALS_SQL = f"""with {_TRAIN_Z_SQL}, f as (
+  select sensor_id,
+    (s1 / s0 - (s1 / s0) * (s2 / s0)) / (1 - (s1 / s0) * (s1 / s0)) as phi1,
+    (s2 / s0 - (s1 / s0) * (s1 / s0)) / (1 - (s1 / s0) * (s1 / s0)) as phi2
+  from lags where s0 <> 0 and 1 - (s1 / s0) * (s1 / s0) <> 0
+)
+select x.sensor_id, x.j::int as t, x.z - f.phi1 * p1.z - f.phi2 * p2.z as residual
+from x join f on f.sensor_id = x.sensor_id
+join x p1 on p1.sensor_id = x.sensor_id and p1.j = x.j - 1
+join x p2 on p2.sensor_id = x.sensor_id and p2.j = x.j - 2
+"""
+
 
 def _prepared(spark: SparkSession, tables_dir: str, holdout: bool = True, scale: float | None = None) -> DataFrame:
     return arma.prepare(sensor_series(spark, tables_dir, scale), holdout=holdout)

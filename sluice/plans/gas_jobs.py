@@ -81,6 +81,19 @@ where k between 1 and 10 and k < a.n
 group by a.sensor_id, k, ss.ssz
 """
 
+LAG_MATRIX_SQL = f"""{_DIFF_SQL}, ss as (select sensor_id, sum(z * z) as ssz, any_value(n) as n from x group by sensor_id),
+acf as (
+  select a.sensor_id, k, case when ss.ssz = 0 then null else sum(a.z * b.z) / ss.ssz end as rho
+  from x a cross join lags join x b on a.sensor_id = b.sensor_id and b.j = a.j + k
+  join ss on ss.sensor_id = a.sensor_id
+  where k between 1 and 3 group by a.sensor_id, k, ss.ssz
+), idx as (select unnest(range(0, 4)) as i), cells as (
+  select ss.sensor_id, a.i::int as i, b.i::int as j from ss, idx a, idx b where ss.n > 3
+)
+select c.sensor_id, c.i, c.j, case when c.i = c.j then 1.0 else acf.rho end as rho
+from cells c left join acf on acf.sensor_id = c.sensor_id and acf.k = abs(c.i - c.j)
+"""
+
 VALIDATION_SQL = """
 select distinct reading_id,
   case when value is null then 'null_value' when isnan(value) then 'nan_value'

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from sluice.plans import cell_jobs, danger_jobs, file_jobs, gas_jobs, rating_jobs, text_jobs
+from sluice.plans import cell_jobs, danger_jobs, file_jobs, forecast_jobs, gas_jobs, rating_jobs, text_jobs
 
 CASES = [
     (text_jobs.word_count_job, text_jobs.WORD_COUNT_SQL),
@@ -33,6 +33,10 @@ CASES = [
     (gas_jobs.sensor_holdout_last, gas_jobs.HOLDOUT_LAST_SQL),
     (gas_jobs.sensor_autocovariance, gas_jobs.AUTOCOVARIANCE_SQL),
     (gas_jobs.sensor_acf, gas_jobs.ACF_SQL),
+    (gas_jobs.sensor_lag_correlation_matrix, gas_jobs.LAG_MATRIX_SQL),
+    (forecast_jobs.sensor_fit_ma, forecast_jobs.FIT_MA_SQL),
+    (forecast_jobs.sensor_fit_ar, forecast_jobs.FIT_AR_SQL),
+    (forecast_jobs.sensor_ar_residuals, forecast_jobs.AR_RESIDUALS_SQL),
     (gas_jobs.readings_validation_quarantine, gas_jobs.VALIDATION_SQL),
     (gas_jobs.global_rank_readings, gas_jobs.GLOBAL_RANK_READINGS_SQL),
     (gas_jobs.top_readings_per_sensor, gas_jobs.TOP_READINGS_SQL),
