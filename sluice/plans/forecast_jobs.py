@@ -60,6 +60,22 @@ select sensor_id, mu as mean, phi1, phi2,
 from f
 """
 
+FIT_ARMA_SQL = f"""with {_TRAIN_Z_SQL}, ph as (
+  select sensor_id, case when s0 = 0 or s1 = 0 then null else (s2 / s0) / (s1 / s0) end as phi1 from lags
+), r as (
+  select x.sensor_id, x.j, x.z - ph.phi1 * p.z as r
+  from x join ph on ph.sensor_id = x.sensor_id join x p on p.sensor_id = x.sensor_id and p.j = x.j - 1
+), g as (
+  select a.sensor_id, count(*) as c, sum(a.r * a.r) as q0, sum(a.r * b.r) as q1
+  from r a left join r b on b.sensor_id = a.sensor_id and b.j = a.j + 1 group by a.sensor_id
+)
+select ph.sensor_id,
+  case when ph.phi1 is null or g.q0 = 0 then null else ph.phi1 end as phi1,
+  case when ph.phi1 is null or g.q0 = 0 then null else -(g.q1 / (g.c - 1)) / (g.q0 / g.c) end as theta1,
+  case when ph.phi1 is null or g.q0 = 0 then null else g.q0 / g.c end as sigma2
+from ph left join g on g.sensor_id = ph.sensor_id
+"""
+
 AR_RESIDUALS_SQL = f"""with {_TRAIN_Z_SQL}, f as (
   select sensor_id,
     (s1 / s0 - (s1 / s0) * (s2 / s0)) / (1 - (s1 / s0) * (s1 / s0)) as phi1,

@@ -37,6 +37,7 @@ CASES = [
     (forecast_jobs.sensor_fit_ma, forecast_jobs.FIT_MA_SQL),
     (forecast_jobs.sensor_fit_ar, forecast_jobs.FIT_AR_SQL),
     (forecast_jobs.sensor_ar_residuals, forecast_jobs.AR_RESIDUALS_SQL),
+    (forecast_jobs.sensor_fit_arma, forecast_jobs.FIT_ARMA_SQL),
     (gas_jobs.readings_validation_quarantine, gas_jobs.VALIDATION_SQL),
     (gas_jobs.global_rank_readings, gas_jobs.GLOBAL_RANK_READINGS_SQL),
     (gas_jobs.top_readings_per_sensor, gas_jobs.TOP_READINGS_SQL),
