@@ -15,16 +15,16 @@ from sluice.plans.gas_jobs import DANGER_THRESHOLD, sensor_series
 
 # Reference SQL: the training differences of every sensor (all days but the
 # last), centred, with n >= 6; then lag sums of z up to lag 2.
-_TRAIN_Z_SQL = """
+_TRAIN_Z_TEMPLATE = """
 daily as (
-  select sensor_id, read_at::date as day, max(value) as y from gas_readings
+  select sensor_id, read_at::date as day, max(value{scale}) as y from gas_readings
   where value is not null and not isnan(value) group by all
 ), s as (
-  select sensor_id, y, row_number() over w - 1 as t, count(*) over (partition by sensor_id) as total
+  select sensor_id, day, y, row_number() over w - 1 as t, count(*) over (partition by sensor_id) as total
   from daily window w as (partition by sensor_id order by day)
 ), dd as (
   select sensor_id, t - 7 as j, y - lag(y, 7) over (partition by sensor_id order by t) as d
-  from s where t < total - 1
+  from s where t < total - {held}
 ), x as (
   select sensor_id, j, d, count(*) over (partition by sensor_id) as n,
          avg(d) over (partition by sensor_id) as mu, d - avg(d) over (partition by sensor_id) as z
@@ -40,6 +40,13 @@ daily as (
   group by a.sensor_id, a.n, a.mu
 )"""
 
+
+def _train_z_sql(holdout: bool = True, scale: str = "") -> str:
+    return _TRAIN_Z_TEMPLATE.replace("{scale}", scale).replace("{held}", "1" if holdout else "0")
+
+
+_TRAIN_Z_SQL = _train_z_sql()
+
 FIT_MA_SQL = f"""with {_TRAIN_Z_SQL}
 select sensor_id, s0 / n as sigma2,
   case when s0 = 0 then null else -(s1 / (n - 1)) / (s0 / n) end as theta1,
@@ -267,3 +274,136 @@ def forecast_error_summary(spark: SparkSession, tables_dir: str, tolerance_pct:
         F.avg(err).alias("mean_abs_error_pct"),
         F.try_divide(F.count_if(err <= tolerance_pct).cast("double"), F.count("error_pct").cast("double")).alias("share_within"),
     )
+
+
+# Reference SQL for the backtest: every candidate order per sensor, with the
+# moving-average error recursion written as a recursive query.
+_CANDIDATES_TEMPLATE = """with recursive {train},
+meta as (
+  select sensor_id, max(case when t = total - 1 then y end) as actual,
+         max(case when t = total - {base_back} then y end) as base, max(day) as last_day
+  from s group by sensor_id
+), ks as (select unnest(range(0, 5)) as k),
+lagsum as (
+  select a.sensor_id, k, sum(a.z * b.z) as sk
+  from x a cross join ks join x b on b.sensor_id = a.sensor_id and b.j = a.j + k
+  group by a.sensor_id, k
+), mom as (select sensor_id, any_value(n) as n, any_value(mu) as mu from x group by sensor_id),
+rw as (
+  select l.sensor_id,
+    max(case when l.k = 0 and s0.sk <> 0 then l.sk / s0.sk end) as r0,
+    max(case when l.k = 1 and s0.sk <> 0 then l.sk / s0.sk end) as r1,
+    max(case when l.k = 2 and s0.sk <> 0 then l.sk / s0.sk end) as r2,
+    max(case when l.k = 3 and s0.sk <> 0 then l.sk / s0.sk end) as r3,
+    max(case when l.k = 4 and s0.sk <> 0 then l.sk / s0.sk end) as r4
+  from lagsum l join lagsum s0 on s0.sensor_id = l.sensor_id and s0.k = 0
+  group by l.sensor_id
+), cand as (
+  select * from (values (0, 0, 1), (1, 1, 0), (2, 1, 1), (3, 0, 2), (4, 2, 0), (5, 2, 2), (6, 1, 2), (7, 2, 1)) v(pos, p, q)
+), cr as (
+  select m.sensor_id, m.n, m.mu, c.pos, c.p, c.q,
+    case c.q when 0 then rw.r0 when 1 then rw.r1 else rw.r2 end as ra,
+    case c.q when 1 then rw.r0 else rw.r1 end as rb,
+    case c.q when 0 then rw.r1 when 1 then rw.r2 else rw.r3 end as rc,
+    case c.q when 0 then rw.r2 when 1 then rw.r3 else rw.r4 end as re
+  from mom m join rw on rw.sensor_id = m.sensor_id cross join cand c where m.n >= 6
+), ph as (
+  select *,
+    case when p = 0 then 0.0 when p = 1 then (case when ra <> 0 then rc / ra end)
+         else (case when ra * ra - rb * rc <> 0 then (rc * ra - rb * re) / (ra * ra - rb * rc) end) end as phi1,
+    case when p = 2 then (case when ra * ra - rb * rc <> 0 then (ra * re - rc * rc) / (ra * ra - rb * rc) end) else 0.0 end as phi2
+  from cr
+), rr as (
+  select ph.sensor_id, ph.pos, x.j as t,
+    case when x.j >= ph.p then x.z - ph.phi1 * coalesce(z1.z, 0) - ph.phi2 * coalesce(z2.z, 0) end as r
+  from ph join x on x.sensor_id = ph.sensor_id
+  left join x z1 on z1.sensor_id = x.sensor_id and z1.j = x.j - 1
+  left join x z2 on z2.sensor_id = x.sensor_id and z2.j = x.j - 2
+), g as (
+  select a.sensor_id, a.pos, count(*) as cnt, sum(a.r * a.r) as q0,
+    coalesce(sum(a.r * b.r), 0) as q1, coalesce(sum(a.r * c.r), 0) as q2
+  from rr a left join rr b on b.sensor_id = a.sensor_id and b.pos = a.pos and b.t = a.t + 1
+            left join rr c on c.sensor_id = a.sensor_id and c.pos = a.pos and c.t = a.t + 2
+  where a.r is not null group by a.sensor_id, a.pos
+), th as (
+  select ph.*,
+    case when ph.q >= 1 then (case when g.q0 <> 0 then -(g.q1 / (g.cnt - 1)) / (g.q0 / g.cnt) end) else 0.0 end as theta1,
+    case when ph.q >= 2 then (case when g.q0 <> 0 then -(g.q2 / (g.cnt - 2)) / (g.q0 / g.cnt) end) else 0.0 end as theta2
+  from ph left join g on g.sensor_id = ph.sensor_id and g.pos = ph.pos
+), rec as (
+  select th.sensor_id, th.pos, 0 as t, case when th.p > 0 then 0.0::double else r0.r end as e, 0.0::double as e1, 0.0::double as sse
+  from th join rr r0 on r0.sensor_id = th.sensor_id and r0.pos = th.pos and r0.t = 0
+  union all
+  select rec.sensor_id, rec.pos, rec.t + 1,
+    case when rec.t + 1 < th.p then 0.0::double else rn.r + th.theta1 * rec.e + th.theta2 * rec.e1 end,
+    rec.e,
+    rec.sse + case when rec.t + 1 >= 2 then
+      (case when rec.t + 1 < th.p then 0.0::double else rn.r + th.theta1 * rec.e + th.theta2 * rec.e1 end) ** 2 else 0.0::double end
+  from rec join th on th.sensor_id = rec.sensor_id and th.pos = rec.pos
+  join rr rn on rn.sensor_id = rec.sensor_id and rn.pos = rec.pos and rn.t = rec.t + 1
+), sc as (
+  select th.sensor_id, th.pos, th.p, th.q, th.n, th.mu,
+    case when th.phi1 is null or th.theta1 is null or th.theta2 is null or th.phi2 is null or rec.sse is null or rec.sse = 0 then null
+         else (th.n - 2) * ln(rec.sse / (th.n - 2)) + 2 * (th.p + th.q + 2) end as aic,
+    case when th.phi1 is null or th.theta1 is null or th.theta2 is null or th.phi2 is null or rec.sse is null then null
+         else th.mu + th.phi1 * zn1.z + th.phi2 * zn2.z - th.theta1 * rec.e - th.theta2 * rec.e1 end as dhat
+  from th join rec on rec.sensor_id = th.sensor_id and rec.pos = th.pos and rec.t = th.n - 1
+  join x zn1 on zn1.sensor_id = th.sensor_id and zn1.j = th.n - 1
+  join x zn2 on zn2.sensor_id = th.sensor_id and zn2.j = th.n - 2
+), best as (
+  select * from (
+    select *, row_number() over (partition by sensor_id order by aic, pos) as rn from sc where aic is not null
+  ) where rn = 1
+)"""
+
+
+def _candidates_sql(holdout: bool = True, scale: str = "") -> str:
+    base_back = "8" if holdout else "7"
+    return _CANDIDATES_TEMPLATE.replace("{train}", _train_z_sql(holdout, scale)).replace("{base_back}", base_back)
+
+
+_CANDIDATES_SQL = _candidates_sql()
+
+MODEL_AIC_SQL = _CANDIDATES_SQL + "\nselect sensor_id, pos::int as position, p, q, aic from sc\n"
+
+CANDIDATE_FORECASTS_SQL = _CANDIDATES_SQL + """
+select sc.sensor_id, sc.p, sc.q, sc.aic, meta.base + sc.dhat as forecast, meta.actual
+from sc join meta on meta.sensor_id = sc.sensor_id
+"""
+
+SELECT_ORDER_SQL = _CANDIDATES_SQL + """
+select mom.sensor_id, coalesce(best.p, 0) as p, coalesce(best.q, 0) as q, best.aic
+from mom left join best on best.sensor_id = mom.sensor_id where mom.n >= 6
+"""
+
+GAS_FORECAST_SQL = _CANDIDATES_SQL + """
+select meta.sensor_id,
+  case when mom.n >= 6 then coalesce(best.p, 0) end as p,
+  case when mom.n >= 6 then coalesce(best.q, 0) end as q,
+  case when mom.n >= 6 then meta.base + coalesce(best.dhat, mom.mu) end as forecast,
+  meta.actual,
+  case when mom.n >= 6 and meta.actual <> 0
+       then (meta.base + coalesce(best.dhat, mom.mu) - meta.actual) / meta.actual * 100 end as error_pct
+from meta left join mom on mom.sensor_id = meta.sensor_id left join best on best.sensor_id = meta.sensor_id
+"""
+
+FORECAST_NEXT_SQL = _candidates_sql(holdout=False) + """
+select meta.sensor_id, meta.last_day,
+  case when mom.n >= 6 then coalesce(best.p, 0) end as p,
+  case when mom.n >= 6 then coalesce(best.q, 0) end as q,
+  case when mom.n >= 6 then meta.base + coalesce(best.dhat, mom.mu) end as forecast
+from meta left join mom on mom.sensor_id = meta.sensor_id left join best on best.sensor_id = meta.sensor_id
+"""
+
+FORECAST_DANGER_ALERT_SQL = f"select * from ({FORECAST_NEXT_SQL}) where forecast > 0.18"
+
+INTEGER_MODE_SQL = _candidates_sql(scale=" * 100") + """
+select meta.sensor_id,
+  case when mom.n >= 6 then coalesce(best.p, 0) end as p,
+  case when mom.n >= 6 then coalesce(best.q, 0) end as q,
+  case when mom.n >= 6 then trunc(trunc(coalesce(best.dhat, mom.mu)) + meta.base)::bigint end as forecast,
+  meta.actual,
+  case when mom.n >= 6 and meta.actual <> 0
+       then (trunc(trunc(coalesce(best.dhat, mom.mu)) + meta.base) - meta.actual) / meta.actual * 100 end as error_pct
+from meta left join mom on mom.sensor_id = meta.sensor_id left join best on best.sensor_id = meta.sensor_id
+"""

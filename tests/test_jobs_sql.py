@@ -38,6 +38,13 @@ CASES = [
     (forecast_jobs.sensor_fit_ar, forecast_jobs.FIT_AR_SQL),
     (forecast_jobs.sensor_ar_residuals, forecast_jobs.AR_RESIDUALS_SQL),
     (forecast_jobs.sensor_fit_arma, forecast_jobs.FIT_ARMA_SQL),
+    (forecast_jobs.gas_forecast_job, forecast_jobs.GAS_FORECAST_SQL),
+    (forecast_jobs.gas_forecast_integer_mode, forecast_jobs.INTEGER_MODE_SQL),
+    (forecast_jobs.sensor_model_aic, forecast_jobs.MODEL_AIC_SQL),
+    (forecast_jobs.sensor_candidate_forecasts, forecast_jobs.CANDIDATE_FORECASTS_SQL),
+    (forecast_jobs.sensor_select_order, forecast_jobs.SELECT_ORDER_SQL),
+    (forecast_jobs.sensor_forecast_next, forecast_jobs.FORECAST_NEXT_SQL),
+    (forecast_jobs.forecast_danger_alert, forecast_jobs.FORECAST_DANGER_ALERT_SQL),
     (gas_jobs.readings_validation_quarantine, gas_jobs.VALIDATION_SQL),
     (gas_jobs.global_rank_readings, gas_jobs.GLOBAL_RANK_READINGS_SQL),
     (gas_jobs.top_readings_per_sensor, gas_jobs.TOP_READINGS_SQL),
