@@ -407,3 +407,28 @@ select meta.sensor_id,
        then (trunc(trunc(coalesce(best.dhat, mom.mu)) + meta.base) - meta.actual) / meta.actual * 100 end as error_pct
 from meta left join mom on mom.sensor_id = meta.sensor_id left join best on best.sensor_id = meta.sensor_id
 """
+
+FIT_MA_SWEEPS_SQL = "with recursive " + _TRAIN_Z_SQL.strip() + """, gg as (
+  select sensor_id, s0 / n as g0, s1 / (n - 1) as g1, s2 / (n - 2) as g2 from lags
+), it as (
+  select sensor_id, 0 as i, null::double as s2, 0.0::double as t1, 0.0::double as t2, g0, g1, g2 from gg
+  union all
+  select sensor_id, i + 1, g0 / (1 + t1 * t1 + t2 * t2),
+    case when g0 <> 0 then -(g1 / (g0 / (1 + t1 * t1 + t2 * t2)) - t1 * t2) end,
+    case when g0 <> 0 then -g2 / (g0 / (1 + t1 * t1 + t2 * t2)) end,
+    g0, g1, g2
+  from it where i < 10
+)
+select sensor_id,
+  case when isfinite(s2) and isfinite(t1) and isfinite(t2) then s2 end as sigma2,
+  case when isfinite(s2) and isfinite(t1) and isfinite(t2) then t1 end as theta1,
+  case when isfinite(s2) and isfinite(t1) and isfinite(t2) then t2 end as theta2
+from it where i = 10
+"""
+
+ERROR_SUMMARY_SQL = f"""
+select count(*)::bigint as n_sensors, count(forecast)::bigint as n_forecast, count(error_pct)::bigint as n_scored,
+  avg(abs(error_pct)) as mean_abs_error_pct,
+  (count(*) filter (where abs(error_pct) <= 5))::double / count(error_pct) as share_within
+from ({GAS_FORECAST_SQL}) b
+"""

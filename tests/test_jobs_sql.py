@@ -45,6 +45,8 @@ CASES = [
     (forecast_jobs.sensor_select_order, forecast_jobs.SELECT_ORDER_SQL),
     (forecast_jobs.sensor_forecast_next, forecast_jobs.FORECAST_NEXT_SQL),
     (forecast_jobs.forecast_danger_alert, forecast_jobs.FORECAST_DANGER_ALERT_SQL),
+    (forecast_jobs.sensor_fit_ma_sweeps, forecast_jobs.FIT_MA_SWEEPS_SQL),
+    (forecast_jobs.forecast_error_summary, forecast_jobs.ERROR_SUMMARY_SQL),
     (gas_jobs.readings_validation_quarantine, gas_jobs.VALIDATION_SQL),
     (gas_jobs.global_rank_readings, gas_jobs.GLOBAL_RANK_READINGS_SQL),
     (gas_jobs.top_readings_per_sensor, gas_jobs.TOP_READINGS_SQL),
