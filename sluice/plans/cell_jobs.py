@@ -79,3 +79,9 @@ def cells_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cell_family_map_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nested view: one qualifier -> current value map per row and family."""
     return C.family_maps(C.latest_versions(_cells(spark, tables_dir)))
+
+FAMILY_MAP_SQL = f"""with latest as ({CELLS_LATEST_SQL})
+select row_key, family, map_from_entries(list(struct_pack(k := qualifier, v := value))) as cells,
+  count(*)::int as n_cells
+from latest group by row_key, family
+"""

@@ -321,3 +321,32 @@ def sensor_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.withColumn(
         "missing_days", (F.datediff("last_day", "first_day") + 1 - F.col("n_days")).cast("long")
     )
+
+
+PACF_SQL = "with recursive " + _DIFF_SQL.strip()[len("with "):] + """, ss as (
+  select sensor_id, sum(z * z) as ssz, any_value(n) as n from x group by sensor_id
+), acf as (
+  select a.sensor_id, k, sum(a.z * b.z) as sk
+  from x a cross join lags join x b on a.sensor_id = b.sensor_id and b.j = a.j + k
+  where k between 1 and 5 group by a.sensor_id, k
+), grid as (
+  select ss.sensor_id, ss.n, ss.ssz, g.k from ss, (select unnest(range(1, 6)) as k) g
+), rl as (
+  select grid.sensor_id, any_value(grid.n) as n,
+    list(case when grid.ssz <> 0 then coalesce(acf.sk, 0) / grid.ssz end order by grid.k) as rho
+  from grid left join acf on acf.sensor_id = grid.sensor_id and acf.k = grid.k
+  group by grid.sensor_id
+), dl as (
+  select sensor_id, n, rho, 1 as k, rho[1] as kk, [rho[1]] as phi from rl
+  union all
+  select sensor_id, n, rho, k, kk, list_concat(list_transform(phi, lambda f, j: f - kk * phi[k - j]), [kk])
+  from (
+    select sensor_id, n, rho, k + 1 as k, phi,
+      case when 1 - list_sum(list_transform(phi, lambda f, j: f * rho[j])) <> 0
+           then (rho[k + 1] - list_sum(list_transform(phi, lambda f, j: f * rho[k + 1 - j])))
+                / (1 - list_sum(list_transform(phi, lambda f, j: f * rho[j]))) end as kk
+    from dl where k < 5
+  )
+)
+select sensor_id, k::int as lag, kk as pacf from dl where k < n
+"""

@@ -33,6 +33,7 @@ CASES = [
     (gas_jobs.sensor_holdout_last, gas_jobs.HOLDOUT_LAST_SQL),
     (gas_jobs.sensor_autocovariance, gas_jobs.AUTOCOVARIANCE_SQL),
     (gas_jobs.sensor_acf, gas_jobs.ACF_SQL),
+    (gas_jobs.sensor_pacf, gas_jobs.PACF_SQL),
     (gas_jobs.sensor_lag_correlation_matrix, gas_jobs.LAG_MATRIX_SQL),
     (forecast_jobs.sensor_fit_ma, forecast_jobs.FIT_MA_SQL),
     (forecast_jobs.sensor_fit_ar, forecast_jobs.FIT_AR_SQL),
@@ -55,6 +56,7 @@ CASES = [
     (cell_jobs.row_counter_job, cell_jobs.ROW_COUNTER_SQL),
     (cell_jobs.scan_cells_selection, cell_jobs.SCAN_CELLS_SQL),
     (cell_jobs.cells_latest_version, cell_jobs.CELLS_LATEST_SQL),
+    (cell_jobs.cell_family_map_view, cell_jobs.FAMILY_MAP_SQL),
     (rating_jobs.rating_preferences, rating_jobs.RATING_PREFERENCES_SQL),
     (rating_jobs.item_deviations, rating_jobs.ITEM_DEVIATIONS_SQL),
     (rating_jobs.predict_ratings_weighted, rating_jobs.PREDICT_WEIGHTED_SQL),
@@ -79,6 +81,8 @@ def _norm(v):
         return "NaN" if math.isnan(v) else v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
