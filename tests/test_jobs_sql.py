@@ -111,3 +111,30 @@ def test_job_equals_reference_sql(spark, con, sf001, job, sql):
     rel = con.sql(sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
     assert same_rows(df.collect(), rel.fetchall())
+
+
+def test_approx_distinct_words_within_bound(spark, con, sf001):
+    est = text_jobs.approx_distinct_words(spark, sf001).collect()[0]["distinct_words"]
+    exact = con.sql(f"select count(*) from ({text_jobs.WORD_COUNT_SQL})").fetchall()[0][0]
+    assert abs(est - exact) <= 0.05 * exact
+    assert text_jobs.approx_distinct_words(spark, sf001).collect()[0]["distinct_words"] == est
+
+
+def test_approx_quantiles_rank_error(spark, con, sf001):
+    import math
+
+    got = {r["sensor_id"]: r for r in gas_jobs.approx_sensor_value_quantiles(spark, sf001).collect()}
+    vals = {}
+    for sensor, v in con.sql(
+        "select sensor_id, value from (select distinct reading_id, sensor_id, value from gas_readings) "
+        "where value is not null and not isnan(value)"
+    ).fetchall():
+        vals.setdefault(sensor, []).append(v)
+    assert set(got) == set(vals)
+    for sensor, vs in vals.items():
+        vs.sort()
+        n = len(vs)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            target = math.ceil(q * n)
+            positions = [i + 1 for i, v in enumerate(vs) if v == got[sensor][col]]
+            assert positions and min(abs(p - target) for p in positions) <= 0.01 * n
