@@ -1,5 +1,7 @@
 """Cell tables and Slope One on the small examples."""
 
+import datetime
+
 import pytest
 
 from sluice.operators import cells as C
@@ -8,7 +10,7 @@ from sluice.operators import slope_one as SO
 
 def _cells(spark, rows):
     return spark.createDataFrame(
-        [(k.encode(), f, q, __import__("datetime").datetime(2025, 1, 1, 0, 0, ts), v.encode()) for k, f, q, ts, v in rows],
+        [(k.encode(), f, q, datetime.datetime(2025, 1, 1, 0, 0, ts), v.encode()) for k, f, q, ts, v in rows],
         "row_key binary, family string, qualifier string, ts timestamp_ntz, value binary",
     )
 
