@@ -175,3 +175,22 @@ def test_ma_sweeps_follow_the_iteration(spark):
         assert (got["sigma2"], got["theta1"], got["theta2"]) == pytest.approx((s2, t1, t2), rel=1e-9)
         if sweeps == 1:
             assert got["theta1"] == pytest.approx(-g[1] / g[0])
+
+
+def test_zero_actual_gives_null_error(spark):
+    from sluice.plans.forecast_jobs import _error_pct
+
+    values = DAILY[:-1] + [0]
+    chosen = arma.choose(arma.candidate_rows(arma.prepare(S.series_arrays(_daily_df(spark, values)))), keep=("base", "actual"))
+    r = chosen.select((F.col("base") + F.col("dhat")).alias("f"), F.col("actual")).collect()[0]
+    assert r["actual"] == 0 and r["f"] is not None
+    out = chosen.select(_error_pct(F.col("base") + F.col("dhat"), F.col("actual")).alias("e")).collect()[0]
+    assert out["e"] is None
+
+
+def test_gaps_shift_the_season_by_position(spark):
+    days = [dt.date(2025, 3, 1) + dt.timedelta(days=i) for i in range(12) if i != 3]
+    df = spark.createDataFrame([("g", d, float(i)) for i, d in enumerate(days)], "sensor_id string, day date, y double")
+    rows = S.seasonal_diff(df).orderBy("t").collect()
+    # Lags are by position in the series, so the missing day does not change the differences.
+    assert [r["d"] for r in rows] == [7.0] * 4

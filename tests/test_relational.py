@@ -146,3 +146,15 @@ def test_parse_weather(spark):
         if r["valid"]:
             kept[r["year"]] = max(kept.get(r["year"], -10**9), r["temperature"])
     assert kept == {"1950": 22, "1949": -11}
+
+
+def test_number_rows_all_equal_and_negative(spark):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([-5, -5, -5, -5, -1, -2147483648])], "line_id long, value int")
+    rows = number_rows(df, [F.col("value"), F.col("line_id")], "rank", num_partitions=4).orderBy("rank").collect()
+    assert [r["value"] for r in rows] == [-2147483648, -5, -5, -5, -5, -1]
+    assert [r["rank"] for r in rows] == [1, 2, 3, 4, 5, 6]
+
+
+def test_word_count_of_empty_input(spark):
+    df = spark.createDataFrame([], "value string")
+    assert word_count(df, "value").count() == 0
