@@ -61,6 +61,7 @@ def daily_max_bounded(
     checkpoint: str,
     lateness_days: int = 2,
     disorder_days: int = 1,
+    closed: str | None = None,
 ) -> DataFrame:
     """Daily max per sensor counting only readings loaded in time.
 
@@ -70,6 +71,11 @@ def daily_max_bounded(
     ``disorder_days`` of arrival disorder) lets the state of closed days and of
     the reading-id de-duplication be dropped.  ``n`` counts distinct counted
     readings of any value; ``y`` is the max of the valid ones.
+
+    The returned table is maintained in update mode, so it also holds days
+    that are still open.  With ``closed``, a second query in append mode
+    writes each day to that table exactly once, when the watermark passes its
+    deadline, i.e. once the day is closed.
     """
     rows = _stream(spark, source, READINGS_SCHEMA).withColumn("day", F.to_date("read_at"))
     deadline = F.to_timestamp_ntz(F.date_add("day", 1 + lateness_days))
@@ -97,6 +103,13 @@ def daily_max_bounded(
         agg.writeStream.outputMode("update").foreachBatch(batch_writer(table, lambda d: d.drop("deadline"))),
         f"{checkpoint}/daily",
     )
+    if closed is not None:
+        run_available(
+            agg.writeStream.outputMode("append").foreachBatch(
+                batch_writer(closed, lambda d: d.filter(F.col("y").isNotNull()).drop("deadline"))
+            ),
+            f"{checkpoint}/closed",
+        )
     result = current(spark, table, ["sensor_id", "day"], "sensor_id string, day date, y double, n bigint")
     return result.filter(F.col("y").isNotNull())
 

@@ -141,3 +141,17 @@ def test_compaction_keeps_the_current_table(spark, tmp_path):
     assert got == {"a": 2, "b": 2, "c": 1}
     assert compact(spark, table, ["word"]) > first
     assert {r["word"]: r["count"] for r in current(spark, table, ["word"]).collect()} == got
+
+
+def test_closed_days_are_emitted_once(spark, tmp_path):
+    src, table, late, closed, cp = (str(tmp_path / n) for n in ("src", "t", "late", "closed", "cp"))
+    files = f"{src}/*"
+    _readings(spark, [(1, "a", _ts(3, 1), 0.10, _ts(3, 2)), (2, "a", _ts(4, 1), 0.20, _ts(4, 2))]).write.parquet(f"{src}/b1")
+    jobs.daily_max_bounded(spark, files, table, late, cp, closed=closed)
+    # Readings loaded many days later move the watermark past days 3 and 4.
+    _readings(spark, [(3, "a", _ts(20, 1), 0.30, _ts(20, 2))]).write.parquet(f"{src}/b2")
+    jobs.daily_max_bounded(spark, files, table, late, cp, closed=closed)
+    _readings(spark, [(4, "a", _ts(21, 1), 0.40, _ts(21, 2))]).write.parquet(f"{src}/b3")
+    jobs.daily_max_bounded(spark, files, table, late, cp, closed=closed)
+    rows = sorted((r["day"].day, r["y"]) for r in spark.read.parquet(closed).collect())
+    assert rows == [(3, 0.10), (4, 0.20)]
