@@ -350,3 +350,34 @@ PACF_SQL = "with recursive " + _DIFF_SQL.strip()[len("with "):] + """, ss as (
 )
 select sensor_id, k::int as lag, kk as pacf from dl where k < n
 """
+
+
+ARRIVAL_LAG_SQL = """
+with r as (
+  select distinct reading_id, sensor_id, read_at, loaded_at from gas_readings
+)
+select sensor_id, count(*)::bigint as n,
+  count(*) filter (where loaded_at > read_at + interval 1 day)::bigint as n_over_1d,
+  count(*) filter (where loaded_at > (read_at::date + 3)::timestamp)::bigint as n_after_deadline,
+  max(date_diff('microsecond', read_at, loaded_at)) / 3.6e9 as max_lag_hours
+from r group by sensor_id
+"""
+
+
+def reading_arrival_lag(spark: SparkSession, tables_dir: str, lateness_days: int = 2) -> DataFrame:
+    """How late readings arrive, per sensor, to size the allowed lateness of the stream.
+
+    Per sensor over distinct readings: ``n``, ``n_over_1d`` (loaded more than a
+    day after reading), ``n_after_deadline`` (loaded after the start of the day
+    after the reading's date plus ``lateness_days``, i.e. set aside by the
+    bounded-lateness daily max) and ``max_lag_hours``.
+    """
+    r = readings(spark, tables_dir, "reading_id", "sensor_id", "read_at", "loaded_at").dropDuplicates(["reading_id"])
+    deadline = F.to_timestamp_ntz(F.date_add(F.to_date("read_at"), 1 + lateness_days))
+    lag_us = F.timestamp_diff("MICROSECOND", F.col("read_at"), F.col("loaded_at"))
+    return r.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("loaded_at") > F.col("read_at") + F.expr("INTERVAL 1 DAY")).alias("n_over_1d"),
+        F.count_if(F.col("loaded_at") > deadline).alias("n_after_deadline"),
+        (F.max(lag_us) / F.lit(3.6e9)).alias("max_lag_hours"),
+    )

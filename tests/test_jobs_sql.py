@@ -52,6 +52,7 @@ CASES = [
     (gas_jobs.global_rank_readings, gas_jobs.GLOBAL_RANK_READINGS_SQL),
     (gas_jobs.top_readings_per_sensor, gas_jobs.TOP_READINGS_SQL),
     (gas_jobs.sensor_gap_report, gas_jobs.SENSOR_GAP_REPORT_SQL),
+    (gas_jobs.reading_arrival_lag, gas_jobs.ARRIVAL_LAG_SQL),
     (cell_jobs.create_cell_table_job, cell_jobs.CREATE_CELL_TABLE_SQL),
     (cell_jobs.row_counter_job, cell_jobs.ROW_COUNTER_SQL),
     (cell_jobs.scan_cells_selection, cell_jobs.SCAN_CELLS_SQL),
