@@ -42,7 +42,9 @@ def auc(df: DataFrame, positive: str, score: str, by: Sequence[str] = ()) -> Dat
     cum = running_total(per_score, by, [F.col(score)], "_neg", "_neg_upto")
     wins = F.col("_pos") * ((F.col("_neg_upto") - F.col("_neg")) + F.col("_neg") * F.lit(0.5))
     return cum.groupBy(*by).agg(
-        F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"), F.sum(wins).alias("_wins")
+        F.coalesce(F.sum("_pos"), F.lit(0)).alias("n_pos"),
+        F.coalesce(F.sum("_neg"), F.lit(0)).alias("n_neg"),
+        F.sum(wins).alias("_wins"),
     ).select(
         *by,
         "n_pos",

@@ -131,3 +131,7 @@ def test_multinomial_model_has_weights_per_category(spark):
     model = C.train(df, "id", spec)
     coef = C.coefficients(model, spec, df, "id").collect()
     assert {r["category"] for r in coef} <= {"a", "b", "c"} and len({r["category"] for r in coef}) >= 2
+
+
+def test_auc_of_no_rows(spark):
+    assert [tuple(r) for r in M.auc(_scored(spark, []), "positive", "score").collect()] == [(0, 0, None)]

@@ -158,3 +158,9 @@ def test_number_rows_all_equal_and_negative(spark):
 def test_word_count_of_empty_input(spark):
     df = spark.createDataFrame([], "value string")
     assert word_count(df, "value").count() == 0
+
+
+def test_number_rows_and_running_total_on_empty_input(spark):
+    df = spark.createDataFrame([], "line_id long, value int")
+    assert number_rows(df, [F.col("value"), F.col("line_id")], "rank").count() == 0
+    assert running_total(df, [], [F.col("line_id")], "value", "c").count() == 0
