@@ -146,7 +146,9 @@ def judge_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
         failed.alias("base_failed"),
         (~failed & (F.col("__lost") <= MOST_LOST)).alias("kept"),
     )
-    return df.select(*columns, quality.alias("quality"))
+    # The generator keeps the optimizer from moving a later filter on the verdict
+    # below the steps, where it would compute their arrays anew for each element.
+    return df.select(*columns, F.explode_outer(F.array(quality)).alias("quality"))
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
