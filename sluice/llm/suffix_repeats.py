@@ -29,10 +29,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sluice.llm.columns import id_and_text
-from sluice.session import ensure_checkpoint_dir
+from sluice.session import fresh_path
 from sluice.sources.tables import read_table
 
-_GRAM = 32
+_GRAM = 24
 _SEGMENT = 1 << 20  # bytes that are hashed at once
 _SORTED = 1 << 20  # bytes of blocks whose suffixes are sorted together
 _SHALLOW = 24
@@ -241,11 +241,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A null text is an empty one.  Rows count one by one: repeated rows remove each
     other, and a null id makes no difference.  Strings never span two rows.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = id_and_text(docs, id_col, text_col).select(
         "id", F.xxhash64("text", F.octet_length("text")).alias("text_key"), F.col("text").cast("binary").alias("data")
     )
-    blocks = _blocks(texts, length).checkpoint()
+    # A written table is compressed, which a checkpoint is not.
+    path = fresh_path(docs.sparkSession, "text-blocks")
+    _blocks(texts, length).write.option("compression", "zstd").parquet(path)
+    blocks = docs.sparkSession.read.parquet(path)
     met = blocks.groupBy("gram").agg(F.count("*").alias("met")).where("met > 1").select("gram")
     shared = blocks.join(met, "gram", "left_semi")
     distinct = shared.groupBy("gram", "block").agg(
@@ -254,16 +256,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     wanted = distinct.groupBy(F.col("at.text_key").alias("text_key")).agg(
         F.collect_list(F.struct("gram", "block", "weight", "at.start", "at.n")).alias("wanted")
     )
-    fetched = texts.join(wanted, "text_key").select(F.explode("wanted").alias("w"), "data").select(
-        "w.gram", "w.block", "w.weight", "w.n",
+    # The id goes along unused: so this join reads the same columns of the texts as
+    # the last one, and Spark shuffles them once for both.
+    fetched = texts.join(wanted, "text_key").select("id", F.explode("wanted").alias("w"), "data").select(
+        "id", "w.gram", "w.block", "w.weight", "w.n",
         F.substring("data", (F.col("w.start") + 1).cast("int"), (F.col("w.n") + length - 1).cast("int")).alias("data"),
     )
     found = _sorted_blocks(fetched, length)
     ranges = (
         shared.join(found, ["gram", "block"])
-        .select("text_key", "start", F.explode(F.arrays_zip("starts", "ends")).alias("r"))
+        .select("text_key", "start", "n", F.explode(F.arrays_zip("starts", "ends")).alias("r"))
         .groupBy("text_key")
-        .agg(F.collect_set(F.struct((F.col("start") + F.col("r.starts")).alias("from"), (F.col("start") + F.col("r.ends")).alias("to"))).alias("ranges"))
+        .agg(F.collect_set(F.struct((F.col("start") + F.col("r.starts")).alias("from"), (F.col("start") + F.least(F.col("r.ends"), F.col("n") - 1 + length)).alias("to"))).alias("ranges"))
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
