@@ -67,10 +67,10 @@ def deviations(spark: SparkSession, deltas_log: str) -> DataFrame:
     )
 
 
-def incremental_deviations(spark: SparkSession, source: str, state: str, checkpoint: str) -> DataFrame:
+def incremental_deviations(spark: SparkSession, source: str, state: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
     """Run the rating stream in ``source`` and return the current deviations."""
     schema = "user_id bigint, item_id bigint, rating double, ts bigint"
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         apply_batch(spark, df, batch_id, f"{state}/prefs", f"{state}/deltas")

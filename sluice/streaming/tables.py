@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,14 +34,33 @@ def batch_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None
     return handle
 
 
+def write_new_rows(df: DataFrame, table: str, batch_id: int, keys: Sequence[str], schema: str) -> None:
+    """Store the rows whose keys no earlier batch has; one row per key.
+
+    Only earlier batches count, so a replayed batch comes out the same.
+    """
+    known = read_log(df.sparkSession, table, schema).filter(F.col(BATCH_COLUMN) < batch_id).select(*keys)
+    write_batch(df.dropDuplicates(list(keys)).join(known, list(keys), "left_anti"), table, batch_id)
+
+
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``; None only if there is no such path. Any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_log(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """All stored batches, with their ``batch_id``; empty if nothing was written."""
-    try:
-        return spark.read.parquet(table)
-    except Exception:
+    log = _read_if_there(spark, table)
+    if log is None:
         if schema is None:
-            raise
+            raise FileNotFoundError(table)
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} int")
+    return log
 
 
 SNAPSHOT_COLUMN = "upto"
@@ -51,9 +71,8 @@ def _snapshots(table: str) -> str:
 
 
 def _latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
-    try:
-        snaps = spark.read.parquet(_snapshots(table))
-    except Exception:
+    snaps = _read_if_there(spark, _snapshots(table))
+    if snaps is None:
         return None, -1
     upto = snaps.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
     if upto is None:

@@ -155,3 +155,29 @@ def test_closed_days_are_emitted_once(spark, tmp_path):
     jobs.daily_max_bounded(spark, files, table, late, cp, closed=closed)
     rows = sorted((r["day"].day, r["y"]) for r in spark.read.parquet(closed).collect())
     assert rows == [(3, 0.10), (4, 0.20)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_readings_survive_any_order_and_split_of_files(spark, tmp_path, files_per_batch):
+    """The newest readings arrive first; older and resent ones follow in later files."""
+    src = str(tmp_path / "src")
+    rows = [(i, f"s{i % 3}", _ts(3 + i % 20, 1), 0.1 + i / 100, _ts(3 + i % 20, 5)) for i in range(60)]
+    for n, part in enumerate([rows[40:], rows[:20], rows[20:40] + rows[50:]]):
+        _readings(spark, part).repartition(2).write.parquet(f"{src}/b{n}")
+    run = lambda job, *side: job(spark, f"{src}/*", str(tmp_path / job.__name__), *side, str(tmp_path / f"cp-{job.__name__}"), files_per_batch=files_per_batch)
+    assert sorted(r["reading_id"] for r in run(jobs.readings_merge).collect()) == list(range(60))
+    assert sorted(r["reading_id"] for r in run(jobs.danger_alerts).collect()) == [i for i in range(60) if 0.1 + i / 100 > 0.18]
+    daily = run(jobs.daily_max_bounded, str(tmp_path / "late")).collect()
+    assert sum(r["n"] for r in daily) == 60
+    assert max(r["y"] for r in daily) == rows[-1][3]
+
+
+def test_a_broken_table_is_no_empty_table(spark, tmp_path):
+    from sluice.streaming.tables import read_log
+
+    assert read_log(spark, str(tmp_path / "none"), "a int").count() == 0
+    broken = tmp_path / "t" / "batch_id=0"
+    broken.mkdir(parents=True)
+    (broken / "part-0.parquet").write_bytes(b"made up for the test: no parquet file")
+    with pytest.raises(Exception):
+        read_log(spark, str(tmp_path / "t"), "a int").count()
