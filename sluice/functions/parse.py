@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # A decimal integer with an optional sign, nothing else.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Blanks stripped around a number before parsing: spaces and tabs.
 BLANKS_PATTERN = r"^[ \t]+|[ \t]+$"
 

@@ -71,7 +71,7 @@ def count_rows(cells: DataFrame, selections: dict[str, str]) -> DataFrame:
     ``rows_first``: rows whose first selected cell - lowest (family,
     qualifier), then newest ts, then longest value - is non-empty.
     One scan tags each cell with the selections it belongs to; only the
-    families some selection names are read.
+    families some selection names are read.  A selection without cells has zeros.
     """
     tags = F.filter(
         F.array(*[F.when(spec_condition(spec), F.lit(name)) for name, spec in selections.items()]),
@@ -88,9 +88,11 @@ def count_rows(cells: DataFrame, selections: dict[str, str]) -> DataFrame:
     per_row = tagged.groupBy("selection", "row_key").agg(
         F.max("filled").alias("any_filled"), F.min_by("filled", first_key).alias("first_filled")
     )
-    return per_row.groupBy("selection").agg(
+    counts = per_row.groupBy("selection").agg(
         F.count_if("first_filled").alias("rows_first"), F.count_if("any_filled").alias("rows_any")
     )
+    names = cells.sparkSession.createDataFrame([(name,) for name in selections], "selection string")
+    return names.join(counts, "selection", "left").fillna(0, ["rows_first", "rows_any"])
 
 
 def create_cell_table(

@@ -7,6 +7,7 @@ no scores are collected.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -96,8 +97,8 @@ def smoothed_loglik(
     value: str,
     warmup: int = 20,
     decay: float = 0.95,
-    block: int = 5000,
-    halo: int = 700,
+    block: int | None = None,
+    halo: int | None = None,
 ) -> DataFrame:
     """Running diagnostic: mean of the first ``warmup`` values, then
     ``s_k = decay * s_(k-1) + (1 - decay) * x_k``.
@@ -107,12 +108,16 @@ def smoothed_loglik(
     block also receives the ``halo`` rows before it.  Unrolled, the recursion
     is ``s_k = decay^(k-20) s_20 + (1 - decay) sum_i decay^(k-i) x_i``; inside
     a block that sum is ``decay^j`` times a cumulative window sum of
-    ``decay^(-j) x``, with ``j`` the position in the block.  Terms older than
-    the halo weigh below decay^halo (about 3e-16 for the defaults, on values
-    floored at -100), so they are left out.  ``block + halo`` is kept small
-    enough that ``decay^(-j)`` stays finite; no task holds more than one
-    block's rows.
+    ``decay^(-j) x``, with ``j`` the position in the block.  The halo follows
+    from ``decay``: terms older than it weigh less than 1e-18, below the rounding
+    of the sum, however slow the decay.  The block is chosen so that
+    ``decay^(-j)`` stays finite; no task holds more than one block and its halo.
     """
+    if not 0 < decay < 1:
+        raise ValueError("decay must lie between 0 and 1")
+    rate = -math.log(decay)
+    halo = halo or math.ceil(42 / rate)
+    block = block or max(halo, min(5000, int(600 / rate)))
     if not 0 < halo <= block:
         raise ValueError("need 0 < halo <= block")
     numbered = number_rows(df, list(order), "k")

@@ -101,10 +101,13 @@ def running_total(
         offsets = sums.select(_PID, *by, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias(_OFFSET))
     else:
         offsets = F.broadcast(_partition_offsets(tagged, value))
+    # A null is a group of its own, so the groups are matched null-safely.
+    offsets = offsets.withColumnsRenamed({c: f"_of_{c}" for c in [_PID, *by]})
+    same_group = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [_PID, *by]]
     upto = Window.partitionBy(_PID, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         tagged.withColumn("_local", F.sum(value).over(upto))
-        .join(offsets, [_PID, *by])
+        .join(offsets, same_group)
         .withColumn(name, F.col(_OFFSET) + F.col("_local"))
-        .drop(_PID, _OFFSET, "_local")
+        .drop(_PID, _OFFSET, "_local", *(f"_of_{c}" for c in [_PID, *by]))
     )

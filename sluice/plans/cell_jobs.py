@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import cells as C
@@ -49,21 +51,23 @@ def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def create_cell_table_job(
-    spark: SparkSession, tables_dir: str, table: str = "device_cells", location: str | None = None
+    spark: SparkSession, tables_dir: str, table: str | None = None, location: str | None = None
 ) -> DataFrame:
-    """Replace table ``table`` (families info, cal, last) and load the cells into it."""
+    """Replace table ``table`` (families info, cal, last) and load the cells into it.
+
+    Without a name the cells get a new table of their own, so no other is touched.
+    """
+    table = table or f"device_cells_{uuid.uuid4().hex[:12]}"
     location = location or fresh_path(spark, table)
     return C.create_cell_table(spark, _cells(spark, tables_dir), table, DEVICE_FAMILIES, location)
 
 
-def row_counter_job(spark: SparkSession, tables_dir: str, table: str = "device_cells") -> DataFrame:
+def row_counter_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """``(selection, rows_first, rows_any)`` for the four standard selections.
 
-    The cells are loaded into the family-partitioned table first, so each
-    selection reads only the folders of the families it names.
+    Counts the cells as they are stored: those of ``table`` if it is named.
     """
-    stored = create_cell_table_job(spark, tables_dir, table)
-    return C.count_rows(stored, ROW_COUNTER_SELECTIONS)
+    return C.count_rows(spark.table(table) if table else _cells(spark, tables_dir), ROW_COUNTER_SELECTIONS)
 
 
 def scan_cells_selection(spark: SparkSession, tables_dir: str, spec: str = SCAN_SPEC) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sluice.functions.text import split_first
 from sluice.operators.numbering import number_rows
 from sluice.operators.relational import equi_join, group_max, two_hop
 from sluice.session import fresh_path
@@ -94,15 +93,13 @@ def grandparent_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Every grandchild-grandparent pair reached by exactly two parent hops.
 
     Writes a ``grandchild grandparent`` header and one space-separated line
-    per pair to ``out_dir`` (replaced).  Returns ``(grandchild, grandparent)``
-    read back; the grandchild never holds a space, so the first space splits.
+    per pair to ``out_dir`` (replaced).  Returns ``(grandchild, grandparent)``.
     """
     out_dir = out_dir or fresh_path(spark, "grandparent")
     edges = parse_edges(read_table(spark, tables_dir, "kin_lines", ["value"]))
     pairs = two_hop(edges)
     write_lines(pairs, F.concat_ws(" ", "grandchild", "grandparent"), out_dir, header="grandchild grandparent")
-    child, rest = split_first(F.col("value"))
-    return read_lines(spark, out_dir, header=True).select(child.alias("grandchild"), rest.alias("grandparent"))
+    return pairs
 
 
 # --- factory and address registries ------------------------------------------

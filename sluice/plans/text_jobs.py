@@ -60,9 +60,9 @@ def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     counts = word_count(_lines(spark, tables_dir, "value"), "value")
     write_key_values(counts.orderBy("word"), out_dir, "word", "count")
     back = read_lines(spark, out_dir)
-    # A word never holds a tab, so the last tab separates word and count.
+    # A word never holds a tab, so the only tab separates word and count.
     return back.select(
-        F.regexp_extract("value", r"^(.*)\t", 1).alias("word"),
+        F.substring_index("value", "\t", 1).alias("word"),
         F.substring_index("value", "\t", -1).cast("bigint").alias("count"),
     )
 
