@@ -50,31 +50,50 @@ class ModelSpec:
         return [self.types[min(i, len(self.types) - 1)] for i in range(len(self.predictors))]
 
 
-def terms(df: DataFrame, id_col: str, predictors: Sequence[str], types: Sequence[str]) -> DataFrame:
-    """``(id, term, value)``: one row per term of each row's predictors."""
+def _terms_of_row(predictors: Sequence[str], types: Sequence[str]) -> Column:
+    """Array of ``(term, value)`` of a row's predictors."""
+    one = lambda term, value: F.struct(term.alias("term"), value.alias("value"))
     parts = []
     for name, kind in zip(predictors, types):
         c = F.col(name)
         if kind == "numeric":
-            parts.append(F.array(F.when(c.isNotNull(), F.struct(F.lit(name).alias("term"), c.cast("double").alias("value")))))
+            parts.append(F.array(F.when(c.isNotNull(), one(F.lit(name), c.cast("double")))))
         elif kind == "word":
-            parts.append(F.array(F.when(c.isNotNull(), F.struct(F.concat(F.lit(name + "="), c).alias("term"), F.lit(1.0).alias("value")))))
+            parts.append(F.array(F.when(c.isNotNull(), one(F.concat(F.lit(name + "="), c), F.lit(1.0)))))
         elif kind == "text":
             toks = F.coalesce(F.regexp_extract_all(c, F.lit(TEXT_TOKEN_PATTERN), 0), F.array().cast("array<string>"))
-            parts.append(
-                F.transform(toks, lambda t: F.struct(F.concat(F.lit(name + "="), t).alias("term"), F.lit(1.0).alias("value")))
-            )
+            parts.append(F.transform(toks, lambda t: one(F.concat(F.lit(name + "="), t), F.lit(1.0))))
         else:
             raise ValueError(f"unknown predictor type {kind!r}")
-    all_terms = F.filter(F.concat(*parts), lambda x: x.isNotNull())
-    exploded = df.select(id_col, F.explode(all_terms).alias("t")).select(id_col, "t.term", "t.value")
-    return exploded
+    return F.filter(F.concat(*parts), lambda x: x.isNotNull())
+
+
+def terms(df: DataFrame, id_col: str, predictors: Sequence[str], types: Sequence[str]) -> DataFrame:
+    """``(id, term, value)``: one row per term of each row's predictors."""
+    return df.select(id_col, F.inline(_terms_of_row(predictors, types)))
+
+
+def _with_slots(df: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Add ``_slots``, the row's ``(slot, value)`` in slot order; values of one slot add up.
+
+    All of it happens inside the row.  A row has at most ``width`` slots, so the
+    work grows with its number of terms.
+    """
+    hashed = F.transform(
+        _terms_of_row(spec.predictors, spec.types_for()),
+        lambda t: F.struct(md5_slot(t["term"], spec.width).alias("slot"), t["value"].alias("value")),
+    )
+    df = df.withColumn("_hashed", hashed)
+    value_of = lambda slot: F.aggregate(
+        F.filter("_hashed", lambda h: h["slot"] == slot), F.lit(0.0), lambda total, h: total + h["value"]
+    )
+    slots = F.array_sort(F.array_distinct("_hashed.slot"))
+    return df.withColumn("_slots", F.transform(slots, lambda s: F.struct(s.alias("slot"), value_of(s).alias("value")))).drop("_hashed")
 
 
 def hash_features(df: DataFrame, id_col: str, spec: ModelSpec) -> DataFrame:
     """``(id, slot, value)``: one row per slot hit by at least one term."""
-    t = terms(df, id_col, spec.predictors, spec.types_for())
-    return t.groupBy(id_col, md5_slot(F.col("term"), spec.width).alias("slot")).agg(F.sum("value").alias("value"))
+    return _with_slots(df, spec).select(id_col, F.inline("_slots"))
 
 
 def category_list(df: DataFrame, target: str, max_categories: int = 2) -> list[str]:
@@ -105,38 +124,21 @@ def _vector_udf(width: int):
     return to_vector
 
 
-def _slot_arrays(features: DataFrame, id_col: str) -> DataFrame:
-    pts = F.array_sort(F.collect_list(F.struct("slot", "value")))
-    return features.groupBy(id_col).agg(pts.alias("_pts"))
-
-
-def assemble(features: DataFrame, id_col: str, width: int) -> DataFrame:
-    """``(id, features)``: the slot rows of each id as one sparse vector.
-
-    A row's slots are bounded by ``width``; building the vector object is the
-    only Python step, Arrow-batched.
-    """
-    vec = _vector_udf(width)(F.col("_pts.slot"), F.col("_pts.value"))
-    return _slot_arrays(features, id_col).select(id_col, vec.alias("features"))
-
-
-def feature_vectors(df: DataFrame, id_col: str, spec: ModelSpec) -> DataFrame:
-    """``(id, features)`` for every row of ``df``; rows without terms get an empty vector."""
-    pts = _slot_arrays(hash_features(df, id_col, spec), id_col)
-    joined = df.select(id_col).join(pts, id_col, "left")
-    vec = _vector_udf(spec.width)(F.col("_pts.slot"), F.col("_pts.value"))
-    return joined.select(id_col, vec.alias("features"))
+def feature_vectors(df: DataFrame, spec: ModelSpec, *keep: str) -> DataFrame:
+    """``(keep..., features)`` for every row of ``df``; rows without terms get an empty vector."""
+    vec = _vector_udf(spec.width)(F.col("_slots.slot"), F.col("_slots.value"))
+    return _with_slots(df, spec).select(*keep, vec.alias("features"))
 
 
-def train(df: DataFrame, id_col: str, spec: ModelSpec) -> LogisticRegressionModel:
+def train(df: DataFrame, spec: ModelSpec) -> LogisticRegressionModel:
     """Fit the L1 logistic model on rows whose target is not NULL."""
     labelled = encode_target(df.filter(F.col(spec.target).isNotNull()), spec.target, spec.categories)
-    data = feature_vectors(labelled, id_col, spec).join(labelled.select(id_col, "label"), id_col)
+    data = feature_vectors(labelled, spec, "label")
     # Every optimiser iteration is a pass over the training vectors; they are
     # cached once, in partitions of about ROWS_PER_PARTITION rows, so small
     # training sets do not pay for many near-empty tasks per iteration.
     rows = labelled.count()
-    parts = max(1, min(-(-rows // ROWS_PER_PARTITION), df.sparkSession.sparkContext.defaultParallelism * 4))
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
     data = data.withColumn("label", F.col("label").cast("double")).repartition(parts).persist()
     lr = LogisticRegression(
         featuresCol="features",
@@ -166,11 +168,10 @@ def load(spark: SparkSession, path: str) -> tuple[LogisticRegressionModel, Model
     return LogisticRegressionModel.load(f"{path}/weights"), ModelSpec(**json.loads(text))
 
 
-def score(model: LogisticRegressionModel, spec: ModelSpec, df: DataFrame, id_col: str, category: int = 1) -> DataFrame:
-    """``(id, score)``: probability of ``categories[category]`` for every row."""
-    vecs = feature_vectors(df, id_col, spec)
-    scored = model.transform(vecs)
-    return scored.select(id_col, F.get(vector_to_array("probability"), category).alias("score"))
+def score(model: LogisticRegressionModel, spec: ModelSpec, df: DataFrame, *keep: str, category: int = 1) -> DataFrame:
+    """``(keep..., score)``: probability of ``categories[category]`` for every row."""
+    scored = model.transform(feature_vectors(df, spec, *keep))
+    return scored.select(*keep, F.get(vector_to_array("probability"), category).alias("score"))
 
 
 def coefficients(model: LogisticRegressionModel, spec: ModelSpec, df: DataFrame, id_col: str) -> DataFrame:
@@ -195,7 +196,6 @@ def coefficients(model: LogisticRegressionModel, spec: ModelSpec, df: DataFrame,
 
 __all__ = [
     "ModelSpec",
-    "assemble",
     "category_list",
     "coefficients",
     "encode_target",

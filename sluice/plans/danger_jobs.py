@@ -8,13 +8,17 @@ predictors ``value``, ``temperature`` and ``humidity`` (numeric), ``shift``
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sluice.operators import classify as C
 from sluice.operators import metrics as M
-from sluice.session import fresh_path
-from sluice.sources.tables import read_table
+from sluice.session import fresh_path, shared_root
+from sluice.sources.tables import read_if_there, read_table
+
+# List of trained models, under the shared folder.
+_MODELS = "sluice/danger_models"
 
 SAMPLE_SPEC = dict(
     target="danger",
@@ -73,7 +77,7 @@ def danger_hash_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _train_and_save(spark: SparkSession, samples: DataFrame, model_dir: str) -> None:
     spec = sample_spec(samples)
-    model = C.train(samples, "sample_id", spec)
+    model = C.train(samples, spec)
     C.save(spark, model, spec, model_dir)
     loaded, spec = C.load(spark, model_dir)
     C.coefficients(loaded, spec, samples.filter(F.col("danger").isNotNull()), "sample_id").write.mode(
@@ -81,10 +85,27 @@ def _train_and_save(spark: SparkSession, samples: DataFrame, model_dir: str) ->
     ).parquet(f"{model_dir}/coefficients")
 
 
+def _register(spark: SparkSession, samples: DataFrame, model_dir: str) -> None:
+    """Note in the shared folder that the model of these samples is in ``model_dir``."""
+    row = spark.createDataFrame([(_content(samples), model_dir)], "samples string, model_dir string")
+    row.withColumn("trained_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{shared_root(spark)}/{_MODELS}")
+
+
+def _content(samples: DataFrame) -> str:
+    """Tells whether two sets of samples are the same, whatever their order."""
+    rows = samples.agg(F.count("*"), F.sum(F.xxhash64(*samples.columns).cast("decimal(38,0)"))).first()
+    return f"{rows[0]}:{rows[1]}"
+
+
 def _model(spark: SparkSession, samples: DataFrame, model_dir: str | None):
+    """The model in ``model_dir``, or the latest one trained on these samples; trains only if there is none."""
     if model_dir is None:
-        model_dir = fresh_path(spark, "danger_model")
-        _train_and_save(spark, samples, model_dir)
+        known = read_if_there(spark, f"{shared_root(spark)}/{_MODELS}")
+        latest = known and known.where(F.col("samples") == _content(samples)).orderBy(F.col("trained_at").desc()).first()
+        model_dir = latest["model_dir"] if latest else fresh_path(spark, "danger_model")
+        if not latest:
+            _train_and_save(spark, samples, model_dir)
+            _register(spark, samples, model_dir)
     return C.load(spark, model_dir)
 
 
@@ -97,10 +118,10 @@ def train_danger_classifier(spark: SparkSession, tables_dir: str, model_dir: str
     model_dir = model_dir or fresh_path(spark, "danger_model")
     samples = _samples(spark, tables_dir)
     _train_and_save(spark, samples, model_dir)
+    _register(spark, samples, model_dir)
     model, spec = C.load(spark, model_dir)
     labelled = samples.filter(F.col("danger").isNotNull())
-    scored = C.score(model, spec, labelled, "sample_id")
-    return scored.join(labelled.select("sample_id", "danger"), "sample_id").select("sample_id", "danger", "score")
+    return C.score(model, spec, labelled, "sample_id", "danger")
 
 
 def classifier_coefficients(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -134,10 +155,30 @@ def evaluate_danger_classifier(spark: SparkSession, tables_dir: str, model_dir:
     samples = _samples(spark, tables_dir)
     model, spec = _model(spark, samples, model_dir)
     labelled = samples.filter(F.col("danger").isNotNull())
-    scored = C.score(model, spec, labelled, "sample_id").join(
-        labelled.select("sample_id", (F.col("danger") == spec.categories[-1]).alias("positive")), "sample_id"
-    )
-    return evaluation(scored)
+    scored = C.score(model, spec, labelled, "danger")
+    return evaluation(scored.withColumn("positive", F.col("danger") == spec.categories[-1]))
+
+
+def danger_classifier_cross_validation_job(
+    spark: SparkSession, tables_dir: str, folds: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """Score every judged sample with a classifier trained on the other folds.
+
+    ``(sample_id, fold, danger, score)``; the fold is the remainder of the sample's
+    id.  ``out_dir`` (replaced) gets these rows in ``scores`` and all metrics of the
+    held-out scores in ``metrics``.
+    """
+    out_dir = out_dir or fresh_path(spark, "danger_cross_validation")
+    samples = _samples(spark, tables_dir).where("danger is not null").withColumn("fold", F.pmod("sample_id", F.lit(folds)).cast("int"))
+    spec = sample_spec(samples)
+    scored = [
+        C.score(C.train(samples.where(F.col("fold") != fold), spec), spec, samples.where(F.col("fold") == fold), "sample_id", "fold", "danger")
+        for fold in range(folds)
+    ]
+    reduce(DataFrame.unionByName, scored).write.mode("overwrite").parquet(f"{out_dir}/scores")
+    back = spark.read.parquet(f"{out_dir}/scores")
+    evaluation(back.withColumn("positive", F.col("danger") == spec.categories[-1])).write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    return back
 
 
 def score_unlabelled_samples(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:

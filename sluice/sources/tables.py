@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,3 +15,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     """Read one parquet table; selecting ``columns`` keeps the scan pruned."""
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``; None only if there is no such path. Any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluice.sources.tables import read_if_there
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -43,19 +44,9 @@ def write_new_rows(df: DataFrame, table: str, batch_id: int, keys: Sequence[str]
     write_batch(df.dropDuplicates(list(keys)).join(known, list(keys), "left_anti"), table, batch_id)
 
 
-def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``; None only if there is no such path. Any other fault is raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def read_log(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """All stored batches, with their ``batch_id``; empty if nothing was written."""
-    log = _read_if_there(spark, table)
+    log = read_if_there(spark, table)
     if log is None:
         if schema is None:
             raise FileNotFoundError(table)
@@ -71,7 +62,7 @@ def _snapshots(table: str) -> str:
 
 
 def _latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
-    snaps = _read_if_there(spark, _snapshots(table))
+    snaps = read_if_there(spark, _snapshots(table))
     if snaps is None:
         return None, -1
     upto = snaps.agg(F.max(SNAPSHOT_COLUMN)).first()[0]

@@ -102,7 +102,7 @@ def test_train_save_load_score(spark, tmp_path):
     df = _samples(spark)
     spec = C.ModelSpec(categories=C.category_list(df, "y"), **SPEC)
     assert spec.categories == ["NO", "YES"]
-    model = C.train(df, "id", spec)
+    model = C.train(df, spec)
     C.save(spark, model, spec, str(tmp_path / "m"))
     loaded, spec2 = C.load(spark, str(tmp_path / "m"))
     assert spec2 == spec
@@ -128,7 +128,7 @@ def test_multinomial_model_has_weights_per_category(spark):
     rows = [(i, float(c) + rnd.uniform(-0.2, 0.2), "a", None, "abc"[c]) for i, c in enumerate(rnd.choice([0, 1, 2]) for _ in range(150))]
     df = spark.createDataFrame(rows, "id long, v double, kind string, note string, y string")
     spec = C.ModelSpec(categories=C.category_list(df, "y", max_categories=3), **SPEC)
-    model = C.train(df, "id", spec)
+    model = C.train(df, spec)
     coef = C.coefficients(model, spec, df, "id").collect()
     assert {r["category"] for r in coef} <= {"a", "b", "c"} and len({r["category"] for r in coef}) >= 2
 
