@@ -7,8 +7,7 @@ number of co-raters (``support``) or not.
 
 Scale notes: the deviation pass is a self-join on user and is quadratic in
 the items of each user; the deviation table itself is bounded by the square
-of the number of items, however many users there are.  A user with very many
-ratings is a skewed join key, which adaptive execution splits.  See
+of the number of items, however many users there are.  See
 :func:`predict_ratings` for how predictions avoid shuffling their terms.
 """
 
@@ -18,6 +17,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from sluice.operators.relational import top_n
 
+# Items of one user that meet those of another block in one join key.
+ITEMS_PER_BLOCK = 500
+
 
 def preferences(ratings: DataFrame, user: str = "user_id", item: str = "item_id", rating: str | None = "rating") -> DataFrame:
     """``(user_id, item_id, rating)``: one preference per rated pair, the largest rating.
@@ -38,19 +40,41 @@ def preferences(ratings: DataFrame, user: str = "user_id", item: str = "item_id"
 def item_deviations(prefs: DataFrame, min_support: int = 1) -> DataFrame:
     """``(item_j, item_i, dev, support)`` for every ordered pair of co-rated items.
 
-    Both orders are produced by the self-join on user and the pairs are
-    partitioned by ``item_j`` before they are averaged, so the table comes out
-    partitioned by ``item_j``: a prediction that groups by (user, item_j)
-    can then sum its terms where they are made.
+    Each pair is made once, summed before and after the shuffle, and then
+    mirrored.  A user's items are dealt into blocks of about ``ITEMS_PER_BLOCK``
+    and the pairs of each two blocks are a join key of their own, so a user with
+    very many ratings is spread over many tasks.
     """
-    a = prefs.select("user_id", F.col("item_id").alias("item_j"), F.col("rating").alias("r_j"))
-    b = prefs.select("user_id", F.col("item_id").alias("item_i"), F.col("rating").alias("r_i"))
-    pairs = a.join(b, "user_id").filter(F.col("item_j") != F.col("item_i")).repartition("item_j")
-    return (
+    n_blocks = F.ceil(F.count("*") / ITEMS_PER_BLOCK).cast("int").alias("n_blocks")
+    dealt = prefs.join(prefs.groupBy("user_id").agg(n_blocks), "user_id")
+    dealt = dealt.withColumn("block", F.pmod(F.hash("item_id"), "n_blocks"))
+    every = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    a = dealt.select("user_id", F.col("item_id").alias("item_j"), F.col("rating").alias("r_j"), F.col("block").alias("block_j"), every.alias("block_i"))
+    b = dealt.select("user_id", F.col("item_id").alias("item_i"), F.col("rating").alias("r_i"), F.col("block").alias("block_i"), every.alias("block_j"))
+    pairs = a.join(b, ["user_id", "block_j", "block_i"]).filter(F.col("item_j") < F.col("item_i"))
+    once = (
         pairs.groupBy("item_j", "item_i")
         .agg(F.avg(F.col("r_j") - F.col("r_i")).alias("dev"), F.count(F.lit(1)).alias("support"))
         .filter(F.col("support") >= min_support)
     )
+    both = F.array(
+        F.struct("item_j", "item_i", "dev"),
+        F.struct(F.col("item_i").alias("item_j"), F.col("item_j").alias("item_i"), (-F.col("dev")).alias("dev")),
+    )
+    return once.select(F.inline(both), "support")
+
+
+def predict_for(wanted: DataFrame, prefs: DataFrame, devs: DataFrame) -> DataFrame:
+    """Add ``predicted``, the weighted score, to the ``(user_id, item_id)`` rows of ``wanted``.
+
+    Only the terms of these rows are made.  NULL where no deviation is known.
+    """
+    rated = prefs.select("user_id", F.col("item_id").alias("item_i"), F.col("rating").alias("r_i"))
+    asked = wanted.select("user_id", F.col("item_id").alias("item_j"))
+    terms = asked.join(rated, "user_id").join(devs, ["item_j", "item_i"])
+    total = F.sum(F.col("support") * (F.col("r_i") + F.col("dev")))
+    scores = terms.groupBy("user_id", F.col("item_j").alias("item_id")).agg((total / F.sum("support")).alias("predicted"))
+    return wanted.join(scores, ["user_id", "item_id"], "left")
 
 
 # Largest preference table (rows) that is sent whole to every executor.
@@ -79,7 +103,7 @@ def predict_ratings(prefs: DataFrame, devs: DataFrame, weighted: bool = True, br
         agg = F.avg(term)
     rated_by = prefs.select("user_id", F.col("item_id").alias("item_i"), "rating")
     if broadcast:
-        rated_by = F.broadcast(rated_by)
+        rated_by, devs = F.broadcast(rated_by), devs.repartition("item_j")
     joined = rated_by.join(devs, "item_i")
     scores = joined.groupBy("user_id", F.col("item_j").alias("item_id")).agg(agg.alias("score"))
     return scores.join(prefs.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")

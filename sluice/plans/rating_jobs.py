@@ -88,6 +88,49 @@ def predict_ratings_unweighted(spark: SparkSession, tables_dir: str) -> DataFram
     return _scores(spark, tables_dir, False)
 
 
+HOLDOUT_SQL = """
+with prefs as (
+  select user_id, item_id, max(rating) as rating, max(ts) as ts, from ratings where rating is not null group by all
+), ranked as (
+  select *, row_number() over (partition by user_id order by ts desc, item_id desc) as back, count(*) over (partition by user_id) as n
+  from prefs
+), hidden as (select * from ranked where back = 1 and n > 1),
+rest as (select * from ranked where back > 1 or n = 1),
+devs as (
+  select a.item_id as item_j, b.item_id as item_i, avg(a.rating - b.rating) as dev, count(*) as support
+  from rest a join rest b on a.user_id = b.user_id and a.item_id <> b.item_id group by all
+), scores as (
+  select h.user_id, sum(d.support * (r.rating + d.dev)) / sum(d.support) as predicted
+  from hidden h join rest r on r.user_id = h.user_id join devs d on d.item_j = h.item_id and d.item_i = r.item_id
+  group by h.user_id
+)
+select h.user_id, h.item_id, h.rating, s.predicted from hidden h left join scores s on s.user_id = h.user_id
+"""
+
+
+def recommender_holdout_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hide each user's latest rating and predict it from all that is left.
+
+    ``(user_id, item_id, rating, predicted)`` for users with two ratings or more.
+    ``out_dir`` (replaced) gets these rows in ``ratings``, and the mean absolute
+    error, root mean squared error and share of predicted ratings in ``errors``.
+    """
+    out_dir = out_dir or fresh_path(spark, "recommender_holdout")
+    rated = read_table(spark, tables_dir, "ratings", ["user_id", "item_id", "rating", "ts"]).where("rating is not null")
+    prefs = rated.groupBy("user_id", "item_id").agg(F.max("rating").alias("rating"), F.max("ts").alias("ts"))
+    latest = prefs.groupBy("user_id").agg(F.max(F.struct("ts", "item_id", "rating")).alias("last"), F.count("*").alias("n"))
+    hidden = latest.where("n > 1").select("user_id", "last.item_id", "last.rating")
+    rest = prefs.drop("ts").join(hidden, ["user_id", "item_id"], "left_anti")
+    SO.predict_for(hidden, rest, SO.item_deviations(rest)).write.mode("overwrite").parquet(f"{out_dir}/ratings")
+    back = spark.read.parquet(f"{out_dir}/ratings")
+    error = F.col("predicted") - F.col("rating")
+    back.agg(
+        F.avg(F.abs(error)).alias("mean_absolute_error"), F.sqrt(F.avg(error * error)).alias("root_mean_squared_error"),
+        F.avg(F.col("predicted").isNotNull().cast("double")).alias("share_predicted"),
+    ).write.mode("overwrite").parquet(f"{out_dir}/errors")
+    return back
+
+
 def _stable(scores: DataFrame) -> DataFrame:
     # Scores are averages of sums; rounding far below rating precision makes
     # ties between equal estimates exact before ranking.
