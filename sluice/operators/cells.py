@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sluice.functions.parse import ntz_micros
+from sluice.operators.ordered import nearest
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
 
@@ -56,6 +57,23 @@ def latest_versions(cells: DataFrame) -> DataFrame:
     )
 
 
+def value_periods(cells: DataFrame) -> DataFrame:
+    """``(row_key, family, qualifier, value, valid_from, valid_to)``: what each cell held, and when.
+
+    Among versions of equal ``ts`` the value greatest in unsigned byte order
+    counts.  Neighbouring versions with equal values form one period; the last
+    period of a cell has no ``valid_to``.
+    """
+    cell = ["row_key", "family", "qualifier"]
+    versions = cells.groupBy(*cell, "ts").agg(F.max("value").alias("value"))
+    day = F.to_date("ts")
+    changes = nearest(versions, cell, ["ts"], F.col("value"), "_before", day)
+    changes = changes.where(F.col("_before").isNull() | (F.col("_before") != F.col("value")))
+    return nearest(changes, cell, ["ts"], F.col("ts"), "valid_to", day, ahead=True).select(
+        *cell, "value", F.col("ts").alias("valid_from"), "valid_to"
+    )
+
+
 def family_maps(latest: DataFrame) -> DataFrame:
     """Nested view: per (row_key, family) a map qualifier -> current value."""
     entries = F.map_from_entries(F.collect_list(F.struct("qualifier", "value")))

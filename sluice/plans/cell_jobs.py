@@ -80,6 +80,20 @@ def cells_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.latest_versions(_cells(spark, tables_dir))
 
 
+CELL_HISTORY_SQL = """
+with v as (select row_key, family, qualifier, ts, max(value) as value from cells group by all),
+c as (select *, lag(value) over (partition by row_key, family, qualifier order by ts) as before from v)
+select row_key, family, qualifier, value, ts as valid_from,
+  lead(ts) over (partition by row_key, family, qualifier order by ts) as valid_to
+from c where before is null or before <> value
+"""
+
+
+def cell_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change history of every cell: each value with the time from which and until which it held."""
+    return C.value_periods(_cells(spark, tables_dir))
+
+
 def cell_family_map_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nested view: one qualifier -> current value map per row and family."""
     return C.family_maps(C.latest_versions(_cells(spark, tables_dir)))

@@ -54,8 +54,12 @@ def global_sort_job(
     fills a large share of the input is spread over many tasks.  Returns
     ``(rank, value)`` read back from the written lines.
     """
-    out_dir = out_dir or fresh_path(spark, "global_sort")
     lines = read_table(spark, tables_dir, "number_lines", ["line_id", "file_name", "value"])
+    return sort_numbers(lines, out_dir or fresh_path(spark, "global_sort"), strict)
+
+
+def sort_numbers(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
+    """:func:`global_sort_job` on any lines with ``file_name``, ``line_id`` and ``value``."""
     parsed = parse_numbers(lines, mode="fail" if strict else "drop")
     (
         parsed.filter(F.col("parsed").isNull())
@@ -68,7 +72,7 @@ def global_sort_job(
     # Range partitions are numbered in key order, so sorting inside each
     # partition leaves the part files in global rank order.
     write_key_values(ranked.sortWithinPartitions("rank"), f"{out_dir}/sorted", "rank", "value")
-    back = read_lines(spark, f"{out_dir}/sorted")
+    back = read_lines(lines.sparkSession, f"{out_dir}/sorted")
     return back.select(
         F.substring_index("value", "\t", 1).cast("bigint").alias("rank"),
         F.substring_index("value", "\t", -1).cast("int").alias("value"),
@@ -95,9 +99,12 @@ def grandparent_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Writes a ``grandchild grandparent`` header and one space-separated line
     per pair to ``out_dir`` (replaced).  Returns ``(grandchild, grandparent)``.
     """
-    out_dir = out_dir or fresh_path(spark, "grandparent")
-    edges = parse_edges(read_table(spark, tables_dir, "kin_lines", ["value"]))
-    pairs = two_hop(edges)
+    return find_grandparents(read_table(spark, tables_dir, "kin_lines", ["value"]), out_dir or fresh_path(spark, "grandparent"))
+
+
+def find_grandparents(lines: DataFrame, out_dir: str) -> DataFrame:
+    """:func:`grandparent_job` on any lines with a ``value``."""
+    pairs = two_hop(parse_edges(lines))
     write_lines(pairs, F.concat_ws(" ", "grandchild", "grandparent"), out_dir, header="grandchild grandparent")
     return pairs
 
@@ -153,11 +160,15 @@ def factory_address_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     few shared city ids that many factories point to are a skewed join key;
     adaptive execution splits the skewed partitions.
     """
-    out_dir = out_dir or fresh_path(spark, "factory_address")
-    records = route_records(read_table(spark, tables_dir, "registry_lines", ["value"]))
+    return join_registry(read_table(spark, tables_dir, "registry_lines", ["value"]), out_dir or fresh_path(spark, "factory_address"))
+
+
+def join_registry(lines: DataFrame, out_dir: str) -> DataFrame:
+    """:func:`factory_address_job` on any lines with a ``value``."""
+    records = route_records(lines)
     factories = records.filter(F.col("kind") == "factory").select(F.col("id").alias("f_id"), F.col("name").alias("factoryname"))
     addresses = records.filter(F.col("kind") == "address").select(F.col("id").alias("a_id"), F.col("name").alias("addressname"))
-    joined = equi_join(factories, addresses, "f_id", "a_id", ["factoryname", "addressname"]).persist()
+    joined = equi_join(factories, addresses, "f_id", "a_id", ["factoryname", "addressname"])
     write_lines(joined, F.concat_ws("\t", "factoryname", "addressname"), out_dir, header="factoryname addressname")
     return joined
 
@@ -230,13 +241,17 @@ def max_temperature_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     so a busy station or year adds no skew.  Returns ``(year,
     max_temperature)`` read back.
     """
-    out_dir = out_dir or fresh_path(spark, "max_temperature")
     lines = read_table(spark, tables_dir, "weather_lines", ["line_id", "file_name", "line"])
+    return yearly_maxima(lines, out_dir or fresh_path(spark, "max_temperature"))
+
+
+def yearly_maxima(lines: DataFrame, out_dir: str) -> DataFrame:
+    """:func:`max_temperature_job` on any lines with ``file_name``, ``line_id`` and ``line``."""
     parsed = parse_weather(lines, keep=["line_id", "file_name", "line"])
     parsed.filter("malformed").select("line_id", "file_name", "line").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     best = group_max(parsed.filter(F.col("valid")), ["year"], "temperature", "max_temperature")
     write_key_values(best.orderBy("year"), f"{out_dir}/max", "year", "max_temperature")
-    back = read_lines(spark, f"{out_dir}/max")
+    back = read_lines(lines.sparkSession, f"{out_dir}/max")
     return back.select(
         F.substring_index("value", "\t", 1).alias("year"),
         F.substring_index("value", "\t", -1).cast("int").alias("max_temperature"),

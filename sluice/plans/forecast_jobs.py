@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sluice.operators import arma
 from sluice.operators import series as S
 from sluice.plans.gas_jobs import DANGER_THRESHOLD, sensor_series
+from sluice.session import fresh_path
+from sluice.sources.records import parse_day_values, read_text_folder
 
 # Reference SQL: the training differences of every sensor (all days but the
 # last), centred, with n >= 6; then lag sums of z up to lag 2.
@@ -128,6 +130,56 @@ def gas_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def gas_forecast_rolling_backtest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The backtest of :func:`gas_forecast_job` on every day that has enough days before it.
+
+    ``(sensor_id, day, forecast, naive, actual)``; ``naive`` repeats the value
+    one period back.  ``out_dir`` (replaced) gets these rows in ``days`` and each
+    sensor's mean absolute errors in ``sensors``.
+    """
+    out_dir = out_dir or fresh_path(spark, "rolling_backtest")
+    series = sensor_series(spark, tables_dir)
+    first = arma.MIN_POINTS + S.PERIOD + 1  # days of the shortest split, the withheld one included
+    lengths = F.when(F.size("ys") >= first, F.sequence(F.lit(first), F.size("ys")))
+    # Each split is a series of its own.  They are small but take long to fit, so
+    # the number of partitions is given: else few tasks would get them all.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    splits = series.select("sensor_id", "days", "ys", F.explode(lengths).alias("n_days")).select(
+        F.struct("sensor_id", F.get("days", F.col("n_days") - 1).alias("day")).alias("split"),
+        F.slice("days", 1, F.col("n_days")).alias("days"), F.slice("ys", 1, F.col("n_days")).alias("ys"),
+    ).repartition(tasks, "split")
+    chosen = arma.choose(arma.candidate_rows(arma.prepare(splits, "split"), key="split"), "split", ("base", "actual"))
+    chosen.select(
+        "split.sensor_id", "split.day", (F.col("base") + F.col("dhat")).alias("forecast"), F.col("base").alias("naive"), "actual"
+    ).write.mode("overwrite").parquet(f"{out_dir}/days")
+    back = spark.read.parquet(f"{out_dir}/days")
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col("actual"))).alias(f"{c}_error")
+    back.groupBy("sensor_id").agg(error("forecast"), error("naive")).write.mode("overwrite").parquet(f"{out_dir}/sensors")
+    return back
+
+
+def gas_forecast_from_text_job(
+    spark: SparkSession, source: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The backtest on text files of ``day,value`` lines, one series per file of ``source``.
+
+    ``day`` is a day number, ``value`` a concentration in hundredths of a percent.
+    Malformed lines go to ``out_dir`` (replaced) with their file and text;
+    ``strict`` fails on the first one.  ``(file_name, p, q, forecast, actual,
+    error_pct)``.
+    """
+    out_dir = out_dir or fresh_path(spark, "forecast_malformed")
+    readings = parse_day_values(read_text_folder(spark, source), strict=strict)
+    readings.where("day is null").select("file_name", "value").write.mode("overwrite").parquet(out_dir)
+    good = readings.where("day is not null").groupBy("file_name", "day").agg(F.max("y").alias("y"))
+    prepared = arma.prepare(S.series_arrays(good, "file_name"), "file_name")
+    df = arma.choose(arma.candidate_rows(prepared, key="file_name"), "file_name", ("base", "actual"))
+    forecast = F.col("base") + F.col("dhat")
+    return df.select(
+        "file_name", "p", "q", forecast.alias("forecast"), "actual", _error_pct(forecast, F.col("actual")).alias("error_pct")
+    )
+
+
 def gas_forecast_integer_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The backtest on readings in hundredths, truncating as integer arithmetic would.
 

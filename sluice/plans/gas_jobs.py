@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sluice.operators import series as S
 from sluice.operators.numbering import number_rows
+from sluice.operators.ordered import nearest
 from sluice.operators.relational import top_n
 from sluice.session import fresh_path
 from sluice.sources.sinks import write_delimited
@@ -381,3 +382,82 @@ def reading_arrival_lag(spark: SparkSession, tables_dir: str, lateness_days: int
         F.count_if(F.col("loaded_at") > deadline).alias("n_after_deadline"),
         (F.max(lag_us) / F.lit(3.6e9)).alias("max_lag_hours"),
     )
+
+
+DANGER_EPISODES_SQL = """
+with r as (
+  select distinct reading_id, sensor_id, read_at, value from gas_readings where value is not null and not isnan(value)
+), n as (
+  select *, lead(read_at) over w as next_at, row_number() over w
+    - row_number() over (partition by sensor_id, value > 0.18 order by read_at, reading_id) as run
+  from r window w as (partition by sensor_id order by read_at, reading_id)
+)
+select sensor_id, arg_min(reading_id, (read_at, reading_id)) as first_reading_id, min(read_at) as started_at,
+  max(read_at) as last_above_at, max_by(struct_pack(a := next_at), (read_at, reading_id)).a as cleared_at,
+  max(value) as peak, count(*)::bigint as n
+from n where value > 0.18 group by sensor_id, run
+"""
+
+
+def danger_episodes_job(spark: SparkSession, tables_dir: str, threshold: float = DANGER_THRESHOLD) -> DataFrame:
+    """Every unbroken run of readings above the threshold, with its length, peak and end.
+
+    ``cleared_at`` is the time of the reading that ended the run, NULL while it
+    lasts.  A run may go on for any number of days.
+    """
+    order, day = ["read_at", "reading_id"], F.to_date("read_at")
+    above = F.col("value") > threshold
+    df = _distinct_valid_readings(spark, tables_dir, "sensor_id", "read_at", "value")
+    df = nearest(df, ["sensor_id"], order, above, "was_above", day).where(above | F.col("was_above"))
+    # What is left is every run and the reading that ended it; both belong to the latest start.
+    start = F.when(above & ~F.coalesce("was_above", F.lit(False)), F.struct(*order))
+    df = nearest(df, ["sensor_id"], order, start, "start", day, own=True)
+    return df.groupBy("sensor_id", "start").agg(
+        F.max(F.when(above, F.col("read_at"))).alias("last_above_at"),
+        F.min(F.when(~above, F.col("read_at"))).alias("cleared_at"),
+        F.max("value").alias("peak"),
+        F.count_if(above).alias("n"),
+    ).select(
+        "sensor_id", F.col("start.reading_id").alias("first_reading_id"), F.col("start.read_at").alias("started_at"),
+        "last_above_at", "cleared_at", "peak", "n",
+    )
+
+
+SENSOR_CALIBRATION_SQL = """
+with r as (
+  select sensor_id, read_at, max(reading_id) as reading_id, arg_max(value, reading_id) as value
+  from gas_readings where value is not null and not isnan(value) group by all
+)
+select s.sample_id, s.sensor_id, s.value as sample_value, r.reading_id, r.read_at, r.value as reading_value,
+  r.value - s.value as difference
+from gas_samples s asof left join r on s.sensor_id = r.sensor_id and s.taken_at >= r.read_at
+"""
+
+
+def sensor_calibration_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each hand-taken sample beside the last usable reading of its sensor until then.
+
+    ``out_dir`` (replaced) gets the comparison in ``samples`` and, per sensor, the
+    number of matched samples and their mean difference in ``sensors``.
+    """
+    out_dir = out_dir or fresh_path(spark, "sensor_calibration")
+    samples = read_table(spark, tables_dir, "gas_samples", ["sample_id", "sensor_id", "taken_at", "value"])
+    found = _distinct_valid_readings(spark, tables_dir, "sensor_id", "read_at", "value")
+    # One line of events per sensor; a reading comes before a sample of the same time.
+    events = found.select(
+        "sensor_id", F.col("read_at").alias("at"), F.lit(0).alias("kind"), F.col("reading_id").alias("id"), "value",
+        F.struct("reading_id", "read_at", "value").alias("reading"),
+    ).unionByName(
+        samples.select("sensor_id", F.col("taken_at").alias("at"), F.lit(1).alias("kind"), F.col("sample_id").alias("id"), "value"),
+        allowMissingColumns=True,
+    )
+    matched = nearest(events, ["sensor_id"], ["at", "kind", "id"], F.col("reading"), "match", F.to_date("at")).where("kind = 1")
+    matched.select(
+        F.col("id").alias("sample_id"), "sensor_id", F.col("value").alias("sample_value"), "match.reading_id", "match.read_at",
+        F.col("match.value").alias("reading_value"), (F.col("match.value") - F.col("value")).alias("difference"),
+    ).write.mode("overwrite").parquet(f"{out_dir}/samples")
+    back = spark.read.parquet(f"{out_dir}/samples")
+    back.groupBy("sensor_id").agg(F.count("reading_id").alias("matched"), F.avg("difference").alias("mean_difference")).write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/sensors")
+    return back

@@ -56,10 +56,14 @@ def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     through a range-partitioned sort, so part files concatenate in order.
     Returns ``(word, count)`` read back from the written files.
     """
-    out_dir = out_dir or fresh_path(spark, "word_count")
-    counts = word_count(_lines(spark, tables_dir, "value"), "value")
+    return count_words(_lines(spark, tables_dir, "value"), out_dir or fresh_path(spark, "word_count"))
+
+
+def count_words(lines: DataFrame, out_dir: str) -> DataFrame:
+    """:func:`word_count_job` on any lines with a ``value``."""
+    counts = word_count(lines, "value")
     write_key_values(counts.orderBy("word"), out_dir, "word", "count")
-    back = read_lines(spark, out_dir)
+    back = read_lines(lines.sparkSession, out_dir)
     # A word never holds a tab, so the only tab separates word and count.
     return back.select(
         F.substring_index("value", "\t", 1).alias("word"),

@@ -30,9 +30,9 @@ KIN_HEADER_FIRST_FIELD = "child"
 
 
 def read_text_folder(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Every line of a file or of all files in folders: ``(file_name, value)``."""
+    """Every line of a file or of all files in folders: ``(file_name, line_id, value)``."""
     df = spark.read.text(paths if isinstance(paths, str) else list(paths))
-    return df.select(F.col("_metadata.file_path").alias("file_name"), "value")
+    return df.select(F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_id"), "value")
 
 
 def parse_numbers(lines: DataFrame, value: str = "value", mode: str = "drop") -> DataFrame:
@@ -52,6 +52,18 @@ def parse_numbers(lines: DataFrame, value: str = "value", mode: str = "drop") ->
     return lines.withColumn("parsed", parsed)
 
 
+def parse_day_values(lines: DataFrame, value: str = "value", strict: bool = False) -> DataFrame:
+    """Add ``day`` and ``y`` of ``day,value`` lines of two whole numbers.
+
+    Both are NULL on any other line; ``strict`` fails on such a line instead.
+    """
+    good = F.coalesce(F.col(value).rlike(r"^-?[0-9]+,-?[0-9]+\z"), F.lit(False))
+    if strict:
+        good = good | F.raise_error(F.concat(F.lit("not a day,value line: "), F.coalesce(F.col(value), F.lit("NULL")))).cast("boolean")
+    number = lambda n: F.when(good, F.get(F.split(value, ","), n))
+    return lines.withColumns({"day": number(0).try_cast("decimal(38,0)"), "y": number(1).cast("double")})
+
+
 def parse_edges(lines: DataFrame, value: str = "value") -> DataFrame:
     """``child parent`` lines to ``(child, parent)``, split at the first space.
 

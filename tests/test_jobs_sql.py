@@ -53,6 +53,10 @@ CASES = [
     (gas_jobs.top_readings_per_sensor, gas_jobs.TOP_READINGS_SQL),
     (gas_jobs.sensor_gap_report, gas_jobs.SENSOR_GAP_REPORT_SQL),
     (gas_jobs.reading_arrival_lag, gas_jobs.ARRIVAL_LAG_SQL),
+    (gas_jobs.danger_episodes_job, gas_jobs.DANGER_EPISODES_SQL),
+    (gas_jobs.sensor_calibration_job, gas_jobs.SENSOR_CALIBRATION_SQL),
+    (cell_jobs.cell_history_job, cell_jobs.CELL_HISTORY_SQL),
+    (rating_jobs.recommender_holdout_job, rating_jobs.HOLDOUT_SQL),
     (cell_jobs.create_cell_table_job, cell_jobs.CREATE_CELL_TABLE_SQL),
     (cell_jobs.row_counter_job, cell_jobs.ROW_COUNTER_SQL),
     (cell_jobs.scan_cells_selection, cell_jobs.SCAN_CELLS_SQL),
