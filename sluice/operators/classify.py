@@ -121,7 +121,8 @@ def _vector_udf(width: int):
     def to_vector(slots, values):
         return SparseVector(width, list(slots or []), list(values or []))
 
-    return to_vector
+    # Else a filter on the score would be moved below it, and the vectors made twice.
+    return to_vector.asNondeterministic()
 
 
 def feature_vectors(df: DataFrame, spec: ModelSpec, *keep: str) -> DataFrame:
