@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, functions as F
 
+from sluice.session import fresh_path
+
 #: Text handled at once by a Python task; batches are cut so that neither many
 #: rows nor a few very long ones fill a worker's memory.
 CHUNK_BYTES = 8 << 20
@@ -22,6 +24,18 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"))
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number of its own for each row in the column ``name``.
+
+    The rows are written to the session's shared folder, as numbers given anew by
+    each reading of the input could differ.  A written table is compressed, which
+    a checkpoint is not.
+    """
+    path = fresh_path(docs.sparkSession, "numbered-rows")
+    docs.withColumn(name, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def ascii_words(text: Column) -> Column:
     """Words between ASCII white space; no empty words."""
     return F.filter(F.split(text, "[\\x20\\x09-\\x0D]+"), lambda w: w != "")

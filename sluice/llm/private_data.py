@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from sluice.llm.columns import chunks, id_and_text
+from sluice.llm.columns import chunks, id_and_text, numbered
 from sluice.session import ensure_checkpoint_dir
 from sluice.sources.tables import read_table
 
@@ -173,30 +173,27 @@ def _in_order(spans: Column) -> Column:
 def mask_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind in brackets.
 
-    Rows without any stay as they are.  Where an id is repeated or null, spans of
-    its rows cannot be told apart, so only spans that the row's own text has are
-    replaced: those found by form.
+    Rows without any stay as they are.  Each row is masked by the spans of its own
+    text, so ``id_col`` may hold repeated and null ids.
     """
-    spans = find_private_data(docs, id_col, text_col).where(F.size("spans") > 0)
-    by_id = spans.groupBy(F.col("id").alias("__id")).agg(F.max("spans").alias("__spans"), F.count("*").alias("__rows"))
-    name = f"`{id_col}`"
+    rows = numbered(docs, "__row")
+    found = find_private_data(rows, "__row", text_col).where(F.size("spans") > 0).select(F.col("id").alias("__row"), F.col("spans").alias("__spans"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, found, rows in zip(*(batch.column(c).to_pylist() for c in (text_col, "__spans", "__rows"))):
-                own = base_spans(text or "") if rows != 1 else [(s["kind"], s["start"], s["end"]) for s in found]
+            for text, spans in zip(*(batch.column(c).to_pylist() for c in (text_col, "__spans"))):
                 end, parts = 0, []
-                for start, stop, kind in sorted((s, e, k) for k, s, e in own):
+                for start, stop, kind in sorted((s["start"], s["end"], s["kind"]) for s in spans or []):
                     if start >= end:
                         parts += [text[end:start], f"[{kind}]"]
                     end = max(end, stop)  # what overlaps the span before goes with it
                 texts.append(text and "".join(parts) + text[end:])
             at = batch.schema.get_field_index(text_col)
             masked = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
-            yield masked.drop_columns(["__spans", "__rows"])
+            yield masked.drop_columns(["__spans"])
 
-    joined = docs.join(by_id, F.col(name).eqNullSafe(F.col("__id")), "left").drop("__id")
+    joined = rows.join(found, "__row", "left").drop("__row")
     return joined.mapInArrow(run, docs.schema)
 
 

@@ -30,7 +30,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sluice.llm.columns import chunks, id_and_text
+from sluice.llm.columns import chunks, id_and_text, numbered
 from sluice.llm.components import components
 from sluice.session import ensure_checkpoint_dir
 from sluice.sources.tables import read_table
@@ -198,6 +198,16 @@ def near_links(fps: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long")
 
 
+def _smallest_ids(marked: DataFrame, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``(fp, component)`` of each fingerprint, and ``(component, component_id)`` with the smallest id of each component."""
+    classes = marked.groupBy("fp").agg(F.min("id").alias("first"))
+    found = components(near_links(classes, most_bits))
+    named = classes.join(found, F.col("fp") == F.col("node"), "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component")
+    )
+    return named.select("fp", "component"), named.groupBy("component").agg(F.min("first").alias("component_id"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, most_bits: int = MOST_BITS
 ) -> DataFrame:
@@ -210,24 +220,27 @@ def near_duplicates(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, id_col, text_col, shingle).checkpoint()
-    classes = marked.groupBy("fp").agg(F.min("id").alias("first"))
-    found = components(near_links(classes, most_bits))
-    named = classes.join(found, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component")
-    )
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    named, smallest = _smallest_ids(marked, most_bits)
     by_fp = named.join(smallest, "component").select("fp", "component_id")
     return marked.join(by_fp, "fp").select("id", "fp", "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate group.
+def keep_one_per_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, most_bits: int = MOST_BITS
+) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: that with the smallest id.
 
-    Rows with a null id are kept: nothing tells them apart from each other.
+    Null ids come last.  Rows are told apart by a number of their own, so of
+    several rows with the smallest id one stays, and a row never goes for what
+    another row with its id holds.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle)
-    gone = found.where(F.col("id") != F.col("component_id")).select(F.col("id").alias("__gone")).distinct()
-    return docs.join(gone, F.col(f"`{id_col}`") == F.col("__gone"), "left_anti")
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = numbered(docs, "__row")
+    id_ = F.col(f"`{id_col}`")
+    named = rows.select(F.struct(id_.isNull().alias("none"), id_.alias("id"), F.col("__row").alias("row")).alias("id"), F.col(f"`{text_col}`").alias("text"))
+    marked = fingerprints(named, "id", "text", shingle).checkpoint()
+    _, smallest = _smallest_ids(marked, most_bits)
+    return rows.join(smallest.select(F.col("component_id.row").alias("__row")), "__row", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

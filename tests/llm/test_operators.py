@@ -11,6 +11,7 @@ import pytest
 from sluice.llm import packing, paragraph_sketch, private_data, quality_lines, sentence_pieces, sharding, simhash, suffix_repeats
 from sluice.llm import license_scan, secret_forest
 from sluice.llm.components import components
+from tests.llm.conftest import PROSE
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 BYTES, PIECES = os.path.join(TOKENIZERS, "byte_bpe_50k.json"), os.path.join(TOKENIZERS, "piece_bpe_32k.model")
@@ -164,3 +165,14 @@ def test_forest_tells_unseen_secrets_from_words(spark):
     model = secret_forest.train(found.where("id < 40").withColumn("label", label), trees=5)
     held_out = secret_forest.classify(found.where("id >= 40").withColumn("truth", label), model).collect()
     assert len(held_out) == 80 and all(r["is_secret"] == bool(r["truth"]) for r in held_out)
+
+
+def test_rows_that_share_an_id_are_told_apart(docs_of):
+    # Invented texts and addresses.
+    other = "\n".join(f"Quite another story, the {i}th of {i * i} that nobody here has told before." for i in range(9))
+    rows = [(1, PROSE), (1, PROSE), (None, PROSE), (2, PROSE), (2, other), (None, other), (None, "alone with no id at all"), (3, None)]
+    kept = simhash.keep_one_per_group(docs_of(rows)).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(1, PROSE), (2, other), (None, "alone with no id at all"), (3, None)])
+    rows = [(1, "Write to ann@mail.example now"), (1, "Nothing to hide in this line"), (1, None), (None, "bob@mail.example"), (None, "plain")]
+    masked = private_data.mask_private_data(docs_of(rows)).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in masked) == Counter([(1, "Write to [email] now"), *rows[1:3], (None, "[email]"), rows[4]])
