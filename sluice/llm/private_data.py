@@ -11,6 +11,7 @@ marks the tokens whose form alone says nothing.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -77,7 +78,11 @@ def _context(text: str, start: int) -> str:
 
 
 def _mentions(text: str, base: list[tuple[str, int, int]]) -> list[dict]:
-    """Seeds and identifier-like tokens with their contexts, and how often these occur in the text."""
+    """Seeds and identifier-like tokens with their contexts.
+
+    ``times`` of a context's first mention says how often the context stands in the
+    text without any of these behind it.
+    """
     taken = sorted((s, e) for _, s, e in base)
     found = [(k, s, e) for k, s, e in base]
     n = 0
@@ -86,13 +91,11 @@ def _mentions(text: str, base: list[tuple[str, int, int]]) -> list[dict]:
             n += 1
         if (n == len(taken) or taken[n][0] >= m.end()) and m.end() - m.start() >= 5:
             found.append((None, m.start(), m.end()))
-    lower, seen, out = None, {}, []
-    for kind, start, end in found:
-        if context := _context(text, start):
-            lower = lower or text.lower()
-            times = 0 if context in seen else max(1, lower.count(context))
-            seen[context] = True
-            out.append({"context": context, "value": text[start:end][:100], "kind": kind, "start": start, "end": end, "times": times})
+    out = [{"context": c, "value": text[s:e][:100], "kind": k, "start": s, "end": e, "times": 0} for k, s, e in found if (c := _context(text, s))]
+    lower, places = text.lower() if out else "", Counter(m["context"] for m in out)
+    for m in out:
+        if n := places.pop(m["context"], 0):
+            m["times"] = max(0, lower.count(m["context"]) - n)
     return out
 
 
@@ -112,28 +115,31 @@ def _by_form(rows: DataFrame) -> DataFrame:
                 base = base_spans(text)
                 spans.append([{"kind": k, "start": s, "end": e} for k, s, e in base])
                 mentions.append(_mentions(text, base))
-            columns = [batch.column("id"), pa.array(spans, pa.list_(_ARROW_SPAN)), pa.array(mentions, pa.list_(_ARROW_MENTION))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "base", "mentions"])
+            columns = [batch.column("id"), batch.column("text_key"), pa.array(spans, pa.list_(_ARROW_SPAN)), pa.array(mentions, pa.list_(_ARROW_MENTION))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text_key", "base", "mentions"])
 
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, base array<{_SPAN}>, mentions array<{_MENTION}>")
+    keyed = rows.withColumn("text_key", F.xxhash64("text", F.octet_length("text")))
+    return keyed.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, text_key long, base array<{_SPAN}>, mentions array<{_MENTION}>")
 
 
 def learned_contexts(mentions: DataFrame, rounds: int = _ROUNDS, min_seeds: int = _MIN_SEEDS, min_score: float = _MIN_SCORE) -> DataFrame:
     """``(context, kind, score)`` of the contexts that can be trusted.
 
-    ``mentions`` has ``context, value, kind, times``; ``kind`` is null where the form
-    tells nothing, ``times`` adds up to how often the context occurs.  Values count
-    once each, so copies of a text teach no more than the text.
+    ``mentions`` has ``text_key, context, value, kind, times``; ``kind`` is null where
+    the form tells nothing, ``times`` adds up to how often the context occurs in a text
+    with no value behind it.  Values count once each and equal texts count once, so
+    copies of a text or of a contact line teach neither more nor less than one.
     """
-    times = mentions.groupBy("context").agg(F.sum("times").alias("times"))
+    bare = mentions.where("times > 0").select("text_key", "context", "times").distinct()
+    times = bare.groupBy("context").agg(F.sum("times").alias("times"))
     seeds = mentions.where("kind is not null").select("context", "value", "kind").distinct()
     kinds = seeds.groupBy("context", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= min_seeds)
     # Only contexts with enough seeds take part, each for the kinds it was seen with.
-    edges = mentions.select("context", "value", F.col("kind").alias("own")).distinct().join(kinds.join(times, "context"), "context").checkpoint()
+    edges = mentions.select("context", "value", F.col("kind").alias("own")).distinct().join(kinds.join(times, "context", "left"), "context").checkpoint()
     seed = F.when(F.col("own") == F.col("kind"), 1.0).otherwise(0.0)
     scored = edges.withColumn("token_score", seed)
     by_context = lambda df: df.groupBy("context", "kind").agg(
-        (F.sum("token_score") / F.greatest(F.max("times"), F.count("*"))).alias("score")
+        (F.sum("token_score") / (F.coalesce(F.max("times"), F.lit(0)) + F.count("*"))).alias("score")
     )
     contexts = by_context(scored)
     for _ in range(rounds - 1):
@@ -155,7 +161,7 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     ensure_checkpoint_dir(docs.sparkSession)
     found = _by_form(id_and_text(docs, id_col, text_col)).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    mentions = found.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
+    mentions = found.select("row", "text_key", F.explode("mentions").alias("m")).select("row", "text_key", "m.*")
     best = learned_contexts(mentions).groupBy("context").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
     added = (
         mentions.where("kind is null").drop("kind").join(best, "context")

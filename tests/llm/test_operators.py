@@ -176,3 +176,12 @@ def test_rows_that_share_an_id_are_told_apart(docs_of):
     rows = [(1, "Write to ann@mail.example now"), (1, "Nothing to hide in this line"), (1, None), (None, "bob@mail.example"), (None, "plain")]
     masked = private_data.mask_private_data(docs_of(rows)).collect()
     assert Counter((r["doc_id"], r["text"]) for r in masked) == Counter([(1, "Write to [email] now"), *rows[1:3], (None, "[email]"), rows[4]])
+
+
+def test_copies_do_not_unteach_a_context(docs_of):
+    # Invented numbers.
+    line = "Call home at +1 (555) 010-{} after work."
+    rows = [(i, line.format(1000 + i % 5)) for i in range(30)]  # whole texts again and again
+    rows += [(100 + i, f"Day {i} is over. " + line.format(1000)) for i in range(30)]  # one line in many texts
+    found = private_data.find_private_data(docs_of([*rows, (40, "Call home at 555-0199-77 today.")]))
+    assert [tuple(s) for s in found.where("id = 40").first()["spans"]] == [("phone", 13, 24)]
