@@ -124,7 +124,8 @@ def judge_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     faults = F.struct(
         (F.col("__symbols") > 0).alias("symbols"),
         reduce(lambda a, b: a | b, (F.contains(F.col("__text"), F.lit(m)) for m in _MENU_MARKS)).alias("menus"),
-        (F.col("__repeat") * 20 > F.size(words)).alias("repeats"),
+        # A word five times running makes repeated phrases of one word only.
+        F.exists("__at", lambda i: (hashes[i] == hashes[i + 1]) & (hashes[i] == hashes[i + 2])).alias("repeats"),
         F.col("__text").rlike(_PHRASES).alias("phrases"),
     )
     df = add(df, faults=faults)

@@ -185,3 +185,9 @@ def test_copies_do_not_unteach_a_context(docs_of):
     rows += [(100 + i, f"Day {i} is over. " + line.format(1000)) for i in range(30)]  # one line in many texts
     found = private_data.find_private_data(docs_of([*rows, (40, "Call home at 555-0199-77 today.")]))
     assert [tuple(s) for s in found.where("id = 40").first()["spans"]] == [("phone", 13, 24)]
+
+
+def test_a_stuttering_line_goes_from_a_long_text_too(docs_of):
+    prose = "\n".join(f"Line{i} tells{i} of{i} river{i} and{i} its{i} boats{i}." for i in range(60))
+    quality = quality_lines.judge_documents(docs_of([(1, prose + "\nIt was very very very very very long.")])).first()["quality"]
+    assert quality["n_repeat_words"] == 5 and quality["clean_text"] == prose
