@@ -1,6 +1,9 @@
 """Find the licence of every file: by its own notice, else by the nearest directory above.
 
-Notices are compared with templates as sparse TF-IDF vectors.  Document
+Notices are compared with templates as sparse TF-IDF vectors.  Templates are the
+full licence texts in ``licenses``, the standard headers and short forms.  Each
+line that speaks of a licence, each block of lines around one and each whole
+licence file is a notice of its own, and the closest one counts.  Document
 frequencies come from all notices and the templates.  A file without a notice
 takes over the licence of the closest directory above it that holds a licence
 file.  Directories are joined, not files, so a directory with very many files
@@ -9,10 +12,16 @@ costs one row.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: Notices as they stand at the top of files and licence files.
-TEMPLATES = [
+_GNU = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License"
+    " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Notices as they stand at the top of files; the full texts lie in ``licenses``.
+HEADERS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -21,14 +30,32 @@ TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+        " You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed"
+        ' to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF'
+        " ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed"
+        " with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    ("AGPL-3.0", _GNU.format("program", "Affero", "3")),
+    ("GPL-2.0", _GNU.format("program", "", "2")),
+    ("GPL-3.0", _GNU.format("program", "", "3")),
+    ("LGPL-2.1", _GNU.format("library", "Lesser", "2.1")),
+    ("LGPL-3.0", _GNU.format("library", "Lesser", "3")),
 ]
 MIN_COSINE = 0.5
-_NOTICE = r"(?i)licen[cs]e|copyright|spdx-|redistribution and use"
+_NOTICE = r"(?i)licen[cs]e|copyright|spdx-|redistribution and use|hereby granted|is free software"
+_COMMENT = r"^\s*(#|//|--|;|%|\*|/\*)"
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 
 
 def _terms(text: Column) -> Column:
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}][\p{L}\p{N}.\-]*[\p{L}\p{N}]|\p{L}"), F.lit(0))
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}][\p{L}\p{N}.\-]*[\p{L}\p{N}]|[\p{L}\p{N}]"), F.lit(0))
     return F.filter(words, lambda w: w != "")
 
 
@@ -36,33 +63,50 @@ def _directory(path: Column) -> Column:
     return F.when(F.contains(path, F.lit("/")), F.regexp_replace(path, "/[^/]*$", "")).otherwise("")
 
 
+def templates() -> list[tuple[str, str]]:
+    """``(license, text)`` of all full texts, headers and SPDX tags."""
+    full = [(p.stem, p.read_text("utf-8")) for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
+    names = sorted({name for name, _ in full + HEADERS})
+    tags = [(n, f"SPDX-License-Identifier: {n}{end}") for n in names for end in (("", "-only", "-or-later") if "GPL" in n else ("",))]
+    return full + HEADERS + tags
+
+
+def _notices(files: DataFrame, path_col: str, text_col: str) -> DataFrame:
+    """``(path, notice)``: the lines and blocks that speak of a licence, and whole licence files."""
+    path = F.col(f"`{path_col}`")
+    read = files.select(path.alias("path"), F.col(f"`{text_col}`").alias("text")).where(F.col("text").rlike(_NOTICE))
+    lines = F.col("lines")
+    # Code may follow a comment without a blank line between them.
+    turns = lambda x, i: (i > 0) & (x.rlike(_COMMENT) != F.coalesce(F.get(lines, i - 1), F.lit("")).rlike(_COMMENT))
+    parted = F.array_join(F.transform(lines, lambda x, i: F.when(turns(x, i), F.concat(F.lit("\n"), x)).otherwise(x)), "\n")
+    whole = F.when(F.col("path").rlike(_LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
+    parts = F.filter(F.concat(lines, F.split(parted, r"\n\s*\n")), lambda x: x.rlike(_NOTICE))
+    return read.withColumn("lines", F.split("text", "\n")).select("path", F.explode(F.array_distinct(F.concat(parts, whole))).alias("notice"))
+
+
 def own_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text", min_cosine: float = MIN_COSINE) -> DataFrame:
-    """``(path, license, cosine)`` of the files whose notice is close enough to a template."""
-    spark = files.sparkSession
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    lines = F.array_join(F.filter(F.split(text, "\n"), lambda x: x.rlike(_NOTICE)), " ")
-    notices = files.select(F.col(f"`{path_col}`").alias("name"), lines.alias("notice")).where("notice != ''").distinct()
-    known = spark.createDataFrame(TEMPLATES, "name string, notice string")
-    count = lambda df: df.select("name", "notice", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("name", "notice", "term").agg(F.count("*").alias("tf"))
+    """``(path, license, cosine)`` of the files with a notice that is close enough to a template."""
+    known = [(n, name, text) for n, (name, text) in enumerate(templates())]
+    notices = _notices(files, path_col, text_col).withColumn("key", F.sha2("notice", 256))
     # Equal notices weigh once: a notice copied into a million files is no commoner language for that.
-    distinct = notices.select(F.lit("").alias("name"), "notice").distinct()
-    terms = count(distinct.unionByName(known))
-    total = distinct.count() + len(TEMPLATES)
+    distinct = notices.groupBy("key").agg(F.first("notice").alias("notice")).select(F.lit(None).cast("int").alias("template"), "key", _terms(F.col("notice")).alias("terms"))
+    given = files.sparkSession.createDataFrame(known, "template int, license string, notice string")
+    every = distinct.unionByName(given.select("template", F.col("template").cast("string").alias("key"), _terms(F.col("notice")).alias("terms")))
+    terms = every.select("template", "key", F.explode("terms").alias("term")).groupBy("template", "key", "term").agg(F.count("*").alias("tf"))
+    total = notices.select("key").distinct().count() + len(known)
     idf = terms.groupBy("term").agg((F.log(F.lit(total + 1.0) / F.count("*")) + 0.1).alias("idf"))
     weights = terms.join(idf, "term").withColumn("w", F.col("tf") * F.col("idf"))
-    norms = weights.groupBy("name", "notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    unit = weights.join(norms, ["name", "notice"]).select("name", "notice", "term", (F.col("w") / F.col("norm")).alias("w"))
-    template = unit.where("name != ''").select(F.col("name").alias("license"), "term", F.col("w").alias("t"))
+    norms = weights.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    unit = weights.join(norms, "key").select("template", "key", "term", (F.col("w") / F.col("norm")).alias("w"))
+    template = unit.where("template is not null").select(F.col("template").alias("t"), "term", F.col("w").alias("v"))
     scores = (
-        unit.where("name = ''").join(F.broadcast(template), "term")  # a fixed handful of templates
-        .groupBy("notice", "license").agg(F.sum(F.col("w") * F.col("t")).alias("cosine"))
-        .groupBy("notice").agg(F.max(F.struct("cosine", "license")).alias("best"))
-        .where(F.col("best.cosine") >= min_cosine)
-    )
-    return (
-        notices.join(scores, "notice").groupBy(F.col("name").alias("path"))
-        .agg(F.max("best").alias("best")).select("path", "best.license", "best.cosine")
+        unit.where("template is null").join(F.broadcast(template), "term")  # a fixed number of templates
+        .groupBy("key", "t").agg(F.sum(F.col("w") * F.col("v")).alias("cosine")).where(F.col("cosine") >= min_cosine)
+        .join(F.broadcast(given.select(F.col("template").alias("t"), "license")), "t")
+        .groupBy("key").agg(F.max(F.struct("cosine", "license")).alias("best"))
     )
+    best = notices.select("path", "key").join(scores, "key").groupBy("path").agg(F.max("best").alias("best"))
+    return best.select("path", "best.license", "best.cosine")
 
 
 def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:

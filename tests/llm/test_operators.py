@@ -191,3 +191,15 @@ def test_a_stuttering_line_goes_from_a_long_text_too(docs_of):
     prose = "\n".join(f"Line{i} tells{i} of{i} river{i} and{i} its{i} boats{i}." for i in range(60))
     quality = quality_lines.judge_documents(docs_of([(1, prose + "\nIt was very very very very very long.")])).first()["quality"]
     assert quality["n_repeat_words"] == 5 and quality["clean_text"] == prose
+
+
+def test_unabridged_licenses_are_recognised(spark):
+    texts = {p.stem: p.read_text("utf-8") for p in (license_scan.Path(license_scan.__file__).parent / "licenses").glob("*.txt")}
+    # Invented holders and code.
+    files = [(f"{name}/LICENSE", "Copyright (c) 2020 Ann Example\n\n" + text) for name, text in texts.items()] + [(f"{name}/code.c", "int x;") for name in texts]
+    header = "\n".join("# " + line for line in dict(license_scan.HEADERS)["Apache-2.0"].split(". "))
+    granted = "// Permission is hereby granted, free of charge, to any person obtaining a copy of this software."
+    files += [("src/a.py", header + "\nimport os\nprint(os.name)"), ("src/b.c", granted + "\nint y;"), ("src/c.c", "// SPDX-License-Identifier: GPL-2.0-only\nint z;")]
+    found = {r["path"]: r["license"] for r in license_scan.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert len(texts) > 10 and all(found[f"{name}/{f}"] == name for name in texts for f in ("LICENSE", "code.c"))
+    assert [found[f"src/{f}"] for f in ("a.py", "b.c", "c.c")] == ["Apache-2.0", "MIT", "GPL-2.0"]
