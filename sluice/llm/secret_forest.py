@@ -1,6 +1,6 @@
 """Tell real secrets from look-alikes with a random forest.
 
-Scanners report every long token.  Most are identifiers, long words or samples.
+Scanners report every long token, and whatever is assigned to a name like ``password``.  Most are identifiers, long words or samples.
 A forest trained on labelled findings looks at a candidate's length, its changes
 between kinds of characters, how much of it common words cover, where the file
 lies and which words stand beside it.  All steps are column expressions and MLlib.
@@ -13,16 +13,15 @@ import re
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, functions as F
-
-from sluice.llm.columns import ascii_words
+from pyspark.sql import Column, DataFrame, functions as F
 
 MIN_LENGTH = 16
 DICTIONARY_SIZE = 300
 TRAINING_ROWS = 50_000
 FEATURES = ["length", "changes", "digits", "dictionary", "quoted", "cue", "assigned", "sample_path"]
 
-_EDGES = "^[\"'`(\\[{<,;]+|[\"'`)\\]}>,;.:!?*#$%&]+$"
+_MARKS = r"\s\"'`=:<>()\[\]{},;"  # between names and values, in prose, code, JSON and settings files
+_EDGES = "[.!?*#$%&]+$"
 _CUE = r"(?i)(token|secret|passw|pwd|api|auth|key|credential)"
 _SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|doc)"
 
@@ -37,22 +36,33 @@ def common_words(docs: DataFrame, text_col: str = "text", size: int = DICTIONARY
 def candidates(
     docs: DataFrame, dictionary: list[str], id_col: str = "doc_id", text_col: str = "text", path_col: str = "source"
 ) -> DataFrame:
-    """``(id, word_index, candidate)`` of every long token, with its ``FEATURES``.
+    """``(id, word_index, candidate)`` of every long token and every value of a telling name, with its ``FEATURES``.
 
-    A null text has none; a null path counts as no sample path.  Rows are looked at
-    one by one, so repeated rows repeat their candidates.
+    Tokens end at white space, quotes, brackets, ``=`` and ``:``, and ``word_index``
+    counts them.  What stands directly before a token says whether it is quoted or
+    assigned, and to what.  A null text has none; a null path counts as no sample
+    path.  Rows are looked at one by one, so repeated rows repeat their candidates.
     """
+    text = F.col(f"`{text_col}`")
     words = docs.select(
-        F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{path_col}`"), F.lit("")).alias("path"), ascii_words(F.col(f"`{text_col}`")).alias("words")
+        F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{path_col}`"), F.lit("")).alias("path"),
+        F.regexp_extract_all(text, F.lit(f"[^{_MARKS}]+"), F.lit(0)).alias("words"),
+        F.regexp_extract_all(text, F.lit(f"([{_MARKS}]*+)[^{_MARKS}]++"), F.lit(1)).alias("gaps"),
     )
     beside = lambda i, k: F.coalesce(F.get("words", i - k), F.lit(""))
-    long = F.filter(
-        F.transform("words", lambda w, i: F.when(F.length(w) >= MIN_LENGTH, F.struct(i.alias("i"), w.alias("w"), beside(i, 1).alias("p1"), beside(i, 2).alias("p2")))),
-        lambda x: x.isNotNull(),
-    )
-    found = words.select("id", "path", F.explode(long).alias("c")).select(
-        "id", "path", F.col("c.i").alias("word_index"), F.col("c.w").alias("word"), "c.p1", "c.p2", F.regexp_replace("c.w", _EDGES, "").alias("candidate")
-    ).where(F.length("candidate") >= MIN_LENGTH)
+    assigned = lambda gap, word: gap.rlike("[:=]") & ~word.startswith("//")  # an address is no value of its scheme
+
+    def look(w: Column, i: Column) -> Column:
+        gap = F.get("gaps", i)
+        wanted = (F.length(w) >= MIN_LENGTH) | (assigned(gap, w) & beside(i, 1).rlike(_CUE))
+        return F.when(wanted, F.struct(i.alias("i"), w.alias("w"), gap.alias("gap"), beside(i, 1).alias("p1"), beside(i, 2).alias("p2")))
+
+    found = words.select("id", "path", F.explode(F.filter(F.transform("words", look), lambda x: x.isNotNull())).alias("c"))
+    quoted = F.col("c.gap").rlike("[\"'`]$")
+    found = found.select(
+        "id", "path", F.col("c.i").alias("word_index"), "c.p1", "c.p2", quoted.alias("quoted"), assigned(F.col("c.gap"), F.col("c.w")).alias("assigned"),
+        F.when(quoted, F.col("c.w")).otherwise(F.regexp_replace("c.w", _EDGES, "")).alias("candidate"),
+    ).where((F.length("candidate") >= MIN_LENGTH) | (F.col("assigned") & F.col("p1").rlike(_CUE) & (F.col("candidate") != "")))
     share = lambda rest: 1 - F.length(rest) / F.length("candidate")
     covered = "|".join(re.escape(w) for w in sorted(dictionary, key=len, reverse=True)) or "(?!)"
     flag = lambda c: c.cast("double")
@@ -62,9 +72,9 @@ def candidates(
         F.regexp_count("candidate", F.lit(r"\p{Lu}+|\p{Ll}+|\p{N}+|[^\p{L}\p{N}]+")).cast("double").alias("changes"),
         share(F.regexp_replace("candidate", "[0-9]", "")).alias("digits"),
         share(F.regexp_replace(F.lower("candidate"), covered, "")).alias("dictionary"),
-        flag(F.col("word").rlike("^[\"'`]")).alias("quoted"),
+        flag(F.col("quoted")).alias("quoted"),
         flag(F.concat_ws(" ", "p2", "p1").rlike(_CUE)).alias("cue"),
-        flag(F.col("p1").rlike("[:=]$")).alias("assigned"),
+        flag(F.col("assigned")).alias("assigned"),
         flag(F.col("path").rlike(_SAMPLE_PATH)).alias("sample_path"),
     )
 

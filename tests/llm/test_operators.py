@@ -203,3 +203,13 @@ def test_unabridged_licenses_are_recognised(spark):
     found = {r["path"]: r["license"] for r in license_scan.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert len(texts) > 10 and all(found[f"{name}/{f}"] == name for name in texts for f in ("LICENSE", "code.c"))
     assert [found[f"src/{f}"] for f in ("a.py", "b.c", "c.c")] == ["Apache-2.0", "MIT", "GPL-2.0"]
+
+
+def test_secrets_are_found_in_code_and_settings(spark):
+    # Invented credentials.
+    long = "9f" * 20
+    texts = [f"api_key={long}", f'{{"user": "ann", "token":"{long}"}}', f"password: '{long}'", 'password="hunter2!"', "see https://host.example/a/long/path/of/words"]
+    docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r["id"]: (r["candidate"], r["quoted"], r["cue"], r["assigned"]) for r in secret_forest.candidates(docs, []).collect()}
+    assert found[0] == (long, 0, 1, 1) and found[1] == found[2] == (long, 1, 1, 1) and found[3] == ("hunter2!", 1, 1, 1)
+    assert found[4] == ("//host.example/a/long/path/of/words", 0, 0, 0)
