@@ -109,13 +109,15 @@ def approx_word_heavy_hitters(
     Pass one keeps a frequent-items sketch of at most ``tracked`` entries per
     task (``approx_top_k``) and yields the ``candidates`` words with the
     largest estimates.  At most ``1 / support`` words can reach the support,
-    and the sketch error is a small fraction of it, so every such word is a
-    candidate.  Pass two counts only the candidates, through a semi-join with
+    and the sketch error, at most ``3.5 / tracked`` of all tokens, must be no more
+    than half of it, so every such word is a candidate.  Pass two counts only the candidates, through a semi-join with
     the broadcast candidate list (at most ``candidates`` rows), so the
     reported counts are exact.  No pass builds the whole vocabulary.
     """
     if candidates < 2 / support:
         raise ValueError("candidates must be at least twice 1 / support")
+    if tracked < 7 / support:
+        raise ValueError("tracked must be at least seven times 1 / support")
     words = tokenize(_lines(spark, tables_dir, "value"), "value")
     top = words.agg(F.expr(f"approx_top_k(word, {candidates}, {tracked})").alias("top"))
     cands = top.select(F.explode("top.item").alias("word"))

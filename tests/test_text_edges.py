@@ -31,3 +31,8 @@ def test_smoothing_follows_the_recursion_over_many_blocks(spark, decay):
     rows = smoothed_loglik(spark.range(1, n + 1).withColumn("x", x), [F.col("id")], "x", decay=decay).where("k % 501 = 0").collect()
     assert len(rows) == n // 501
     assert all(r["smoothed"] == pytest.approx(want[r["k"]], rel=1e-9) for r in rows)
+
+
+def test_heavy_hitters_refuse_a_sketch_too_small_for_the_support():
+    with pytest.raises(ValueError, match="tracked"):
+        text_jobs.approx_word_heavy_hitters(None, "", support=1e-5, candidates=300_000, tracked=400_000)
