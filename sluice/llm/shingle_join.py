@@ -43,6 +43,7 @@ _BLOCK_ROWS = 20_000  # rows of a column in one task
 _TILE = 1 << 21  # entries of the incidence matrix multiplied at once
 _MARKS = 1 << 25  # bits that mark the sets of pairs
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_SETS = ["id", "set", "n", "slice", "counts"]
 
 
 def shingles(text: str, words: int = WORDS) -> np.ndarray:
@@ -84,53 +85,60 @@ def _distinct_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[tu
                 yield text, columns, name
 
 
-def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
-    """``(id, set, n)`` of every row: a hash that tells its shingle set, and the size of the set."""
+def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> tuple[DataFrame, np.ndarray]:
+    """``(id, set, n)`` of every row, and how many rows hold the columns of each hash slot.
+
+    ``set`` is a hash that tells the shingle set, ``n`` its size.  The table of counts has a
+    fixed size.  Columns of one slot share a count, so counts may be too high; they
+    only serve to put rare columns first and to deal out full ones.  Equal sets
+    of one task count once.
+    """
+    spark = docs.sparkSession
     rows = id_and_text(docs, id_col, text_col)
+    id_type = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, seen = np.zeros(_SLOTS, np.int64), set()
+        kind = None
         for batch in chunks(batches):
-            found = [shingles(t, words) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), _signed([_set_id(c) for c in found]), pa.array([len(c) for c in found], pa.int64())], ["id", "set", "n"])
-
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, set long, n long")
-
-
-def column_counts(texts: DataFrame, words: int = WORDS) -> np.ndarray:
-    """How many rows hold a column, for every hash slot of columns.
-
-    The table has a fixed size.  Columns of one slot share a count, so counts may
-    be too high; they only serve to put rare columns first and to deal out full ones.
-    """
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_SLOTS, np.int64)
-        for _, columns, _ in _distinct_sets(batches, words):
-            np.add.at(total, (columns % np.uint64(_SLOTS)).astype(np.int64), 1)
-        parts = [zlib.compress(total[i : i + _SLICE].tobytes(), 1) for i in range(0, _SLOTS, _SLICE)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts)], ["slice", "counts"])
+            kind = batch.column("id").type
+            names, sizes = [], []
+            for text in batch.column("text").to_pylist():
+                columns = shingles(text, words)
+                names.append(_set_id(columns))
+                sizes.append(len(columns))
+                if names[-1] not in seen:
+                    seen.add(names[-1])
+                    np.add.at(total, (columns % np.uint64(_SLOTS)).astype(np.int64), 1)
+            none = pa.nulls(len(names))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), _signed(names), pa.array(sizes, pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())], names=_SETS)
+        if seen:
+            parts = [zlib.compress(total[i : i + _SLICE].tobytes(), 1) for i in range(0, _SLOTS, _SLICE)]
+            none = pa.nulls(len(parts))
+            yield pa.RecordBatch.from_arrays([none.cast(kind), none.cast(pa.int64()), none.cast(pa.int64()), pa.array(range(len(parts)), pa.int32()), pa.array(parts)], names=_SETS)
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for i, part in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
+            for i, part in zip(*(c.to_pylist() for c in batch.columns)):
                 totals[i] = totals.get(i, 0) + np.frombuffer(zlib.decompress(part), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["slice", "counts"])
 
-    schema = "slice int, counts binary"
-    sums = texts.mapInArrow(count, schema).repartition(_SLOTS // _SLICE, "slice").mapInArrow(add, schema).collect()  # 8 MB in all
+    path = fresh_path(spark, "shingle-sets")
+    rows.mapInArrow(run, f"id {id_type}, set long, n long, slice int, counts binary").write.parquet(path)
+    found = spark.read.parquet(path)
+    parts = found.where("slice IS NOT NULL").select("slice", "counts").repartition(_SLOTS // _SLICE, "slice")
     counts = np.zeros(_SLOTS, np.int64)
-    for i, part in sums:
+    for i, part in parts.mapInArrow(add, "slice int, counts binary").collect():  # 8 MB in all
         counts[i * _SLICE : (i + 1) * _SLICE] = np.frombuffer(part, np.int64)
-    return counts
+    return found.where("slice IS NULL").select("id", "set", "n"), counts
 
 
-def _first_columns(texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _first_columns(texts: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
     """``(column, block, set, n, at)``: the first columns of each row, with the row's size and the columns before.
 
     ``block`` deals the rows of a column that very many rows hold.
     """
-    counts = column_counts(texts, words)
     shared = texts.sparkSession.sparkContext.broadcast((counts, max(_BLOCK_ROWS, 4 * int(counts.mean()))))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,11 +174,10 @@ def _reachable(n: int, at: int, m: int, to: int, percent: int) -> bool:
 
 
 def _meeting_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of rows that share a first column, as ``(a, b)`` with ``column`` null.
+    """Pairs ``(a, b)`` of rows that share a first column with few others, with ``column`` null.
 
-    Of a column with more than a few rows, each row is paired with one of about
-    its size.  All rows of such a column follow with ``b`` null, those that others
-    were paired with marked ``lead``.
+    Rows ``a`` of a column with more come with the column.  They are paired with one row of about
+    their size, ``b``, which is null if that can't be similar or is the row itself (``lead``).
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,9 +195,8 @@ def _meeting_pairs(members: DataFrame, percent: int) -> DataFrame:
             fresh = lead is None or 100 * lead[1] < percent * row[1]
             if fresh:
                 lead = row
-            elif _reachable(lead[1], lead[2], row[1], row[2], percent):
-                out.append((lead[0], row[0], None, None, None, None))
-            out.append((row[0], None, place[0], row[1], row[2], fresh))
+            tied = not fresh and _reachable(lead[1], lead[2], row[1], row[2], percent)
+            out.append((row[0], lead[0] if tied else None, place[0], row[1], row[2], fresh))
 
         def taken() -> pa.RecordBatch:
             arrays = [pa.array(values, field.type) for values, field in zip(zip(*out), _MET)]
@@ -198,7 +204,13 @@ def _meeting_pairs(members: DataFrame, percent: int) -> DataFrame:
             return pa.RecordBatch.from_arrays(arrays, schema=_MET)
 
         for batch in batches:
-            for column, block, name, n, at in zip(*(c.to_pylist() for c in batch.columns)):
+            column, block = (batch.column(c).to_numpy() for c in ("column", "block"))
+            # Most whole columns have one row only.  The ends of a batch may go on elsewhere.
+            same = (column[1:] == column[:-1]) & (block[1:] == block[:-1])
+            shared = block >= 0
+            shared[:1] = shared[-1:] = True
+            shared[1:-1] |= same[1:] | same[:-1]
+            for column, block, name, n, at in zip(*(c.to_pylist() for c in batch.filter(pa.array(shared)).columns)):
                 if place != (column, block):
                     close()
                     place, few, lead, last = (column, block), [], None, None
@@ -250,10 +262,9 @@ def similar(lefts: list[np.ndarray], rights: list[np.ndarray], of: np.ndarray, p
     return possible
 
 
-def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those ``(a, b)`` of ``pairs`` whose sets are similar."""
-    spark = pairs.sparkSession
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set"))
+def _texts_of(ends: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """``(set, text)`` for the sets in ``ends``, and for a few others; a set may come more than once."""
+    spark = ends.sparkSession
     slots = F.pmod("set", F.lit(_MARKS)) + 1
     maps = ends.groupBy(F.bitmap_bucket_number(slots).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slots)).alias("bits"))
     marks = bytearray(_MARKS // 8)  # which sets to fetch; a few others may share a bit with them
@@ -273,6 +284,12 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
                     found, size = [], 0
         yield pa.RecordBatch.from_arrays([_signed([n for n, _ in found]), pa.array([t for _, t in found], pa.string())], ["set", "text"])
 
+    return texts.mapInArrow(fetch, "set long, text string")
+
+
+def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those ``(a, b)`` of ``pairs`` whose sets are similar; ``texts`` holds a text of each."""
+
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lefts, rights, names, of, size = [], [], [], [], 0
         lead, last = None, None  # the left row at hand, and the pair before
@@ -301,13 +318,12 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
         if rights:
             yield product()
 
-    rows = texts.mapInArrow(fetch, "set long, text string")
     sized = pairs.join(pairs.groupBy("a").agg(F.ceil(F.count("*") / 1000).cast("int").alias("blocks")), "a")
     dealt = sized.select("a", "b", F.pmod(F.xxhash64("b"), "blocks").cast("int").alias("block"))
     sides = dealt.select(F.col("b").alias("set"), "a", "b", "block").unionByName(
         dealt.select(F.col("a").alias("set"), "a", F.lit(None).cast("long").alias("b"), "block").distinct()
     )
-    met = rows.join(sides, "set").select("a", "block", "b", "text").repartition("a", "block").sortWithinPartitions("a", "block", "b")
+    met = texts.join(sides, "set").select("a", "block", "b", "text").repartition("a", "block").sortWithinPartitions("a", "block", "b")
     return met.mapInArrow(multiply, "a long, b long")
 
 
@@ -340,17 +356,24 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ensure_checkpoint_dir(spark)
     path = fresh_path(spark, "shingle-join")
     texts = id_and_text(docs, id_col, text_col).select("text")
-    shingle_sets(docs, id_col, text_col, words).write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
-
-    _meeting_pairs(_first_columns(texts, words, percent), percent).write.parquet(f"{path}/met")
+    sets, counts = shingle_sets(docs, id_col, text_col, words)
+    _meeting_pairs(_first_columns(texts, counts, words, percent), percent).write.parquet(f"{path}/met")
     met = spark.read.parquet(f"{path}/met")
-    full = met.where("b IS NULL").select("column", F.lit(-1).alias("block"), F.col("a").alias("set"), "n", "at", "lead")
-    across = _meeting_pairs(full.where("lead").drop("lead"), percent)  # the blocks of a column among each other
-    pairs = met.unionByName(across).where("b IS NOT NULL").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs.write.parquet(f"{path}/pairs")
-    links = _links(spark.read.parquet(f"{path}/pairs"), texts, words, percent).checkpoint()
-    rest = _pairs_left_apart(full.drop("lead", "block"), components(links), percent).checkpoint()
+    full = met.where("column IS NOT NULL")
+    leads = full.where("lead").select("column", F.lit(-1).alias("block"), F.col("a").alias("set"), "n", "at")
+    across = _meeting_pairs(leads, percent)  # the blocks of a column among each other
+    # A row is compared with the one that it was paired with in most columns.
+    ties = full.unionByName(across.where("column IS NOT NULL")).where("b IS NOT NULL").groupBy("a", "b").agg(F.count("*").alias("columns"))
+    closest = ties.groupBy("a").agg(F.max_by("b", F.struct("columns", "b")).alias("b"))
+    few = met.unionByName(across).where("column IS NULL").select("a", "b")
+    few.unionByName(closest).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).unionByName(full.select(F.col("a").alias("set")))
+    _texts_of(ends, texts, words).write.option("compression", "zstd").parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
+    links = _links(pairs, texts, words, percent).checkpoint()
+    members = full.select("column", F.col("a").alias("set"), "n", "at")
+    rest = _pairs_left_apart(members, components(links), percent).checkpoint()
     if not rest.isEmpty():
         links = links.unionByName(_links(rest, texts, words, percent)).checkpoint()
 

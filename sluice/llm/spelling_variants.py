@@ -164,8 +164,9 @@ def _near_pairs(counts: DataFrame, anchor: int, block_words: int) -> DataFrame:
         F.struct(F.lit(True).alias("backwards"), F.reverse(F.substring("word", -anchor, anchor)).alias("end")),
     )
     sided = counts.select("word", "n", F.inline(ends))
-    blocks = sided.groupBy("backwards", "end").agg(F.ceil(F.count("*") / block_words).cast("int").alias("blocks"))
-    sided = sided.join(blocks, ["backwards", "end"])
+    # At most two rows for every ``block_words`` words of the vocabulary.
+    full = sided.groupBy("backwards", "end").agg(F.ceil(F.count("*") / block_words).cast("int").alias("blocks")).where("blocks > 1")
+    sided = sided.join(F.broadcast(full), ["backwards", "end"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     shards = ceil(counts.count() / block_words)
     shard = F.pmod(F.xxhash64("end", "block"), F.lit(shards)).alias("shard")
     held = sided.withColumn("block", F.pmod(F.xxhash64("word"), "blocks").cast("int")).select("backwards", shard, F.lit(False).alias("asks"), "word", "n")
