@@ -16,6 +16,8 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from sluice.session import fresh_path
+
 _GNU = (
     "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License"
     " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
@@ -85,28 +87,45 @@ def _notices(files: DataFrame, path_col: str, text_col: str) -> DataFrame:
 
 
 def own_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text", min_cosine: float = MIN_COSINE) -> DataFrame:
-    """``(path, license, cosine)`` of the files with a notice that is close enough to a template."""
+    """``(path, license, cosine)`` of the files with a notice that is close enough to a template.
+
+    Texts are read once.  Notices, the term counts of distinct ones and the result are
+    written to the session's shared folder.
+    """
+    spark = files.sparkSession
+    folder = fresh_path(spark, "license-scan")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     known = [(n, name, text) for n, (name, text) in enumerate(templates())]
-    notices = _notices(files, path_col, text_col).withColumn("key", F.sha2("notice", 256))
+    given = spark.createDataFrame(known, "template int, license string, notice string")
+    notices = stored(_notices(files, path_col, text_col).withColumn("key", F.sha2("notice", 256)), "notices")
     # Equal notices weigh once: a notice copied into a million files is no commoner language for that.
-    distinct = notices.groupBy("key").agg(F.first("notice").alias("notice")).select(F.lit(None).cast("int").alias("template"), "key", _terms(F.col("notice")).alias("terms"))
-    given = files.sparkSession.createDataFrame(known, "template int, license string, notice string")
-    every = distinct.unionByName(given.select("template", F.col("template").cast("string").alias("key"), _terms(F.col("notice")).alias("terms")))
-    terms = every.select("template", "key", F.explode("terms").alias("term")).groupBy("template", "key", "term").agg(F.count("*").alias("tf"))
-    total = notices.select("key").distinct().count() + len(known)
+    distinct = notices.groupBy("key").agg(F.first("notice").alias("notice")).select(F.lit(None).cast("int").alias("template"), "key", "notice")
+    every = distinct.unionByName(given.select("template", F.col("template").cast("string").alias("key"), "notice"))
+    split = every.select("template", "key", F.explode(_terms(F.col("notice"))).alias("term"))
+    terms = stored(split.groupBy("template", "key", "term").agg(F.count("*").alias("tf")), "terms")
+    total = terms.agg(F.count_distinct("key")).first()[0]
     idf = terms.groupBy("term").agg((F.log(F.lit(total + 1.0) / F.count("*")) + 0.1).alias("idf"))
-    weights = terms.join(idf, "term").withColumn("w", F.col("tf") * F.col("idf"))
-    norms = weights.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    unit = weights.join(norms, "key").select("template", "key", "term", (F.col("w") / F.col("norm")).alias("w"))
-    template = unit.where("template is not null").select(F.col("template").alias("t"), "term", F.col("w").alias("v"))
-    scores = (
-        unit.where("template is null").join(F.broadcast(template), "term")  # a fixed number of templates
-        .groupBy("key", "t").agg(F.sum(F.col("w") * F.col("v")).alias("cosine")).where(F.col("cosine") >= min_cosine)
-        .join(F.broadcast(given.select(F.col("template").alias("t"), "license")), "t")
-        .groupBy("key").agg(F.max(F.struct("cosine", "license")).alias("best"))
+    weights = terms.join(idf, "term").select("template", "key", "term", (F.col("tf") * F.col("idf")).alias("w"))
+
+    template = weights.where("template IS NOT NULL")
+    norms = template.groupBy("template").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    unit = template.join(F.broadcast(norms), "template").groupBy("term").agg(F.collect_list(F.struct("template", (F.col("w") / F.col("norm")).alias("v"))).alias("held"))
+    # Each term meets the templates that hold it, and itself for the length of the notice; both are
+    # summed for each notice in the task that reads it.
+    met = weights.where("template IS NULL").join(F.broadcast(unit), "term", "left")  # a fixed number of templates
+    itself = F.array(F.struct(F.lit(None).cast("int").alias("template"), F.col("w").alias("v")))
+    products = met.select("key", "w", F.inline(F.concat(itself, F.coalesce("held", F.array().cast("array<struct<template:int,v:double>>")))))
+    dots = products.groupBy("key", "template").agg(F.sum(F.col("w") * F.col("v")).alias("dot")).join(F.broadcast(given.drop("notice")), "template", "left")
+    best = dots.groupBy("key").agg(
+        F.max(F.when(F.col("template").isNull(), F.col("dot"))).alias("square"), F.max(F.when(F.col("template").isNotNull(), F.struct("dot", "license"))).alias("best")
     )
-    best = notices.select("path", "key").join(scores, "key").groupBy("path").agg(F.max("best").alias("best"))
-    return best.select("path", "best.license", "best.cosine")
+    scores = best.select("key", F.struct((F.col("best.dot") / F.sqrt("square")).alias("cosine"), "best.license").alias("best")).where(F.col("best.cosine") >= min_cosine)
+    found = notices.select("path", "key").join(scores, "key").groupBy("path").agg(F.max("best").alias("best"))
+    return stored(found.select("path", "best.license", "best.cosine"), "own")
 
 
 def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:

@@ -213,3 +213,35 @@ def test_secrets_are_found_in_code_and_settings(spark):
     found = {r["id"]: (r["candidate"], r["quoted"], r["cue"], r["assigned"]) for r in secret_forest.candidates(docs, []).collect()}
     assert found[0] == (long, 0, 1, 1) and found[1] == found[2] == (long, 1, 1, 1) and found[3] == ("hunter2!", 1, 1, 1)
     assert found[4] == ("//host.example/a/long/path/of/words", 0, 0, 0)
+
+
+def test_license_cosines_equal_a_direct_computation(spark):
+    mit = dict(license_scan.templates())["MIT"]
+    texts = {
+        "a/x.py": "# Released under the MIT License.\n\nx = 1", "a/y.py": "# Licensed under the Apache License, maybe.", "b/LICENSE": mit,
+        "b/z.py": "# Copyright holders of boats and harbours speak here.", "c.py": "no word of it", "d.py": None, "e.py": "# Released under the MIT License.\n\ny = 2",
+    }
+    files = spark.createDataFrame(list(texts.items()), "path string, text string")
+    notices = {}
+    for r in license_scan._notices(files, "path", "text").collect():
+        notices.setdefault(r["path"], []).append(r["notice"])
+    split = lambda t: Counter(re.findall(r"[^\W_][\w.\-]*[^\W_]|[^\W_]", t.lower()))
+    known = [(name, split(text)) for name, text in license_scan.templates()]
+    distinct = {n: split(n) for of in notices.values() for n in of}
+    vectors = [v for _, v in known] + list(distinct.values())
+    held = Counter(t for v in vectors for t in v)
+    weigh = lambda v: {t: n * (np.log((len(vectors) + 1) / held[t]) + 0.1) for t, n in v.items()}
+    length = lambda v: sum(x * x for x in v.values()) ** 0.5
+
+    def cosine(a, b):
+        a, b = weigh(a), weigh(b)
+        return sum(a[t] * b.get(t, 0) for t in a) / length(a) / length(b)
+
+    want = {path: max((cosine(distinct[n], v), name) for n in of for name, v in known) for path, of in notices.items()}
+    found = {r["path"]: (r["cosine"], r["license"]) for r in license_scan.own_licenses(files).collect()}
+    assert found.keys() == {p for p, (c, _) in want.items() if c >= license_scan.MIN_COSINE} and len(found) >= 3
+    assert all(found[p] == (pytest.approx(want[p][0]), want[p][1]) for p in found)
+
+
+def test_license_scan_of_no_files(spark):
+    assert license_scan.scan_licenses(spark.createDataFrame([], "path string, text string")).collect() == []
