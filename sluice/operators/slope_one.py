@@ -8,17 +8,25 @@ number of co-raters (``support``) or not.
 Scale notes: the deviation pass is a self-join on user and is quadratic in
 the items of each user; the deviation table itself is bounded by the square
 of the number of items, however many users there are.  See
-:func:`predict_ratings` for how predictions avoid shuffling their terms.
+:func:`predict_ratings` for the grid that predictions are made in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from math import ceil
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, functions as F
 
 from sluice.operators.relational import top_n
 
 # Items of one user that meet those of another block in one join key.
 ITEMS_PER_BLOCK = 500
+# Deviations, ratings and scores of one cell of the prediction grid, about.
+CELL_ENTRIES = 1_000_000
+# Fewest items scored in one cell, however many there are.
+CELL_ITEMS = 100
 
 
 def preferences(ratings: DataFrame, user: str = "user_id", item: str = "item_id", rating: str | None = "rating") -> DataFrame:
@@ -57,6 +65,11 @@ def item_deviations(prefs: DataFrame, min_support: int = 1) -> DataFrame:
         .agg(F.avg(F.col("r_j") - F.col("r_i")).alias("dev"), F.count(F.lit(1)).alias("support"))
         .filter(F.col("support") >= min_support)
     )
+    return mirrored(once)
+
+
+def mirrored(once: DataFrame) -> DataFrame:
+    """Deviations of unordered pairs, in both orders."""
     both = F.array(
         F.struct("item_j", "item_i", "dev"),
         F.struct(F.col("item_i").alias("item_j"), F.col("item_j").alias("item_i"), (-F.col("dev")).alias("dev")),
@@ -77,39 +90,57 @@ def predict_for(wanted: DataFrame, prefs: DataFrame, devs: DataFrame) -> DataFra
     return wanted.join(scores, ["user_id", "item_id"], "left")
 
 
-# Largest preference table (rows) that is sent whole to every executor.
-BROADCAST_CONF = "spark.sluice.slopeOne.broadcastPrefsRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def predict_ratings(prefs: DataFrame, devs: DataFrame, weighted: bool = True, broadcast: bool | None = None) -> DataFrame:
+def _scores_of_cell(rated: pd.DataFrame, known: pd.DataFrame, weighted: bool) -> pd.DataFrame:
+    """Scores of all users of a cell for all of its items that they have not rated."""
+    items_i, at_i = np.unique(known["item_i"], return_inverse=True)
+    items_j, at_j = np.unique(known["item_j"], return_inverse=True)
+    support, shift = np.zeros((2, len(items_i), len(items_j)))
+    support[at_i, at_j] = known["support"] if weighted else 1.0
+    shift[at_i, at_j] = support[at_i, at_j] * known["dev"]
+    found = []
+    for user, own in rated.groupby("user_id"):
+        unrated = ~np.isin(items_j, own["item_id"])
+        own = own[own["item_id"].isin(items_i)]
+        rows = np.searchsorted(items_i, own["item_id"])
+        weight = support[rows].sum(axis=0)
+        total = own["rating"].to_numpy() @ support[rows] + shift[rows].sum(axis=0)
+        new = unrated & (weight > 0)
+        found.append(pd.DataFrame({"user_id": user, "item_id": items_j[new], "score": total[new] / weight[new]}))
+    return pd.concat(found) if found else pd.DataFrame({"user_id": [], "item_id": [], "score": []})
+
+
+def predict_ratings(prefs: DataFrame, devs: DataFrame, weighted: bool = True) -> DataFrame:
     """``(user_id, item_id, score)`` for every unrated item with a deviation.
 
-    The preferences meet the deviations on the rated item.  When the
-    preference table has at most ``spark.sluice.slopeOne.broadcastPrefsRows``
-    rows (counted first), it is broadcast; the deviations then stay
-    partitioned by ``item_j`` and each (user, item_j) score is summed in the
-    task that makes its terms, so the (user, item, co-item) terms are never
-    shuffled.  Beyond the limit both sides are shuffled on the rated item and
-    partial aggregation combines terms before the final shuffle.
+    Scores are a product of the users' ratings with the deviations.  It is made
+    in a grid: a cell holds all ratings of some users and all deviations of some
+    items, and sums its terms where they are made, so only scores leave it.  A
+    film that everybody rated is one row of each user's in any cell, and no cell
+    grows with the number of users or items.
     """
-    if broadcast is None:
-        limit = int(prefs.sparkSession.conf.get(BROADCAST_CONF, str(DEFAULT_BROADCAST_ROWS)))
-        broadcast = prefs.count() <= limit
-    term = F.col("rating") + F.col("dev")
-    if weighted:
-        agg = F.try_divide(F.sum(F.col("support") * term), F.sum("support").cast("double"))
-    else:
-        agg = F.avg(term)
-    rated_by = prefs.select("user_id", F.col("item_id").alias("item_i"), "rating")
-    if broadcast:
-        rated_by, devs = F.broadcast(rated_by), devs.repartition("item_j")
-    joined = rated_by.join(devs, "item_i")
-    scores = joined.groupBy("user_id", F.col("item_j").alias("item_id")).agg(agg.alias("score"))
-    return scores.join(prefs.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    size = prefs.agg(F.count_distinct("user_id").alias("users"), F.count_distinct("item_id").alias("items"), F.count("*").alias("rows")).first()
+    width = max(CELL_ITEMS, CELL_ENTRIES // max(size["items"], 1))  # items scored in a cell
+    across = ceil(size["items"] / width) or 1
+    down = max(ceil(size["users"] * width / CELL_ENTRIES), ceil(size["rows"] / CELL_ENTRIES), 1)
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    rated = prefs.select("user_id", "item_id", F.col("rating").cast("double"), F.pmod(F.xxhash64("user_id"), F.lit(down)).alias("users"), each(across).alias("items"))
+    known = devs.select("item_j", "item_i", "dev", "support", F.pmod(F.xxhash64("item_j"), F.lit(across)).alias("items"), each(down).alias("users"))
+
+    def score(rated: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        return _scores_of_cell(rated, known, weighted)
+
+    ids = {f.name: f.dataType.simpleString() for f in prefs.schema}
+    cells = rated.groupBy("users", "items").cogroup(known.groupBy("users", "items"))
+    return cells.applyInPandas(score, f"user_id {ids['user_id']}, item_id {ids['item_id']}, score double")
 
 
 def recommend(scores: DataFrame, n: int = 10) -> DataFrame:
-    """``(user_id, rank, item_id, score)``: the ``n`` best scores per user, ties to the lower item."""
-    top = top_n(scores, ["user_id"], [F.col("score").desc(), F.col("item_id")], n)
+    """``(user_id, rank, item_id, score)``: the ``n`` best scores per user, ties to the lower item.
+
+    Scores are sums in no fixed order, so those equal to nine decimals are ties.
+    """
+    top = top_n(scores, ["user_id"], [F.round("score", 9).desc(), F.col("item_id")], n)
     return top.select("user_id", F.col("rank").cast("int"), "item_id", "score")

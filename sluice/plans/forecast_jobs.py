@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sluice.operators import arma
 from sluice.operators import series as S
+from sluice.operators.arma_orders import forecast_period
 from sluice.plans.gas_jobs import DANGER_THRESHOLD, sensor_series
 from sluice.session import fresh_path
 from sluice.sources.records import parse_day_values, read_text_folder
@@ -221,6 +222,15 @@ def sensor_forecast_next(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("sensor_id", "last_day", "p", "q", (F.col("base") + F.col("dhat")).alias("forecast"))
 
 
+def gas_forecast_week_ahead_job(spark: SparkSession, tables_dir: str, highest: int = 5) -> DataFrame:
+    """``(sensor_id, day, p, q, forecast)``: every sensor's daily maximum for the coming seven days.
+
+    All orders up to ``highest`` compete, from the lowest up.
+    """
+    orders = [(p, q) for p in range(highest + 1) for q in range(highest + 1) if p + q]
+    return forecast_period(sensor_series(spark, tables_dir), orders)
+
+
 def forecast_danger_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensors whose next-day forecast is above the danger threshold."""
     return sensor_forecast_next(spark, tables_dir).filter(F.col("forecast") > DANGER_THRESHOLD)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sluice.operators import slope_one as SO
+from sluice.operators.relational import top_n
 from sluice.session import fresh_path
-from sluice.sources.sinks import write_delimited
+from sluice.sources.records import parse_rating_lines
+from sluice.sources.sinks import write_delimited, write_lines
 from sluice.sources.tables import read_table
 
 _PREFS_SQL = """prefs as (
@@ -46,11 +48,11 @@ where not exists (select 1 from prefs p where p.user_id = s.user_id and p.item_i
 
 def _recommend_sql(col: str) -> str:
     return f"""{_PREDICT_SQL}, unrated as (
-  select s.user_id, s.item_id, round(s.{col}, 9) as score from scores s
+  select s.user_id, s.item_id, s.{col} as score from scores s
   where not exists (select 1 from prefs p where p.user_id = s.user_id and p.item_id = s.item_id)
 )
 select user_id, rank::int as rank, item_id, score from (
-  select *, row_number() over (partition by user_id order by score desc, item_id) as rank from unrated
+  select *, row_number() over (partition by user_id order by round(score, 9) desc, item_id) as rank from unrated
 ) where rank <= 10
 """
 
@@ -131,24 +133,70 @@ def recommender_holdout_job(spark: SparkSession, tables_dir: str, out_dir: str |
     return back
 
 
-def _stable(scores: DataFrame) -> DataFrame:
-    # Scores are averages of sums; rounding far below rating precision makes
-    # ties between equal estimates exact before ranking.
-    return scores.withColumn("score", F.round("score", 9))
+def _write_recommendations(scores: DataFrame, out_dir: str) -> DataFrame:
+    """The recommendations, as a table and as ``user_id,rank,item_id,score`` lines."""
+    SO.recommend(scores).write.mode("overwrite").parquet(f"{out_dir}/table")
+    recs = scores.sparkSession.read.parquet(f"{out_dir}/table")
+    write_delimited(recs, f"{out_dir}/lines")
+    return recs
 
 
 def slope_one_recommend_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ten best-predicted unrated films per user (weighted Slope One).
 
-    Writes one ``user_id,rank,item_id,score`` line per recommendation to
-    ``out_dir`` (replaced) and returns the recommendations.
+    ``out_dir`` (replaced) gets the recommendations in ``table`` and one
+    ``user_id,rank,item_id,score`` line for each in ``lines``.
     """
-    out_dir = out_dir or fresh_path(spark, "slope_one_recommend")
-    recs = SO.recommend(_stable(_scores(spark, tables_dir, True))).persist()
-    write_delimited(recs, out_dir)
-    return recs
+    return _write_recommendations(_scores(spark, tables_dir, True), out_dir or fresh_path(spark, "slope_one_recommend"))
 
 
 def slope_one_recommend_unweighted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten best unrated films per user under the unweighted Slope One score."""
-    return SO.recommend(_stable(_scores(spark, tables_dir, False)))
+    return SO.recommend(_scores(spark, tables_dir, False))
+
+
+def recommend_from_ratings_file(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """Ten films for every user from files of ``user::item::rating::time`` lines.
+
+    Lines without two whole numbers and a finite rating in four fields are set aside
+    as they are, in ``rejected``.  ``out_dir`` (replaced) also gets the others as
+    ``user,item,rating,time`` lines in ``ratings``, and the recommendations as
+    :func:`slope_one_recommend_job` writes them.
+    """
+    out_dir = out_dir or fresh_path(spark, "recommend_from_file")
+    lines = parse_rating_lines(spark.read.text(source))
+    write_lines(lines.where("rating IS NULL"), F.col("value"), f"{out_dir}/rejected")
+    write_delimited(lines.where("rating IS NOT NULL").select("user_id", "item_id", "rating", "time"), f"{out_dir}/ratings", header=False)
+    ratings = spark.read.schema("user_id bigint, item_id bigint, rating double, time string").csv(f"{out_dir}/ratings")
+    prefs = SO.preferences(ratings)
+    return _write_recommendations(SO.predict_ratings(prefs, SO.item_deviations(prefs)), out_dir)
+
+
+FILMS_SEEN_TOGETHER_SQL = """
+with seen as (select distinct user_id, item_id from ratings), viewers as (select item_id, count(*) as n from seen group by item_id),
+pairs as (
+  select a.item_id, b.item_id as similar_item_id, count(*) as n_both
+  from seen a join seen b on a.user_id = b.user_id and a.item_id <> b.item_id group by all
+), scored as (
+  select p.*, n_both / (v.n + w.n - n_both) as similarity
+  from pairs p join viewers v using (item_id) join viewers w on w.item_id = p.similar_item_id
+)
+select item_id, rank::int as rank, similar_item_id, n_both, similarity from (
+  select *, row_number() over (partition by item_id order by similarity desc, similar_item_id) as rank from scored
+) where rank <= 10
+"""
+
+
+def films_seen_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(item_id, rank, similar_item_id, n_both, similarity)``: the ten films most seen by each film's viewers.
+
+    ``similarity`` is the share of viewers that two films have in common.  Every row of
+    ``ratings`` is a viewing, also one without a rating.
+    """
+    seen = SO.preferences(read_table(spark, tables_dir, "ratings", ["user_id", "item_id"]), rating=None)
+    viewers = seen.groupBy("item_id").agg(F.count("*").alias("n"))
+    pairs = SO.item_deviations(seen).select(F.col("item_j").alias("item_id"), F.col("item_i").alias("similar_item_id"), F.col("support").alias("n_both"))
+    both = pairs.join(viewers, "item_id").join(viewers.select(F.col("item_id").alias("similar_item_id"), F.col("n").alias("n_2")), "similar_item_id")
+    scored = both.withColumn("similarity", F.col("n_both") / (F.col("n") + F.col("n_2") - F.col("n_both")))
+    top = top_n(scored, ["item_id"], [F.col("similarity").desc(), F.col("similar_item_id")])
+    return top.select("item_id", F.col("rank").cast("int"), "similar_item_id", "n_both", "similarity")

@@ -162,6 +162,20 @@ def convert_rating_lines(spark: SparkSession, source: str, dest: str) -> DataFra
     return spark.read.schema("user_id bigint, item_id bigint").csv(dest)
 
 
+def parse_rating_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``user_id``, ``item_id``, ``rating`` and ``time`` to ``user::item::rating::time`` lines.
+
+    A line counts if it has exactly four fields, the first two whole numbers and the
+    third a finite number; on all others the four are NULL.
+    """
+    parts = F.split(F.col(value), "::")
+    whole = lambda n: F.when(F.get(parts, n).rlike(r"^[+-]?[0-9]+\z"), F.get(parts, n).try_cast("bigint"))
+    number = F.when(F.get(parts, 2).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), F.get(parts, 2).try_cast("double"))
+    fields = F.struct(whole(0).alias("user_id"), whole(1).alias("item_id"), number.alias("rating"), F.get(parts, 3).alias("time"))
+    good = (F.size(parts) == 4) & fields["user_id"].isNotNull() & fields["item_id"].isNotNull() & (F.abs(fields["rating"]) < float("inf"))
+    return lines.withColumn("_fields", F.when(good, fields)).select(*lines.columns, "_fields.*")
+
+
 def read_delimited(
     spark: SparkSession, path: str | Sequence[str], schema: str, sep: str = ",", header: bool = False, on_error: str = "fail"
 ) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 
 from sluice.operators import cells as C
 from sluice.operators import slope_one as SO
+from sluice.plans import rating_jobs
+from sluice.streaming import slope_one as stream
 
 
 def _cells(spark, rows):
@@ -68,14 +70,59 @@ def test_preferences_without_rating_column(spark):
     assert sorted(tuple(r) for r in SO.preferences(df, rating=None).collect()) == [(1, 1, 1.0), (1, 2, 1.0)]
 
 
-def test_prediction_paths_agree(spark):
-    rows = [(u, i, float((u * 7 + i * 3) % 10) / 2 + 0.5) for u in range(12) for i in range(15) if (u + i) % 3]
+@pytest.mark.parametrize("cell", [(1_000_000, 100), (40, 4)])
+@pytest.mark.parametrize("weighted", [True, False])
+def test_predictions_equal_the_sum_of_their_terms(spark, monkeypatch, cell, weighted):
+    """One film is rated by everybody; the small cells split users and items."""
+    monkeypatch.setattr(SO, "CELL_ENTRIES", cell[0])
+    monkeypatch.setattr(SO, "CELL_ITEMS", cell[1])
+    rows = [(u, i, float((u * 7 + i * 3) % 10) / 2 + 0.5) for u in range(30) for i in range(25) if i == 3 or (u * i + u) % 5 == 0]
     prefs = SO.preferences(spark.createDataFrame(rows, "user_id long, item_id long, rating double"))
     devs = SO.item_deviations(prefs)
-    for weighted in (True, False):
-        a = {(r[0], r[1]): r[2] for r in SO.predict_ratings(prefs, devs, weighted, broadcast=True).collect()}
-        b = {(r[0], r[1]): r[2] for r in SO.predict_ratings(prefs, devs, weighted, broadcast=False).collect()}
-        assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
+    known = {(r["item_j"], r["item_i"]): (r["dev"], r["support"] if weighted else 1) for r in devs.collect()}
+    rated = {}
+    for u, i, r in rows:
+        rated.setdefault(u, {})[i] = r
+    want = {}
+    for u, own in rated.items():
+        for j in set(range(25)) - own.keys():
+            terms = [(known[j, i][1], r + known[j, i][0]) for i, r in own.items() if (j, i) in known]
+            if terms:
+                want[u, j] = sum(w * x for w, x in terms) / sum(w for w, _ in terms)
+    found = SO.predict_ratings(prefs, devs, weighted).collect()
+    assert {(r[0], r[1]): r[2] for r in found} == pytest.approx(want) and len(found) == len(want)
+
+
+def test_rising_ratings_keep_deviations_current(spark, tmp_path):
+    """Batches of new and raised ratings of one user with very many films and two others."""
+    schema = "user_id long, item_id long, rating double, ts long"
+    batches = [
+        [(1, i, float(i % 9) / 2, 0) for i in range(1200)] + [(2, 5, 1.0, 0), (2, 6, None, 0)],
+        [(1, i, 4.5, 1) for i in range(0, 1500, 3)] + [(2, 6, 2.0, 1), (2, 7, 2.0, 1), (3, 5, 1.5, 1)],
+        [(1, 4, 0.5, 2), (2, 5, 3.0, 2), (3, 6, 5.0, 2)],
+    ]
+    prefs, deltas = str(tmp_path / "prefs"), str(tmp_path / "deltas")
+    for n, rows in enumerate(batches):
+        for _ in range(2 if n == 1 else 1):  # a batch that is replayed counts once
+            stream.apply_batch(spark, spark.createDataFrame(rows, schema), n, prefs, deltas)
+    every = SO.preferences(spark.createDataFrame([r for b in batches for r in b], schema))
+    want = {(r[0], r[1]): (r[2], r[3]) for r in SO.item_deviations(every).collect()}
+    found = {(r[0], r[1]): (r[2], r[3]) for r in stream.deviations(spark, deltas).collect()}
+    assert found.keys() == want.keys() and all(found[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_recommendations_from_a_ratings_file(spark, tmp_path):
+    bad = ["1::2::3", "1::2::::5", "x::2::3::4", "1::2::NaN::4", "1::2::1e999::4", "1.0::2::3::4", "1::2::3::4::5", ""]
+    good = [f"{u}::{i}::{r}::9" for u, i, r in RATINGS]
+    (tmp_path / "ratings.txt").write_text("\n".join(bad + good + good[:2]))
+    out = str(tmp_path / "out")
+    found = rating_jobs.recommend_from_ratings_file(spark, str(tmp_path / "ratings.txt"), out)
+    prefs = _prefs(spark)
+    want = SO.recommend(SO.predict_ratings(prefs, SO.item_deviations(prefs)))
+    plain = lambda recs: sorted((*r[:3], round(r[3], 9)) for r in recs.collect())
+    assert plain(found) == plain(want)
+    assert sorted(r[0] for r in spark.read.text(f"{out}/rejected").collect()) == sorted(bad)
+    assert spark.read.text(f"{out}/ratings").count() == len(good) + 2
 
 
 def test_wall_clock_order_ignores_session_zone(spark):
