@@ -16,8 +16,9 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructField, StructType
 
 from sluice.functions.hashing import md5_slot
 
@@ -116,18 +117,16 @@ def encode_target(df: DataFrame, target: str, categories: Sequence[str], out: st
     return df.withColumn(out, checked)
 
 
-def _vector_udf(width: int):
-    @F.udf(returnType=VectorUDT(), useArrow=True)
-    def to_vector(slots, values):
-        return SparseVector(width, list(slots or []), list(values or []))
-
-    # Else a filter on the score would be moved below it, and the vectors made twice.
-    return to_vector.asNondeterministic()
+def _sparse_vector(slots: Column, values: Column, width: int) -> Column:
+    """An MLlib vector of sorted ``slots``, read from its stored form, so no row goes through Python."""
+    stored = F.struct(F.lit(0).alias("type"), F.lit(width).alias("size"), slots.alias("indices"), values.alias("values"))
+    vector = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), vector)["vector"]
 
 
 def feature_vectors(df: DataFrame, spec: ModelSpec, *keep: str) -> DataFrame:
     """``(keep..., features)`` for every row of ``df``; rows without terms get an empty vector."""
-    vec = _vector_udf(spec.width)(F.col("_slots.slot"), F.col("_slots.value"))
+    vec = _sparse_vector(F.col("_slots.slot"), F.col("_slots.value"), spec.width)
     return _with_slots(df, spec).select(*keep, vec.alias("features"))
 
 
@@ -157,10 +156,15 @@ def train(df: DataFrame, spec: ModelSpec) -> LogisticRegressionModel:
         data.unpersist()
 
 
+def save_spec(spark: SparkSession, spec: ModelSpec, path: str) -> None:
+    """Write the spec (JSON), with its category list, under ``path``."""
+    spark.createDataFrame([(json.dumps(asdict(spec)),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/spec")
+
+
 def save(spark: SparkSession, model: LogisticRegressionModel, spec: ModelSpec, path: str) -> None:
-    """Write the weights (MLlib format) and the spec (JSON) under ``path``."""
+    """Write the weights (MLlib format) and the spec under ``path``."""
     model.write().overwrite().save(f"{path}/weights")
-    spark.createDataFrame([(json.dumps(asdict(spec)),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/spec")
+    save_spec(spark, spec, path)
 
 
 def load(spark: SparkSession, path: str) -> tuple[LogisticRegressionModel, ModelSpec]:

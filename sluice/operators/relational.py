@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sluice.functions.text import tokens
 
+# Paths through one hub that are made in one task.
+PATHS_PER_BLOCK = 1_000_000
+
 
 def tokenize(df: DataFrame, col: str, keep: Sequence[str] = (), word: str = "word", pos: str | None = None) -> DataFrame:
     """One row per token of ``col``; ``pos`` names a 0-based position column."""
@@ -26,16 +29,23 @@ def word_count(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def two_hop(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
+def two_hop(edges: DataFrame, child: str = "child", parent: str = "parent", paths_per_block: int = PATHS_PER_BLOCK) -> DataFrame:
     """``(grandchild, grandparent)`` for every path a -> b -> c of two edges.
 
     Bag semantics: repeated edges multiply paths, and a 2-cycle x -> y -> x
-    yields (x, x).  A hub with many children and parents is a skewed join key;
-    adaptive execution splits such partitions.
+    yields (x, x).  The children of a hub are dealt into blocks of about
+    ``paths_per_block`` paths, each of which meets all of the hub's parents, so a hub
+    with many of both spans many tasks.
     """
     a = edges.select(F.col(child).alias("grandchild"), F.col(parent).alias("_mid"))
     b = edges.select(F.col(child).alias("_mid"), F.col(parent).alias("grandparent"))
-    return a.join(b, "_mid").select("grandchild", "grandparent")
+    ends = a.select("_mid", F.lit(1).alias("below"), F.lit(0).alias("above")).unionByName(b.select("_mid", F.lit(0).alias("below"), F.lit(1).alias("above")))
+    paths = F.sum("below").cast("double") * F.sum("above")
+    hubs = ends.groupBy("_mid").agg(F.ceil(paths / paths_per_block).cast("int").alias("_blocks")).where("_blocks > 1")
+    blocks = F.coalesce("_blocks", F.lit(1))
+    dealt = a.join(hubs, "_mid", "left").select("grandchild", "_mid", F.pmod(F.xxhash64("grandchild"), blocks).cast("int").alias("_block"))
+    met = b.join(hubs, "_mid", "left").select("_mid", "grandparent", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block"))
+    return dealt.join(met, ["_mid", "_block"]).select("grandchild", "grandparent")
 
 
 def equi_join(

@@ -7,7 +7,6 @@ predictors ``value``, ``temperature`` and ``humidity`` (numeric), ``shift``
 
 from __future__ import annotations
 
-import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sluice.operators import classify as C
 from sluice.operators import metrics as M
 from sluice.session import fresh_path, shared_root
+from sluice.sources.records import BAD_RECORD, read_delimited
 from sluice.sources.tables import read_if_there, read_table
 
 # List of trained models, under the shared folder.
@@ -57,15 +57,17 @@ def sample_spec(samples: DataFrame) -> C.ModelSpec:
     return C.ModelSpec(categories=C.category_list(samples, "danger"), **SAMPLE_SPEC)
 
 
-def danger_encode_target(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """``(sample_id, danger, label)`` for judged samples; the category list is
-    written as JSON to ``out_dir`` so scoring can reuse it."""
-    out_dir = out_dir or fresh_path(spark, "danger_categories")
+def danger_encode_target(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """``(sample_id, danger, label)`` for judged samples.
+
+    The category list is written to ``model_dir`` as part of the model's spec, where
+    training puts the weights and scoring looks for it.
+    """
     samples = _samples(spark, tables_dir)
-    cats = C.category_list(samples, "danger")
-    spark.createDataFrame([(json.dumps(cats),)], "value string").coalesce(1).write.mode("overwrite").text(out_dir)
+    spec = sample_spec(samples)
+    C.save_spec(spark, spec, model_dir or fresh_path(spark, "danger_model"))
     labelled = samples.filter(F.col("danger").isNotNull())
-    return C.encode_target(labelled, "danger", cats).select("sample_id", "danger", "label")
+    return C.encode_target(labelled, "danger", spec.categories).select("sample_id", "danger", "label")
 
 
 def danger_hash_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,6 +183,37 @@ def danger_classifier_cross_validation_job(
     return back
 
 
+_CSV_TYPES = {"sample_id": "bigint", "value": "double", "temperature": "double", "humidity": "double"}
+
+
+def danger_classifier_from_csv(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """Train the classifier from CSV files with a header and score all of their good rows.
+
+    ``(sample_id, danger, score)``.  Rows with another number of fields than the header, or
+    with something else than a finite number in a numeric field, are bad.  ``out_dir``
+    (replaced) gets their text in ``rejected``, the others in ``samples``, the model with its
+    category list in ``model``, and all metrics of the judged rows in ``metrics``.
+    """
+    out_dir = out_dir or fresh_path(spark, "danger_from_csv")
+    rows = read_delimited(spark, source, _CSV_TYPES, header=True, on_error="mark")
+    fields = [c for c in rows.columns if c != BAD_RECORD]
+    numbers = [F.col(c) for c, kind in _CSV_TYPES.items() if kind == "double"]
+    endless = reduce(lambda a, b: a | b, [F.coalesce(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(False)) for c in numbers])
+    text = F.coalesce(BAD_RECORD, F.when(endless, F.to_csv(F.struct(*fields))))
+    rows.withColumn(BAD_RECORD, text).write.mode("overwrite").parquet(f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    rows.where(F.col(BAD_RECORD).isNotNull()).select(BAD_RECORD).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    rows.where(F.col(BAD_RECORD).isNull()).drop(BAD_RECORD).write.mode("overwrite").parquet(f"{out_dir}/samples")
+    samples = spark.read.parquet(f"{out_dir}/samples")
+    _train_and_save(spark, samples, f"{out_dir}/model")
+    model, spec = C.load(spark, f"{out_dir}/model")
+    C.score(model, spec, samples, "sample_id", "danger").write.mode("overwrite").parquet(f"{out_dir}/scores")
+    scored = spark.read.parquet(f"{out_dir}/scores")
+    judged = scored.where("danger IS NOT NULL").withColumn("positive", F.col("danger") == spec.categories[-1])
+    evaluation(judged).write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    return scored
+
+
 def score_unlabelled_samples(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """``(sample_id, score, prediction)`` for samples not judged yet."""
     samples = _samples(spark, tables_dir)

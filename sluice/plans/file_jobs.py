@@ -104,7 +104,9 @@ def grandparent_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def find_grandparents(lines: DataFrame, out_dir: str) -> DataFrame:
     """:func:`grandparent_job` on any lines with a ``value``."""
-    pairs = two_hop(parse_edges(lines))
+    path = fresh_path(lines.sparkSession, "grandparent_pairs")  # the join runs once for the lines and the result
+    two_hop(parse_edges(lines)).write.parquet(path)
+    pairs = lines.sparkSession.read.parquet(path)
     write_lines(pairs, F.concat_ws(" ", "grandchild", "grandparent"), out_dir, header="grandchild grandparent")
     return pairs
 
@@ -168,7 +170,9 @@ def join_registry(lines: DataFrame, out_dir: str) -> DataFrame:
     records = route_records(lines)
     factories = records.filter(F.col("kind") == "factory").select(F.col("id").alias("f_id"), F.col("name").alias("factoryname"))
     addresses = records.filter(F.col("kind") == "address").select(F.col("id").alias("a_id"), F.col("name").alias("addressname"))
-    joined = equi_join(factories, addresses, "f_id", "a_id", ["factoryname", "addressname"])
+    path = fresh_path(lines.sparkSession, "factory_addresses")
+    equi_join(factories, addresses, "f_id", "a_id", ["factoryname", "addressname"]).write.parquet(path)
+    joined = lines.sparkSession.read.parquet(path)
     write_lines(joined, F.concat_ws("\t", "factoryname", "addressname"), out_dir, header="factoryname addressname")
     return joined
 

@@ -29,6 +29,10 @@ REGISTRY_HEADER_MARKERS = ("factoryname", "addressID")
 KIN_HEADER_FIRST_FIELD = "child"
 
 
+# Holds the text of rows that could not be read.
+BAD_RECORD = "bad_record"
+
+
 def read_text_folder(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Every line of a file or of all files in folders: ``(file_name, line_id, value)``."""
     df = spark.read.text(paths if isinstance(paths, str) else list(paths))
@@ -177,19 +181,25 @@ def parse_rating_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def read_delimited(
-    spark: SparkSession, path: str | Sequence[str], schema: str, sep: str = ",", header: bool = False, on_error: str = "fail"
+    spark: SparkSession, path: str | Sequence[str], schema: str | dict[str, str], sep: str = ",", header: bool = False, on_error: str = "fail"
 ) -> DataFrame:
-    """Typed delimited text; ``on_error`` is ``fail`` (stop on a bad line) or ``drop``."""
-    modes = {"fail": "FAILFAST", "drop": "DROPMALFORMED"}
+    """Typed delimited text, with fields quoted as spreadsheets do.
+
+    ``schema`` lists the columns in order, or gives types by header name; columns it
+    doesn't name are strings.  ``on_error`` is ``fail`` (stop on a bad line), ``drop`` or
+    ``mark``, which adds the text of bad rows as ``bad_record``.  Marked rows may have
+    line breaks within quotes, so each file is read by one task.
+    """
+    modes = {"fail": "FAILFAST", "drop": "DROPMALFORMED", "mark": "PERMISSIVE"}
     if on_error not in modes:
-        raise ValueError("on_error must be 'fail' or 'drop'")
-    return (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("header", str(header).lower())
-        .option("mode", modes[on_error])
-        .csv(path if isinstance(path, str) else list(path))
-    )
+        raise ValueError("on_error must be 'fail', 'drop' or 'mark'")
+    paths = path if isinstance(path, str) else list(path)
+    reader = spark.read.option("sep", sep).option("header", str(header).lower()).option("escape", '"').option("multiLine", str(on_error == "mark").lower())
+    if isinstance(schema, dict):
+        schema = ", ".join(f"`{name}` {schema.get(name, 'string')}" for name in reader.csv(paths).columns)
+    if on_error == "mark":
+        schema += f", {BAD_RECORD} string"
+    return reader.schema(schema).option("mode", modes[on_error]).option("columnNameOfCorruptRecord", BAD_RECORD).csv(paths)
 
 
 def drop_headers(lines: DataFrame, value: str = "value", first_field: str | None = None, contains: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sluice.operators import classify as C
 from sluice.operators import metrics as M
 from sluice.functions.hashing import md5_slot
+from sluice.plans import danger_jobs
 
 
 def _scored(spark, rows):
@@ -135,3 +136,40 @@ def test_multinomial_model_has_weights_per_category(spark):
 
 def test_auc_of_no_rows(spark):
     assert [tuple(r) for r in M.auc(_scored(spark, []), "positive", "score").collect()] == [(0, 0, None)]
+
+
+def test_classifier_from_csv_sets_bad_rows_aside(spark, tmp_path):
+    """Columns in another order, quotes and line breaks, rows cut short and numbers that are none."""
+    rng = random.Random(2)
+    good = ["note,danger,value,sample_id,temperature,humidity,shift"]
+    for n in range(400):
+        value = rng.uniform(0, 0.4)
+        danger = "" if n % 9 == 0 else "YES" if value > 0.2 else "NO"
+        note = rng.choice(["calm", '"two, ""words"""', '"line\nbreak"', ""])
+        good.append(f"{note},{danger},{value * 50},{n},{20 + n % 3},,day")
+    # Made up for the test: rows that no clean export would hold.
+    bad = ["calm,YES,1.0,901", "calm,YES,much,902,20.0,,day", "calm,YES,NaN,903,20.0,,day", "calm,NO,1e999,904,20.0,,day"]
+    (tmp_path / "samples.csv").write_text("\n".join(good[:200] + bad + good[200:]) + "\n")
+    out = str(tmp_path / "out")
+    found = danger_jobs.danger_classifier_from_csv(spark, str(tmp_path / "samples.csv"), out)
+    rows = found.collect()
+    assert sorted(r["sample_id"] for r in rows) == list(range(400))
+    assert all((r["danger"] is None) == (r["sample_id"] % 9 == 0) and 0 <= r["score"] <= 1 for r in rows)
+    rejected = [r[0] for r in spark.read.parquet(f"{out}/rejected").collect()]
+    assert sorted(r.split(",")[3] for r in rejected) == ["901", "902", "903", "904"]
+    assert spark.read.parquet(f"{out}/metrics").first()["auc"] > 0.9
+    model, spec = C.load(spark, f"{out}/model")
+    assert spec.categories == ["NO", "YES"]
+
+
+def test_vectors_are_made_without_python(spark):
+    spec = C.ModelSpec(target="danger", categories=["NO", "YES"], predictors=["value", "note"], types=["numeric", "text"], width=50)
+    samples = spark.createDataFrame([(1, 0.1, "a b a"), (2, None, None), (3, -1e-300, "é")], "id long, value double, note string")
+    vectors = C.feature_vectors(samples, spec, "id")
+    assert "Python" not in vectors._jdf.queryExecution().toString()
+    slots = {}
+    for r in C.hash_features(samples, "id", spec).collect():
+        slots.setdefault(r["id"], {})[r["slot"]] = r["value"]
+    for r in vectors.collect():
+        assert r["features"].size == 50
+        assert dict(zip(r["features"].indices.tolist(), r["features"].values.tolist())) == slots.get(r["id"], {})

@@ -119,6 +119,16 @@ def test_two_hop_bag_semantics(spark):
     assert got == collections.Counter({("x", "x"): 1, ("y", "y"): 1, ("a", "c d"): 2})
 
 
+def test_two_hop_splits_hubs(spark):
+    rows = [(f"c{i}", "hub") for i in range(300)] + [("hub", f"p{i}") for i in range(200)] + [("c1", "hub"), ("x", "c1"), ("hub", "hub"), (None, "hub"), ("y", None)]
+    edges = spark.createDataFrame(rows, "child string, parent string")
+    got = two_hop(edges, paths_per_block=1000)
+    want = collections.Counter((a, d) for a, b in rows for c, d in rows if b is not None and b == c)
+    assert collections.Counter(map(tuple, got.collect())) == want
+    split = two_hop(edges.where("child != 'x'"), paths_per_block=1000).withColumn("task", F.spark_partition_id())
+    assert split.select("task").distinct().count() > 1
+
+
 def test_route_records(spark):
     lines = ["factoryname addressed", "Beijing Red Star 1", "No 12 Works 12", "12 Some City", "addressID addressname", "lonely"]
     rows = route_records(spark.createDataFrame([(v,) for v in lines], "value string")).collect()
