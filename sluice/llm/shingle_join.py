@@ -40,6 +40,7 @@ _SLOTS = 1 << 20  # of the table of column counts, whatever the number of column
 _SLICE = 1 << 16  # slots that are added up in one row
 _FEW = 8  # rows of a column up to which all pairs are compared at once
 _BLOCK_ROWS = 20_000  # rows of a column in one task
+_HELD = 1 << 19  # entries that rows left apart are multiplied with in one task, about
 _TILE = 1 << 21  # entries of the incidence matrix multiplied at once
 _MARKS = 1 << 25  # bits that mark the sets of pairs
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -327,20 +328,60 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     return met.mapInArrow(multiply, "a long, b long")
 
 
-def _pairs_left_apart(members: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs of full columns whose ends ``found (node, component)`` doesn't connect yet.
+def _links_left_apart(members: DataFrame, found: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between rows of full columns that ``found (node, component)`` doesn't connect yet.
 
-    The smallest component number of a column most likely names its largest component,
-    so only the rows outside it are paired with all.
+    The smallest component number of a column most likely names its largest component.  The
+    rows outside it are multiplied with the rows inside and with each other.  That is done in
+    tiles, each with a block of these rows as columns of its own, so the pairs are
+    never rows of a table.
     """
     named = members.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    main = named.groupBy("column").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main != other")
-    open_ = named.join(main.drop("other"), "column")
-    few = open_.where("component != main").select("column", *(F.col(c).alias(f"{c}_2") for c in ("set", "n", "at", "component")))
-    most = F.least(F.col("n") - F.col("at"), F.col("n_2") - F.col("at_2"))
-    near = 100 * most >= percent * (F.col("n") + F.col("n_2") - most)
-    met = open_.join(few, "column").where((F.col("component") != F.col("component_2")) & near)
-    return met.select(F.least("set", "set_2").alias("a"), F.greatest("set", "set_2").alias("b")).distinct()
+    main = named.groupBy("column").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main != other").drop("other")
+    outside = named.join(main, "column").where("component != main").select(F.col("main").alias("tile"), "set", "n").distinct()
+    inside = named.select(F.col("component").alias("tile"), "set", "n").distinct().join(outside.select("tile").distinct(), "tile", "left_semi")
+    held = inside.withColumn("outside", F.lit(False)).unionByName(outside.withColumn("outside", F.lit(True)))
+    blocks = held.groupBy("tile").agg(F.ceil(F.sum("n") / _HELD).cast("int").alias("blocks"))
+    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    rows = (
+        held.join(blocks, "tile").select("tile", F.pmod(F.xxhash64("set"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks"), "set", "outside")
+        .unionByName(outside.join(blocks, "tile").select("tile", each.alias("block"), F.lit(True).alias("asks"), "set", F.lit(True).alias("outside")))
+    )
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, last, kept, table = None, None, [], None
+        for batch in chunks(batches):
+            links = []
+            for tile, block, asks, name, outside, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if place != (tile, block):
+                    place, last, kept, table = (tile, block), None, [], None
+                if last == (asks, name):  # one set from several tasks
+                    continue
+                last = (asks, name)
+                row = shingles(text, words)
+                if not asks:
+                    kept.append((name, outside, row))
+                    continue
+                if not kept:
+                    continue
+                if table is None:
+                    sizes, names = np.array([len(r) for _, _, r in kept]), np.array([n for n, _, _ in kept])
+                    groups = np.where([apart for _, apart, _ in kept], np.arange(1, len(kept) + 1), 0)  # rows inside are connected
+                    columns, owners = np.concatenate([r for _, _, r in kept]), np.repeat(np.arange(len(kept)), sizes)
+                    order = np.argsort(columns)
+                    table = columns[order], owners[order]
+                low, high = np.searchsorted(table[0], row), np.searchsorted(table[0], row, "right")
+                hits = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(int((high - low).sum()))
+                overlap = np.bincount(table[1][hits], minlength=len(kept))
+                near = np.flatnonzero((100 * overlap >= percent * (sizes + len(row) - overlap)) & (names != name))
+                # One link to each group will do, and makes them one group.
+                met, first = np.unique(groups[near], return_index=True)
+                links += [(name, other) for other in names[near[first]].tolist()]
+                groups[np.isin(groups, met)] = met[0] if len(met) else 0
+            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in links], pa.int64()), pa.array([y for _, y in links], pa.int64())], ["a", "b"])
+
+    met = texts.join(rows, "set").select("tile", "block", "asks", "set", "outside", "text").repartition("tile", "block")
+    return met.sortWithinPartitions("tile", "block", "asks", "set").mapInArrow(multiply, "a long, b long")
 
 
 def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -372,10 +413,8 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     _texts_of(ends, texts, words).write.option("compression", "zstd").parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts")
     links = _links(pairs, texts, words, percent).checkpoint()
-    members = full.select("column", F.col("a").alias("set"), "n", "at")
-    rest = _pairs_left_apart(members, components(links), percent).checkpoint()
-    if not rest.isEmpty():
-        links = links.unionByName(_links(rest, texts, words, percent)).checkpoint()
+    members = full.select("column", F.col("a").alias("set"), "n")
+    links = links.unionByName(_links_left_apart(members, components(links), texts, words, percent)).checkpoint()
 
     first = sets.where("n > 0").groupBy("set").agg(F.min("id").alias("first"))
     named = first.join(components(links).withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
