@@ -33,7 +33,7 @@ def _let(value: Column, then) -> Column:
 
 def digests(text: Column) -> Column:
     """One number per distinct paragraph (non-blank line); its low bits check the others."""
-    lines = F.array_distinct(F.filter(F.split(text, "\n"), lambda x: ~x.rlike(r"^\s*$")))
+    lines = F.array_distinct(F.filter(F.split(text, "\n"), lambda x: ~x.rlike(r"^\s*\z")))
     return F.transform(lines, lambda x: _let(F.shiftright(F.xxhash64(x), _CHECK_BITS), _checked))
 
 

@@ -36,7 +36,7 @@ BOILERPLATE = (
     "we use cookies",
 )
 
-_BLANK = r"^[\x20\x09-\x0D]*$"
+_BLANK = r"^[\x20\x09-\x0D]*\z"  # "$" would also match before a last U+0085
 _SYMBOLS = r"[#*$%&|<>]+"
 _MENU_MARKS = "|»›•·>"
 _NAVIGATION = rf"(?:[{_MENU_MARKS}][^{_MENU_MARKS}]*){{3}}"

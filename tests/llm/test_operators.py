@@ -27,6 +27,14 @@ def test_quality_measures_equal_a_direct_count(docs_of, odd_rows):
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"]) == (len(words), sum(map(len, words)), len(covered))
 
 
+def test_lines_of_unusual_breaks_are_counted(docs_of):
+    """A next-line character is a word here, so such a line is not blank."""
+    texts = ["\x85\n\x85", "a\u2028\na\u2028\n\n", " \n \n", "x # $\ny <|>\nx # $"]
+    found = {r["text"]: r["quality"] for r in quality_lines.judge_documents(docs_of(list(enumerate(texts)))).collect()}
+    assert [found[t]["n_dup_lines"] for t in texts] == [1, 1, 0, 1]
+    assert [found[t]["n_symbols"] for t in texts] == [0, 0, 0, 7]
+
+
 def test_quality_rules_keep_prose_and_reject_noise(docs_of):
     rng = random.Random(8)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8)))
