@@ -125,8 +125,18 @@ def test_two_hop_splits_hubs(spark):
     got = two_hop(edges, paths_per_block=1000)
     want = collections.Counter((a, d) for a, b in rows for c, d in rows if b is not None and b == c)
     assert collections.Counter(map(tuple, got.collect())) == want
-    split = two_hop(edges.where("child != 'x'"), paths_per_block=1000).withColumn("task", F.spark_partition_id())
-    assert split.select("task").distinct().count() > 1
+    # Spark would join and merge so few rows in one task, whatever their keys.
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in plain}
+    for key, value in plain.items():
+        spark.conf.set(key, value)
+    try:
+        hub = edges.where("child = 'hub' and parent != 'hub' or parent = 'hub' and child != 'hub'")
+        tasks = lambda paths: two_hop(hub, paths_per_block=paths).select(F.spark_partition_id()).distinct().count()
+        assert tasks(10**9) == 1 and tasks(1000) > 4
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def test_route_records(spark):
