@@ -2,10 +2,9 @@
 
 E-mail and IP addresses, card and telephone numbers are found by their form.
 These seeds stand in contexts such as ``call me at``.  Contexts and the
-identifier-like tokens that they precede make a graph.  Its scores are worked out
-in turns: a context is as good as what it was seen with, a token is as good as its
-best context.  A context that met enough different seeds, and little else, then
-marks the tokens whose form alone says nothing.
+identifier-like tokens that they precede make a graph, scored in turns: a context
+that met enough different seeds, and little else, is trusted, and tokens behind it
+whose form alone says nothing become seeds for further contexts.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sluice.llm.columns import chunks, id_and_text, numbered
@@ -22,7 +22,6 @@ from sluice.session import ensure_checkpoint_dir
 from sluice.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-_ROUNDS = 3
 _MIN_SEEDS = 3
 _MIN_SCORE = 0.5
 
@@ -33,8 +32,10 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[^\s\"'<>()\[\]{},;]*[0-9@][^\s\"'<>()\[\]{},;]*")
-_WORD = re.compile(r"[^\W\d_]+")
+_TOKEN = re.compile(r"(?<![^\s\"'<>()\[\]{},;:=])[^\s\"'<>()\[\]{},;:=0-9@]*+[0-9@][^\s\"'<>()\[\]{},;]*+")
+# A word ends at white space or with a sign that introduces a value, as in ``id:7``.
+_PIECE = re.compile(r"\n|[^\s:=]++[:=]?|[:=]")
+_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -71,31 +72,47 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _context(text: str, start: int) -> str:
-    """The two words before a place, in lower case, or the one with its mark (``id:``)."""
-    left = text[max(0, start - 60) : start].lower().rsplit("\n", 1)[-1].split()
-    return " ".join(left[-2:]) if any(_WORD.search(w) for w in left[-2:]) else ""
+def _pieces(text: str) -> Iterator[tuple[str, int]]:
+    """Each word's context, the two words before it on its line in lower case, and its end."""
+    before: tuple[str, ...] = ()
+    for m in _PIECE.finditer(text):
+        if m[0] == "\n":
+            before = ()
+        else:
+            yield " ".join(before), m.end()
+            before = (*before[-1:], m[0].lower())
 
 
 def _mentions(text: str, base: list[tuple[str, int, int]]) -> list[dict]:
     """Seeds and identifier-like tokens with their contexts.
 
     ``times`` of a context's first mention says how often the context stands in the
-    text without any of these behind it.
+    text without any of these behind it.  Long values are known by a digest.
     """
     taken = sorted((s, e) for _, s, e in base)
-    found = [(k, s, e) for k, s, e in base]
+    found = [(s, e, k) for k, s, e in base]
     n = 0
     for m in _TOKEN.finditer(text):
         while n < len(taken) and taken[n][1] <= m.start():
             n += 1
         if (n == len(taken) or taken[n][0] >= m.end()) and m.end() - m.start() >= 5:
-            found.append((None, m.start(), m.end()))
-    out = [{"context": c, "value": text[s:e][:100], "kind": k, "start": s, "end": e, "times": 0} for k, s, e in found if (c := _context(text, s))]
-    lower, places = text.lower() if out else "", Counter(m["context"] for m in out)
+            found.append((m.start(), m.end(), None))
+    if not found:
+        return []
+    found.sort(key=lambda f: f[:2])
+    out, pieces = [], _pieces(text)
+    context, end = next(pieces)
+    for s, e, kind in found:
+        while end <= s:
+            context, end = next(pieces)
+        if _LETTER.search(context):
+            value = text[s:e] if e - s <= 32 else xxhash.xxh3_128_hexdigest(text[s:e])
+            out.append({"context": context, "value": value, "kind": kind, "start": s, "end": e, "times": 0})
+    places = Counter(m["context"] for m in out)
+    stands = Counter(c for c, _ in _pieces(text) if c in places) if places else places
     for m in out:
         if n := places.pop(m["context"], 0):
-            m["times"] = max(0, lower.count(m["context"]) - n)
+            m["times"] = max(0, stands[m["context"]] - n)
     return out
 
 
@@ -122,33 +139,44 @@ def _by_form(rows: DataFrame) -> DataFrame:
     return keyed.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, text_key long, base array<{_SPAN}>, mentions array<{_MENTION}>")
 
 
-def learned_contexts(mentions: DataFrame, rounds: int = _ROUNDS, min_seeds: int = _MIN_SEEDS, min_score: float = _MIN_SCORE) -> DataFrame:
+def learned_contexts(mentions: DataFrame, min_seeds: int = _MIN_SEEDS, min_score: float = _MIN_SCORE) -> DataFrame:
     """``(context, kind, score)`` of the contexts that can be trusted.
 
     ``mentions`` has ``text_key, context, value, kind, times``; ``kind`` is null where
     the form tells nothing, ``times`` adds up to how often the context occurs in a text
     with no value behind it.  Values count once each and equal texts count once, so
     copies of a text or of a contact line teach neither more nor less than one.
+
+    A known value counts with its own score: 1 if its form tells its kind, else that of
+    the best context that it was found by.  A context scores the sum of its known values
+    over all that it was seen with.  Values found in one turn teach further contexts in
+    the next, until a turn finds none.
     """
     bare = mentions.where("times > 0").select("text_key", "context", "times").distinct()
     times = bare.groupBy("context").agg(F.sum("times").alias("times"))
-    seeds = mentions.where("kind is not null").select("context", "value", "kind").distinct()
-    kinds = seeds.groupBy("context", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= min_seeds)
-    # Only contexts with enough seeds take part, each for the kinds it was seen with.
-    edges = mentions.select("context", "value", F.col("kind").alias("own")).distinct().join(kinds.join(times, "context", "left"), "context").checkpoint()
-    seed = F.when(F.col("own") == F.col("kind"), 1.0).otherwise(0.0)
-    scored = edges.withColumn("token_score", seed)
-    by_context = lambda df: df.groupBy("context", "kind").agg(
-        (F.sum("token_score") / (F.coalesce(F.max("times"), F.lit(0)) + F.count("*"))).alias("score")
+    edges = mentions.groupBy("context", "value").agg(F.max("kind").alias("own"))
+    total = F.col("values") + F.coalesce("times", F.lit(0))
+    # Contexts that could not be trusted even if all their values were known stay out.
+    able = (
+        edges.groupBy("context").agg(F.count("*").alias("values")).where(F.col("values") >= min_seeds)
+        .join(times, "context", "left").where(F.col("values") >= min_score * total).select("context", total.alias("total"))
     )
-    contexts = by_context(scored)
-    for _ in range(rounds - 1):
-        tokens = edges.join(contexts, ["context", "kind"]).groupBy("value", "kind").agg(F.max("score").alias("best"))
-        scored = edges.join(tokens, ["value", "kind"]).withColumn(
-            "token_score", F.when(F.col("own").isNull(), F.col("best")).otherwise(seed)
+    graph = edges.join(able, "context").checkpoint()
+    known = graph.where("own is not null").select("value", F.col("own").alias("kind"), F.lit(1.0).alias("value_score")).distinct()
+    while True:
+        trusted = (
+            graph.join(known, "value").groupBy("context", "kind", "total")
+            .agg(F.count("*").alias("seeds"), F.sum("value_score").alias("score"))
+            .select("context", "kind", "seeds", (F.col("score") / F.col("total")).alias("score"))
+            .where((F.col("seeds") >= min_seeds) & (F.col("score") >= min_score)).drop("seeds").checkpoint()
+        )
+        found = (
+            graph.where("own is null").join(trusted, "context").join(known, "value", "left_anti")
+            .groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"), F.max("score").alias("value_score")).checkpoint()
         )
-        contexts = by_context(scored)
-    return contexts.where(F.col("score") >= min_score)
+        if found.isEmpty():
+            return trusted
+        known = known.unionByName(found).checkpoint()
 
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
