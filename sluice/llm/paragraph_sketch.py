@@ -1,11 +1,15 @@
 """Compare versions of a document by invertible Bloom lookup sketches.
 
-A sketch has a few cells.  Every distinct paragraph is hashed and added to three
-of them; a cell holds the number and the exclusive-or of its paragraph digests.
-Subtracting two sketches cancels what the versions share.  Cells that are left
-with one digest give it away; taking it out of its other cells uncovers more,
-until all digests that differ are known.  If that gets stuck, the sketches were
-too small for the difference, and larger ones are tried.
+Every distinct paragraph is hashed and added to three cells of a sketch; a cell
+holds the number and the exclusive-or of its paragraph digests.  Subtracting two
+sketches cancels what the versions share.  Cells that are left with one digest
+give it away; taking it out of its other cells uncovers more, until all digests
+that differ are known.
+
+A fingerprint deals the paragraphs out into groups of a few each and holds one
+sketch for every group, so it grows with the document.  Each sketch is large enough
+to be peeled on its own.  If the difference of two stored fingerprints gets stuck,
+their digests can therefore be recovered and put into larger sketches.
 
 Everything is a column expression on the row that holds both versions.
 """
@@ -17,13 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from sluice.llm.columns import id_and_text
 from sluice.sources.tables import read_table
 
-_TABLES = 3
-_WIDTH = 7  # cells of each table in the smallest sketch
-_GROWTH = 4
-_SIZES = 4  # each sketch that fails is followed by a larger one
-_GROUP = 10
+_WIDTHS = (7, 29, 113, 449)  # cells of each of a sketch's three tables, by size
+_GROUP = 6  # paragraphs a group holds at most on average
 _ROUNDS = 24
 _CHECK_BITS = 24
+_SLOT_BITS = 13
+_LONG_LINE = 200
+_CELLS = "array<struct<n:int,key:bigint>>"
 
 
 def _let(value: Column, then) -> Column:
@@ -31,93 +35,150 @@ def _let(value: Column, then) -> Column:
     return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
+def paragraphs(text: Column) -> Column:
+    """Distinct non-blank lines; long ones are cut after each sentence."""
+    cut = lambda x: F.when(F.length(x) > _LONG_LINE, F.split(x, r"(?<=[.!?;|])\s+|(?<=[。！？])")).otherwise(F.array(x))
+    return F.array_distinct(F.filter(F.flatten(F.transform(F.split(text, "\n"), cut)), lambda x: ~x.rlike(r"^\s*\z")))
+
+
 def digests(text: Column) -> Column:
-    """One number per distinct paragraph (non-blank line); its low bits check the others."""
-    lines = F.array_distinct(F.filter(F.split(text, "\n"), lambda x: ~x.rlike(r"^\s*\z")))
-    return F.transform(lines, lambda x: _let(F.shiftright(F.xxhash64(x), _CHECK_BITS), _checked))
+    """One number per distinct paragraph; its low bits check the others."""
+    return F.array_distinct(F.transform(paragraphs(text), lambda x: _let(F.shiftright(F.xxhash64(x), _CHECK_BITS), _checked)))
 
 
 def _checked(h: Column) -> Column:
     return F.shiftleft(h, _CHECK_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(h), 64 - _CHECK_BITS))
 
 
-def _cell(digest: Column, table: Column, width: int) -> Column:
-    return (F.pmod(F.xxhash64(digest, table), F.lit(width)) + table * width).cast("int")
+def _is_in(digest: Column, cell: Column, width: Column) -> Column:
+    """Whether a digest belongs to a cell: each table takes other bits of it."""
+    table = F.floor(cell / width).cast("int")
+    bits = F.call_function("shiftrightunsigned", digest, table * _SLOT_BITS + _CHECK_BITS).bitwiseAND(F.lit((1 << _SLOT_BITS) - 1).cast("long"))
+    return bits % width == cell - table * width
 
 
-def sketch(found: Column, width: int = _WIDTH) -> Column:
+def sketch(found: Column, width: Column) -> Column:
     """Cells ``(n, key)`` of a set of digests."""
 
     def cell(i: Column) -> Column:
-        table = F.floor(i / width).cast("int")
         return F.aggregate(
-            F.filter(found, lambda d: _cell(d, table, width) == i),
+            F.filter(found, lambda d: _is_in(d, i, width)),
             F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key")),
             lambda a, d: F.struct((a["n"] + 1).alias("n"), a["key"].bitwiseXOR(d).alias("key")),
         )
 
-    return F.transform(F.sequence(F.lit(0), F.lit(_TABLES * width - 1)), cell)
+    return F.transform(F.sequence(F.lit(0), 3 * width - 1), cell)
 
 
-def difference(a: Column, b: Column, width: int = _WIDTH) -> Column:
-    """Digests in one of two sketches only; null if the sketches are too small to tell."""
-    cells = F.zip_with(a, b, lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key")))
-    none = F.array().cast("array<struct<n:int,key:bigint>>")
+def subtract(a: Column, b: Column) -> Column:
+    """Cells of what only one of two sketches of equal size holds."""
+    return F.zip_with(a, b, lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key")))
+
+
+def peel(cells: Column) -> Column:
+    """All digests in a sketch or a difference; null if it is too small to tell."""
+    width = (F.size(cells) / 3).cast("int")
 
     def single(cell: Column, i: Column) -> Column:
         key = cell["key"]
-        return (
-            (F.abs(cell["n"]) == 1)
-            & (_checked(F.shiftright(key, _CHECK_BITS)) == key)
-            & (_cell(key, F.floor(i / width).cast("int"), width) == i)
-        )
+        return (F.abs(cell["n"]) == 1) & (_checked(F.shiftright(key, _CHECK_BITS)) == key) & _is_in(key, i, width)
 
     def without(cells: Column, known: Column) -> Column:
-        def rest(cell: Column, i: Column) -> Column:
-            here = F.filter(known, lambda k: _cell(k["key"], F.floor(i / width).cast("int"), width) == i)
-            return F.aggregate(
-                here, cell, lambda c, k: F.struct((c["n"] - k["n"]).alias("n"), c["key"].bitwiseXOR(k["key"]).alias("key"))
-            )
-
-        return F.transform(cells, rest)
+        take = lambda c, k: F.struct((c["n"] - k["n"]).alias("n"), c["key"].bitwiseXOR(k["key"]).alias("key"))
+        return F.transform(cells, lambda c, i: F.when(c["n"].isNull() | ((c["n"] == 0) & (c["key"] == 0)), c).otherwise(
+            F.aggregate(F.filter(known, lambda k: _is_in(k["key"], i, width)), c, take)
+        ))
 
-    def peel(state: Column, _: Column) -> Column:
+    def turn(state: Column, _: Column) -> Column:
         def go_on(known: Column) -> Column:
-            return F.struct(without(state["cells"], known).alias("cells"), F.concat(state["known"], known).alias("known"), (F.size(known) > 0).alias("going"))
+            return F.struct(
+                F.when(F.size(known) > 0, without(state["cells"], known)).otherwise(state["cells"]).alias("cells"),
+                F.concat(state["known"], known).alias("known"), (F.size(known) > 0).alias("going"),
+            )
 
         return F.when(state["going"], _let(F.array_distinct(F.filter(state["cells"], single)), go_on)).otherwise(state)
 
-    start = F.struct(cells.alias("cells"), none.alias("known"), F.lit(True).alias("going"))
-    end = F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, peel)
+    start = F.struct(cells.alias("cells"), F.array().cast(_CELLS).alias("known"), F.lit(True).alias("going"))
+    end = F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, turn)
     left = lambda s: F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0))
     return _let(end, lambda s: F.when(~left(s), F.transform(s["known"], lambda k: k["key"])))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of paragraphs that two sets of digests have in common, from 0 to 1; 1 if both are empty.
+def _first(attempt, kind: str) -> Column:
+    """What the smallest size gives for which ``attempt(width)`` is not null."""
+    return F.aggregate(F.array(*map(F.lit, _WIDTHS)), F.lit(None).cast(kind), lambda found, width: F.coalesce(found, attempt(width)))
+
+
+def _dealt(found: Column, groups: Column) -> Column:
+    """Digests dealt out into ``groups`` arrays by their hash.
 
-    Sets are dealt out into groups of about a dozen digests, so the work grows with
-    the number of paragraphs only.  Each group's difference comes from its
-    sketches, the smallest pair that gives it.
+    This goes in two steps, as looking at all digests for each group would take time
+    that grows with the square of their number.
     """
-    both = F.size(a) + F.size(b)
-    groups = F.ceil(both / _GROUP).cast("int")
-    member = lambda found, g: F.filter(found, lambda d: F.pmod(F.shiftrightunsigned(d, 40), groups) == g)
-    widths = [_WIDTH * _GROWTH**k for k in range(_SIZES)]
+    group_of = lambda d, n: F.pmod(F.xxhash64(d), n)
 
-    def apart(pair: Column) -> Column:
-        return F.coalesce(*(F.size(difference(sketch(pair["a"], w), sketch(pair["b"], w), w)) for w in widths))
+    def deal(s: Column) -> Column:
+        step = F.ceil(F.sqrt(s["groups"])).cast("int")
 
-    differing = F.aggregate(
-        F.sequence(F.lit(1), groups), F.lit(0), lambda n, g: n + _let(F.struct(member(a, g - 1).alias("a"), member(b, g - 1).alias("b")), apart)
-    )
-    return F.when(both == 0, 1.0).otherwise(_let(differing, lambda d: (both - d) / (both + d)))
+        def part(first: Column) -> Column:
+            last = F.least(first + step, s["groups"]) - 1
+            inside = F.filter(s["found"], lambda d: group_of(d, s["groups"]).between(first, last))
+            return _let(inside, lambda some: F.transform(F.sequence(first, last), lambda g: F.filter(some, lambda d: group_of(d, s["groups"]) == g)))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), s["groups"] - 1, step), part))
+
+    return _let(F.struct(found.alias("found"), groups.alias("groups")), deal)
+
+
+def with_fingerprints(df: DataFrame, **texts: str) -> DataFrame:
+    """``df`` with a fingerprint of the text column ``texts[name]`` in each column ``name``.
+
+    It has one sketch for each group of paragraphs; their number is a power of two.
+    Each step is a column of its own, which keeps expressions small.
+    """
+    groups = lambda n: F.pow(F.lit(2), F.ceil(F.log2(F.greatest(n / _GROUP, F.lit(1.0))))).cast("int")
+    readable = lambda members: _first(lambda w: _let(sketch(members, w), lambda c: F.when(peel(c).isNotNull(), c)), _CELLS)
+    df = df.withColumns({name: digests(F.col(text)) for name, text in texts.items()})
+    df = df.withColumns({name: _dealt(F.col(name), groups(F.size(name))) for name in texts})
+    return df.withColumns({name: F.transform(name, readable) for name in texts})
 
 
-def fingerprint(found: Column) -> Column:
-    """The smallest sketch as text: number and key of each cell in use."""
-    cells = F.transform(sketch(found), lambda c: F.when(c["n"] == 0, "").otherwise(F.concat(c["n"].cast("string"), F.lit(":"), F.lower(F.hex(c["key"])))))
-    return F.array_join(cells, ",")
+def with_likeness(df: DataFrame, name: str, a: str, b: str) -> DataFrame:
+    """``df`` with the share of paragraphs that the fingerprints ``a`` and ``b`` have in common.
+
+    It goes from 0 to 1, and is 1 if both are empty.  Sketches are subtracted and
+    peeled.  Where that gets stuck, or the fingerprints differ in size, the digests of
+    both are recovered and put into larger sketches.  The result is exact but for
+    clashes of 40-bit hashes; it is null if the largest sketches fail too, which takes
+    digests that share all three cells at every size.
+    """
+    held = lambda f: F.aggregate(f, F.lit(0), lambda n, s: n + F.aggregate(s, F.lit(0), lambda m, c: m + c["n"])) / 3
+    total = lambda counts: F.aggregate(counts, F.lit(0), lambda n, d: n + d)
+    at_once = F.zip_with(a, b, lambda x, y: F.when(F.size(x) == F.size(y), F.array_size(peel(subtract(x, y)))))
+    larger = lambda pair: _first(lambda w: F.array_size(peel(subtract(sketch(pair["a"], w), sketch(pair["b"], w)))), "int")
+    stuck = F.col("__apart").isNull()
+    groups = F.greatest(F.size(a), F.size(b))
+    df = df.withColumn("__apart", F.when(F.size(a) == F.size(b), total(at_once)))
+    df = df.withColumns({f"__{k}": F.when(stuck, F.flatten(F.transform(c, peel))) for k, c in (("a", a), ("b", b))})
+    df = df.withColumns({f"__{k}": F.when(stuck, _dealt(F.col(f"__{k}"), groups)) for k in "ab"})
+    pairs = F.zip_with("__a", "__b", lambda x, y: F.struct(x.alias("a"), y.alias("b")))
+    df = df.withColumn("__apart", F.coalesce("__apart", total(F.transform(pairs, larger)))).withColumn("__both", held(F.col(a)) + held(F.col(b)))
+    both, apart = F.col("__both"), F.col("__apart")
+    return df.withColumn(name, F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart))).drop("__apart", "__both", "__a", "__b")
+
+
+def written(sketches: Column) -> Column:
+    """A fingerprint as text: number and key of each cell, empty for unused ones; sketches end with ``;``."""
+    cell = lambda c: F.when(c["n"] == 0, "").otherwise(F.concat(c["n"].cast("string"), F.lit(":"), F.lower(F.hex(c["key"]))))
+    return F.array_join(F.transform(sketches, lambda s: F.array_join(F.transform(s, cell), ",")), ";")
+
+
+def read_fingerprint(text: Column) -> Column:
+    """The fingerprint that ``written`` gave as text."""
+    number = lambda c: F.coalesce(F.get(F.split(c, ":"), F.lit(0)).try_cast("int"), F.lit(0))
+    key = lambda c: F.coalesce(F.conv(F.get(F.split(c, ":"), F.lit(1)), 16, -10).cast("long"), F.lit(0).cast("long"))
+    cells = lambda s: F.transform(F.split(s, ","), lambda c: F.struct(number(c).alias("n"), key(c).alias("key")))
+    return F.transform(F.split(text, ";"), cells)
 
 
 def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", partitions: int | None = None) -> DataFrame:
@@ -154,13 +215,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.left(F.col("text"), n - half), F.left(F.col("next"), half))
     df = pairs.select("id", n.cast("long").alias("n_chars"), edited.alias("edited"), "text", "next")
-    df = df.select(
-        "id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("new"), digests(F.col("next")).alias("other"),
-    )
-    own, new, other = F.col("own"), F.col("new"), F.col("other")
+    df = df.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
+    df = with_fingerprints(df, own="text", new="edited", other="next").drop("text", "edited", "next")
+    df = with_likeness(with_likeness(df, "near_edited", "own", "new"), "near_next", "own", "other")
     return df.select(
         F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
-        fingerprint(own).alias("fingerprint"), fingerprint(new).alias("edited_fingerprint"),
-        likeness(own, new).alias("near_edited"), likeness(own, other).alias("near_next"),
+        written(F.col("own")).alias("fingerprint"), written(F.col("new")).alias("edited_fingerprint"), "near_edited", "near_next",
     )
