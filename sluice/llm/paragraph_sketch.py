@@ -50,24 +50,21 @@ def _checked(h: Column) -> Column:
     return F.shiftleft(h, _CHECK_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(h), 64 - _CHECK_BITS))
 
 
-def _is_in(digest: Column, cell: Column, width: Column) -> Column:
-    """Whether a digest belongs to a cell: each table takes other bits of it."""
-    table = F.floor(cell / width).cast("int")
-    bits = F.call_function("shiftrightunsigned", digest, table * _SLOT_BITS + _CHECK_BITS).bitwiseAND(F.lit((1 << _SLOT_BITS) - 1).cast("long"))
-    return bits % width == cell - table * width
+def sketch(found: Column, width: Column) -> Column:
+    """Cells ``(n, key)`` of digests, which come as such pairs too; each of three tables takes other bits of them."""
+    none = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"))
+    add = lambda c, d: F.struct((c["n"] + d["n"]).alias("n"), c["key"].bitwiseXOR(d["key"]).alias("key"))
 
+    def table(first_bit: Column) -> Column:
+        slot = lambda d: (F.call_function("shiftrightunsigned", d["key"], first_bit).bitwiseAND(F.lit((1 << _SLOT_BITS) - 1).cast("long")) % width).cast("int")
+        placed = F.transform(found, lambda d: F.struct(slot(d).alias("slot"), d["n"].alias("n"), d["key"].alias("key")))
+        return _let(placed, lambda p: F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.aggregate(F.filter(p, lambda d: d["slot"] == i), none, add)))
 
-def sketch(found: Column, width: Column) -> Column:
-    """Cells ``(n, key)`` of a set of digests."""
+    return F.flatten(F.transform(F.array(*(F.lit(_CHECK_BITS + t * _SLOT_BITS) for t in range(3))), table))
 
-    def cell(i: Column) -> Column:
-        return F.aggregate(
-            F.filter(found, lambda d: _is_in(d, i, width)),
-            F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key")),
-            lambda a, d: F.struct((a["n"] + 1).alias("n"), a["key"].bitwiseXOR(d).alias("key")),
-        )
 
-    return F.transform(F.sequence(F.lit(0), 3 * width - 1), cell)
+def _once(found: Column) -> Column:
+    return F.transform(found, lambda d: F.struct(F.lit(1).alias("n"), d.alias("key")))
 
 
 def subtract(a: Column, b: Column) -> Column:
@@ -77,22 +74,16 @@ def subtract(a: Column, b: Column) -> Column:
 
 def peel(cells: Column) -> Column:
     """All digests in a sketch or a difference; null if it is too small to tell."""
-    width = (F.size(cells) / 3).cast("int")
+    return _let(cells, lambda c: _let((F.size(c) / 3).cast("int"), lambda width: _peeled(c, width)))
 
-    def single(cell: Column, i: Column) -> Column:
-        key = cell["key"]
-        return (F.abs(cell["n"]) == 1) & (_checked(F.shiftright(key, _CHECK_BITS)) == key) & _is_in(key, i, width)
 
-    def without(cells: Column, known: Column) -> Column:
-        take = lambda c, k: F.struct((c["n"] - k["n"]).alias("n"), c["key"].bitwiseXOR(k["key"]).alias("key"))
-        return F.transform(cells, lambda c, i: F.when(c["n"].isNull() | ((c["n"] == 0) & (c["key"] == 0)), c).otherwise(
-            F.aggregate(F.filter(known, lambda k: _is_in(k["key"], i, width)), c, take)
-        ))
+def _peeled(cells: Column, width: Column) -> Column:
+    single = lambda c: (F.abs(c["n"]) == 1) & (_checked(F.shiftright(c["key"], _CHECK_BITS)) == c["key"])
 
     def turn(state: Column, _: Column) -> Column:
         def go_on(known: Column) -> Column:
             return F.struct(
-                F.when(F.size(known) > 0, without(state["cells"], known)).otherwise(state["cells"]).alias("cells"),
+                F.when(F.size(known) > 0, subtract(state["cells"], sketch(known, width))).otherwise(state["cells"]).alias("cells"),
                 F.concat(state["known"], known).alias("known"), (F.size(known) > 0).alias("going"),
             )
 
@@ -137,7 +128,7 @@ def with_fingerprints(df: DataFrame, **texts: str) -> DataFrame:
     Each step is a column of its own, which keeps expressions small.
     """
     groups = lambda n: F.pow(F.lit(2), F.ceil(F.log2(F.greatest(n / _GROUP, F.lit(1.0))))).cast("int")
-    readable = lambda members: _first(lambda w: _let(sketch(members, w), lambda c: F.when(peel(c).isNotNull(), c)), _CELLS)
+    readable = lambda members: _first(lambda w: _let(sketch(_once(members), w), lambda c: F.when(peel(c).isNotNull(), c)), _CELLS)
     df = df.withColumns({name: digests(F.col(text)) for name, text in texts.items()})
     df = df.withColumns({name: _dealt(F.col(name), groups(F.size(name))) for name in texts})
     return df.withColumns({name: F.transform(name, readable) for name in texts})
@@ -155,7 +146,7 @@ def with_likeness(df: DataFrame, name: str, a: str, b: str) -> DataFrame:
     held = lambda f: F.aggregate(f, F.lit(0), lambda n, s: n + F.aggregate(s, F.lit(0), lambda m, c: m + c["n"])) / 3
     total = lambda counts: F.aggregate(counts, F.lit(0), lambda n, d: n + d)
     at_once = F.zip_with(a, b, lambda x, y: F.when(F.size(x) == F.size(y), F.array_size(peel(subtract(x, y)))))
-    larger = lambda pair: _first(lambda w: F.array_size(peel(subtract(sketch(pair["a"], w), sketch(pair["b"], w)))), "int")
+    larger = lambda pair: _first(lambda w: F.array_size(peel(subtract(sketch(_once(pair["a"]), w), sketch(_once(pair["b"]), w)))), "int")
     stuck = F.col("__apart").isNull()
     groups = F.greatest(F.size(a), F.size(b))
     df = df.withColumn("__apart", F.when(F.size(a) == F.size(b), total(at_once)))
