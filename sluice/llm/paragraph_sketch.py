@@ -1,15 +1,15 @@
 """Compare versions of a document by invertible Bloom lookup sketches.
 
 Every distinct paragraph is hashed and added to three cells of a sketch; a cell
-holds the number and the exclusive-or of its paragraph digests.  Subtracting two
-sketches cancels what the versions share.  Cells that are left with one digest
-give it away; taking it out of its other cells uncovers more, until all digests
-that differ are known.
+holds the exclusive-or of its paragraph digests.  Subtracting two sketches, again by
+exclusive-or, cancels what the versions share.  Part of a digest checks the rest, so
+cells that are left with one digest give it away; taking it out of its other cells
+uncovers more, until all digests that differ are known.
 
 A fingerprint deals the paragraphs out into groups of a few each and holds one
 sketch for every group, so it grows with the document.  Each sketch is large enough
-to be peeled on its own.  If the difference of two stored fingerprints gets stuck,
-their digests can therefore be recovered and put into larger sketches.
+to be peeled on its own.  If the difference of two stored sketches gets stuck,
+their digests can therefore be recovered and put into larger ones.
 
 Everything is a column expression on the row that holds both versions.
 """
@@ -21,13 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from sluice.llm.columns import id_and_text
 from sluice.sources.tables import read_table
 
-_WIDTHS = (7, 29, 113, 449)  # cells of each of a sketch's three tables, by size
+_WIDTHS = (7, 13, 29, 61, 127, 251, 509)  # cells of each of a sketch's three tables, by size
 _GROUP = 6  # paragraphs a group holds at most on average
 _ROUNDS = 24
 _CHECK_BITS = 24
 _SLOT_BITS = 13
 _LONG_LINE = 200
-_CELLS = "array<struct<n:int,key:bigint>>"
 
 
 def _let(value: Column, then) -> Column:
@@ -51,53 +50,43 @@ def _checked(h: Column) -> Column:
 
 
 def sketch(found: Column, width: Column) -> Column:
-    """Cells ``(n, key)`` of digests, which come as such pairs too; each of three tables takes other bits of them."""
-    none = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"))
-    add = lambda c, d: F.struct((c["n"] + d["n"]).alias("n"), c["key"].bitwiseXOR(d["key"]).alias("key"))
+    """Cells of an array of digests; each of three tables of ``width`` cells takes other bits of them."""
 
     def table(first_bit: Column) -> Column:
-        slot = lambda d: (F.call_function("shiftrightunsigned", d["key"], first_bit).bitwiseAND(F.lit((1 << _SLOT_BITS) - 1).cast("long")) % width).cast("int")
-        placed = F.transform(found, lambda d: F.struct(slot(d).alias("slot"), d["n"].alias("n"), d["key"].alias("key")))
-        return _let(placed, lambda p: F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.aggregate(F.filter(p, lambda d: d["slot"] == i), none, add)))
+        slot = lambda d: (F.call_function("shiftrightunsigned", d, first_bit).bitwiseAND(F.lit((1 << _SLOT_BITS) - 1).cast("long")) % width).cast("int")
+        add = lambda i: lambda cell, d: F.when(d["slot"] == i, cell.bitwiseXOR(d["key"])).otherwise(cell)
+        placed = F.transform(found, lambda d: F.struct(slot(d).alias("slot"), d.alias("key")))
+        return _let(placed, lambda p: F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.aggregate(p, F.lit(0).cast("long"), add(i))))
 
     return F.flatten(F.transform(F.array(*(F.lit(_CHECK_BITS + t * _SLOT_BITS) for t in range(3))), table))
 
 
-def _once(found: Column) -> Column:
-    return F.transform(found, lambda d: F.struct(F.lit(1).alias("n"), d.alias("key")))
-
-
 def subtract(a: Column, b: Column) -> Column:
     """Cells of what only one of two sketches of equal size holds."""
-    return F.zip_with(a, b, lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key")))
+    return F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
 
 
 def peel(cells: Column) -> Column:
     """All digests in a sketch or a difference; null if it is too small to tell."""
-    return _let(cells, lambda c: _let((F.size(c) / 3).cast("int"), lambda width: _peeled(c, width)))
-
-
-def _peeled(cells: Column, width: Column) -> Column:
-    single = lambda c: (F.abs(c["n"]) == 1) & (_checked(F.shiftright(c["key"], _CHECK_BITS)) == c["key"])
+    single = lambda c: (c != 0) & (_checked(F.shiftright(c, _CHECK_BITS)) == c)
 
     def turn(state: Column, _: Column) -> Column:
-        def go_on(known: Column) -> Column:
-            return F.struct(
-                F.when(F.size(known) > 0, subtract(state["cells"], sketch(known, width))).otherwise(state["cells"]).alias("cells"),
-                F.concat(state["known"], known).alias("known"), (F.size(known) > 0).alias("going"),
+        def go_on(more: Column) -> Column:
+            left = subtract(state["cells"], sketch(more, (F.size(state["cells"]) / 3).cast("int")))
+            return F.when(F.size(more) > 0, F.struct(left.alias("cells"), F.concat(state["known"], more).alias("known"), F.lit(True).alias("going"))).otherwise(
+                F.struct(state["cells"].alias("cells"), state["known"].alias("known"), F.lit(False).alias("going"))
             )
 
         return F.when(state["going"], _let(F.array_distinct(F.filter(state["cells"], single)), go_on)).otherwise(state)
 
-    start = F.struct(cells.alias("cells"), F.array().cast(_CELLS).alias("known"), F.lit(True).alias("going"))
+    start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("known"), F.lit(True).alias("going"))
     end = F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, turn)
-    left = lambda s: F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0))
-    return _let(end, lambda s: F.when(~left(s), F.transform(s["known"], lambda k: k["key"])))
+    return _let(end, lambda s: F.when(~F.exists(s["cells"], lambda c: c != 0), s["known"]))
 
 
-def _first(attempt, kind: str) -> Column:
+def _first(attempt, kind: str, widths: tuple[int, ...] = _WIDTHS) -> Column:
     """What the smallest size gives for which ``attempt(width)`` is not null."""
-    return F.aggregate(F.array(*map(F.lit, _WIDTHS)), F.lit(None).cast(kind), lambda found, width: F.coalesce(found, attempt(width)))
+    return F.aggregate(F.array(*map(F.lit, widths)), F.lit(None).cast(kind), lambda found, width: F.coalesce(found, attempt(width)))
 
 
 def _dealt(found: Column, groups: Column) -> Column:
@@ -121,55 +110,74 @@ def _dealt(found: Column, groups: Column) -> Column:
     return _let(F.struct(found.alias("found"), groups.alias("groups")), deal)
 
 
-def with_fingerprints(df: DataFrame, **texts: str) -> DataFrame:
-    """``df`` with a fingerprint of the text column ``texts[name]`` in each column ``name``.
+def _sketches(dealt: Column) -> Column:
+    """A sketch for each group of digests, as large as it takes to peel it."""
+    readable = lambda members: _first(lambda w: _let(sketch(members, w), lambda c: F.when(peel(c).isNotNull(), c)), "array<bigint>")
+    return F.transform(dealt, readable)
+
+
+def with_fingerprints(df: DataFrame, name: str, texts: Column) -> DataFrame:
+    """``df`` with the fingerprints of an array of texts in the column ``name``.
 
-    It has one sketch for each group of paragraphs; their number is a power of two.
-    Each step is a column of its own, which keeps expressions small.
+    Each is ``(n, sketches)``: the number of paragraphs and a sketch for each group of
+    them.  The number of groups is a power of two.  Each step is a column of its own,
+    as deeply nested functions take long to plan.
     """
     groups = lambda n: F.pow(F.lit(2), F.ceil(F.log2(F.greatest(n / _GROUP, F.lit(1.0))))).cast("int")
-    readable = lambda members: _first(lambda w: _let(sketch(_once(members), w), lambda c: F.when(peel(c).isNotNull(), c)), _CELLS)
-    df = df.withColumns({name: digests(F.col(text)) for name, text in texts.items()})
-    df = df.withColumns({name: _dealt(F.col(name), groups(F.size(name))) for name in texts})
-    return df.withColumns({name: F.transform(name, readable) for name in texts})
+    df = df.withColumn(name, F.transform(texts, digests))
+    df = df.withColumn(name, F.transform(name, lambda d: F.struct(F.size(d).alias("n"), _dealt(d, groups(F.size(d))).alias("dealt"))))
+    return df.withColumn(name, F.transform(name, lambda f: F.struct(f["n"].alias("n"), _sketches(f["dealt"]).alias("sketches"))))
 
 
-def with_likeness(df: DataFrame, name: str, a: str, b: str) -> DataFrame:
-    """``df`` with the share of paragraphs that the fingerprints ``a`` and ``b`` have in common.
+def with_likeness(df: DataFrame, name: str, one: Column, others: Column) -> DataFrame:
+    """``df`` with the share of paragraphs that ``one`` fingerprint and each of the ``others`` have in common.
 
-    It goes from 0 to 1, and is 1 if both are empty.  Sketches are subtracted and
-    peeled.  Where that gets stuck, or the fingerprints differ in size, the digests of
-    both are recovered and put into larger sketches.  The result is exact but for
-    clashes of 40-bit hashes; it is null if the largest sketches fail too, which takes
-    digests that share all three cells at every size.
+    It goes from 0 to 1, and is 1 if both are empty.  It comes from the fingerprints
+    alone.  That of fewer groups is first dealt out into as many as the other has.  Then
+    sketches are subtracted and peeled.  Where that gets stuck, the digests of both are
+    recovered and put into larger sketches.  The result is exact but for clashes of
+    40-bit hashes; it is null if the largest sketches fail too, which takes digests that
+    share all three cells at every size.
     """
-    held = lambda f: F.aggregate(f, F.lit(0), lambda n, s: n + F.aggregate(s, F.lit(0), lambda m, c: m + c["n"])) / 3
-    total = lambda counts: F.aggregate(counts, F.lit(0), lambda n, d: n + d)
-    at_once = F.zip_with(a, b, lambda x, y: F.when(F.size(x) == F.size(y), F.array_size(peel(subtract(x, y)))))
-    larger = lambda pair: _first(lambda w: F.array_size(peel(subtract(sketch(_once(pair["a"]), w), sketch(_once(pair["b"]), w)))), "int")
-    stuck = F.col("__apart").isNull()
-    groups = F.greatest(F.size(a), F.size(b))
-    df = df.withColumn("__apart", F.when(F.size(a) == F.size(b), total(at_once)))
-    df = df.withColumns({f"__{k}": F.when(stuck, F.flatten(F.transform(c, peel))) for k, c in (("a", a), ("b", b))})
-    df = df.withColumns({f"__{k}": F.when(stuck, _dealt(F.col(f"__{k}"), groups)) for k in "ab"})
-    pairs = F.zip_with("__a", "__b", lambda x, y: F.struct(x.alias("a"), y.alias("b")))
-    df = df.withColumn("__apart", F.coalesce("__apart", total(F.transform(pairs, larger)))).withColumn("__both", held(F.col(a)) + held(F.col(b)))
-    both, apart = F.col("__both"), F.col("__apart")
-    return df.withColumn(name, F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart))).drop("__apart", "__both", "__a", "__b")
-
-
-def written(sketches: Column) -> Column:
-    """A fingerprint as text: number and key of each cell, empty for unused ones; sketches end with ``;``."""
-    cell = lambda c: F.when(c["n"] == 0, "").otherwise(F.concat(c["n"].cast("string"), F.lit(":"), F.lower(F.hex(c["key"]))))
-    return F.array_join(F.transform(sketches, lambda s: F.array_join(F.transform(s, cell), ",")), ";")
+    groups = lambda f: F.size(f["sketches"])
+    field = lambda p, **more: F.struct(*(more.get(k, p[k]).alias(k) for k in ("few", "many", "both")))
+    same = lambda p: F.size(p["few"]) == F.size(p["many"])
+
+    def pair(other: Column) -> Column:
+        fewer = groups(one) <= groups(other)
+        side = lambda x, y: F.when(fewer, x["sketches"]).otherwise(y["sketches"])
+        return F.struct(side(one, other).alias("few"), side(other, one).alias("many"), (one["n"] + other["n"]).alias("both"))
+
+    def apart(x: Column, y: Column) -> Column:
+        at_once = F.when(F.size(x) == F.size(y), F.array_size(peel(subtract(x, y))))
+        # Only where that is null are the digests of both needed.
+        return _let(at_once, lambda n: F.struct(n.alias("n"), F.when(n.isNull(), peel(x)).alias("a"), F.when(n.isNull(), peel(y)).alias("b")))
+
+    def counted(d: Column) -> Column:
+        larger = _first(lambda w: F.array_size(peel(subtract(sketch(d["a"], w), sketch(d["b"], w)))), "int", _WIDTHS[1:])
+        return F.coalesce(d["n"], larger)
+
+    df = df.withColumn(name, F.transform(others, pair))
+    df = df.withColumn("__dealt", F.transform(name, lambda p: F.when(~same(p), _dealt(F.flatten(F.transform(p["few"], peel)), F.size(p["many"])))))
+    df = df.withColumn("__dealt", F.transform("__dealt", lambda d: F.when(d.isNotNull(), _sketches(d))))
+    df = df.withColumn(name, F.zip_with(name, "__dealt", lambda p, d: field(p, few=F.coalesce(d, p["few"])))).drop("__dealt")
+    df = df.withColumn(name, F.transform(name, lambda p: F.struct(F.zip_with(p["few"], p["many"], apart).alias("parts"), p["both"].alias("both"))))
+    total = lambda p: F.aggregate(F.transform(p["parts"], counted), F.lit(0), lambda n, d: n + d)
+    df = df.withColumn(name, F.transform(name, lambda p: F.struct(total(p).alias("apart"), p["both"].alias("both"))))
+    return df.withColumn(name, F.transform(name, lambda p: F.when(p["both"] == 0, 1.0).otherwise((p["both"] - p["apart"]) / (p["both"] + p["apart"]))))
+
+
+def written(found: Column) -> Column:
+    """A fingerprint as text: the number of paragraphs, then each sketch's cells, empty for unused ones, behind a ``;``."""
+    cell = lambda c: F.when(c == 0, "").otherwise(F.lower(F.hex(c)))
+    return F.concat_ws(";", found["n"].cast("string"), F.transform(found["sketches"], lambda s: F.array_join(F.transform(s, cell), ",")))
 
 
 def read_fingerprint(text: Column) -> Column:
     """The fingerprint that ``written`` gave as text."""
-    number = lambda c: F.coalesce(F.get(F.split(c, ":"), F.lit(0)).try_cast("int"), F.lit(0))
-    key = lambda c: F.coalesce(F.conv(F.get(F.split(c, ":"), F.lit(1)), 16, -10).cast("long"), F.lit(0).cast("long"))
-    cells = lambda s: F.transform(F.split(s, ","), lambda c: F.struct(number(c).alias("n"), key(c).alias("key")))
-    return F.transform(F.split(text, ";"), cells)
+    cell = lambda c: F.when(c == "", F.lit(0).cast("long")).otherwise(F.conv(c, 16, -10).cast("long"))
+    cells = lambda s: F.transform(F.split(s, ","), cell)
+    return _let(F.split(text, ";"), lambda p: F.struct(p[0].cast("int").alias("n"), F.transform(F.slice(p, 2, F.size(p) - 1), cells).alias("sketches")))
 
 
 def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", partitions: int | None = None) -> DataFrame:
@@ -206,10 +214,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.left(F.col("text"), n - half), F.left(F.col("next"), half))
     df = pairs.select("id", n.cast("long").alias("n_chars"), edited.alias("edited"), "text", "next")
-    df = df.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
-    df = with_fingerprints(df, own="text", new="edited", other="next").drop("text", "edited", "next")
-    df = with_likeness(with_likeness(df, "near_edited", "own", "new"), "near_next", "own", "other")
+    df = with_fingerprints(df, "prints", F.array("text", "edited", "next"))
+    df = with_likeness(df, "near", F.col("prints")[0], F.slice("prints", 2, 2))
     return df.select(
-        F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
-        written(F.col("own")).alias("fingerprint"), written(F.col("new")).alias("edited_fingerprint"), "near_edited", "near_next",
+        F.col("id").alias("doc_id"), "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        written(F.col("prints")[0]).alias("fingerprint"), written(F.col("prints")[1]).alias("edited_fingerprint"),
+        F.col("near")[0].alias("near_edited"), F.col("near")[1].alias("near_next"),
     )

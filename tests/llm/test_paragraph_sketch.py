@@ -23,11 +23,11 @@ def share(a, b):
 def test_two_stored_fingerprints_give_the_likeness(spark):
     numbers = lambda *r: "\n".join(map(str, range(*r)))
     texts = [t or "" for _, t in ODD] + [numbers(300), numbers(100, 420), numbers(7), numbers(3, 9), numbers(40), " ".join(f"Sentence {i} is here." for i in range(50))]
-    stored = sketches.with_fingerprints(spark.createDataFrame(list(enumerate(texts)), "i int, text string"), found="text")
-    prints = {r["i"]: r["print"] for r in stored.select("i", sketches.written(F.col("found")).alias("print")).collect()}
+    stored = sketches.with_fingerprints(spark.createDataFrame(list(enumerate(texts)), "i int, text string"), "found", F.array("text"))
+    prints = {r["i"]: r["print"] for r in stored.select("i", sketches.written(F.col("found")[0]).alias("print")).collect()}
     pairs = spark.createDataFrame([(i, j, prints[i], prints[j]) for i in prints for j in prints], "i int, j int, a string, b string").repartition(8)
     read = pairs.select("i", "j", *(sketches.read_fingerprint(F.col(c)).alias(c) for c in "ab"))
-    found = sketches.with_likeness(read, "near", "a", "b").select("i", "j", "near").collect()
+    found = sketches.with_likeness(read, "near", F.col("a"), F.array("b")).select("i", "j", F.col("near")[0].alias("near")).collect()
     assert len(found) == len(texts) ** 2
     for r in found:
         assert r["near"] == pytest.approx(share(texts[r["i"]], texts[r["j"]])), (r["i"], r["j"])
