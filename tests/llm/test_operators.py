@@ -136,11 +136,30 @@ def test_shards_fit_their_limit(docs_of, odd_rows):
     sizes, members = Counter(), {}
     for r in found:
         sizes[r["shard"]] += r["bytes"]
-        members.setdefault(r["shard"], set()).add(r["id"])
+        members.setdefault(r["shard"], []).append(r["id"])
         assert len(r["shard"]) == r["depth"]
+    assert all(sizes[r["shard"]] == r["shard_bytes"] for r in found)
     assert all(sizes[s] <= 1500 or len(m) == 1 for s, m in members.items())
 
 
+def test_shards_are_written_with_their_directory(spark, tmp_path):
+    # One id and the missing id hold more than a shard can take.
+    rows = [(7, "a" * 100, "x")] * 40 + [(None, "b" * 100, "y")] * 40 + [(i, "c" * 50, None) for i in range(100, 140)] + [(1, None, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard string")
+    path = str(tmp_path / "shards")
+    sharding.write_shards(docs, path, limit=1000)
+    written = spark.read.parquet(path).collect()
+    assert Counter((r["doc_id"], r["text"], r["shard"]) for r in written) == Counter(rows)
+    sizes = Counter()
+    for r in written:
+        sizes[r["shard_"][1:]] += len(r["text"] or "")
+    assert max(sizes.values()) <= 1000
+    entries = {r["shard"]: r for r in spark.read.parquet(f"{path}/_directory").collect()}
+    assert {s: r["shard_bytes"] for s, r in entries.items()} == dict(sizes)
+    assert sum(r["n_rows"] for r in entries.values()) == len(rows)
+    assert not any(a != b and a.startswith(b) for a in entries for b in entries)
+
+
 def test_every_row_meets_the_next_one(docs_of, odd_rows):
     rows = [(i, t) for i, (_, t) in enumerate(odd_rows)] + [(50, "a"), (49, "b")]
     pairs = paragraph_sketch.with_next(docs_of(rows), partitions=3).collect()
