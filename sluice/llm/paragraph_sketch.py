@@ -204,6 +204,7 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     places = F.filter(F.array(F.struct(part.alias("part"), F.lit(False).alias("guest")), F.struct(extra.alias("part"), F.lit(True).alias("guest"))), lambda p: p["part"].isNotNull())
     order = Window.partitionBy("part").orderBy("guest", F.col("id").desc_nulls_last(), F.xxhash64("text"))
     placed = rows.select("id", "text", F.explode(places).alias("p")).select("id", "text", "p.part", "p.guest")
+    placed = placed.repartitionById(n, "part")  # by a hash some tasks would get several ranges
     return placed.withColumn("next", F.lead("text").over(order)).where("not guest").select("id", "text", F.coalesce("next", "text").alias("next"))
 
 
