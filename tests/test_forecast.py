@@ -194,3 +194,17 @@ def test_gaps_shift_the_season_by_position(spark):
     rows = S.seasonal_diff(df).orderBy("t").collect()
     # Lags are by position in the series, so the missing day does not change the differences.
     assert [r["d"] for r in rows] == [7.0] * 4
+
+
+def test_orders_fitted_together_equal_single_fits(spark):
+    """Series of many lengths, constant ones included; none of their residuals are filtered within a lag sum."""
+    rng = np.random.default_rng(5)
+    values = {f"s{n}": rng.random(n).round(n % 4 + 1).tolist() for n in (0, 1, 7, 13, 14, 15, 21, 60)} | {"flat": [2.0] * 30}
+    rows = [(k, list(range(len(ys))), ys) for k, ys in values.items()]
+    prepared = arma.prepare(spark.createDataFrame(rows, "sensor_id string, days array<int>, ys array<double>"))
+    together = arma.candidate_rows(prepared).where("position is not null")
+    parts = ["sensor_id", "p", "q", "phi1", "phi2", "theta1", "theta2", "sigma2", "aic", "dhat"]
+    found = sorted(map(tuple, together.select(parts).collect()))
+    single = [arma.fit_order(prepared, p, q) for p, q in arma.CANDIDATE_ORDERS]
+    assert found == sorted(tuple(r) for df in single for r in df.select(parts).collect()) and len(found) == 8 * 5
+    assert all(df._jdf.queryExecution().optimizedPlan().toString().count("filter(_rfull") == 1 for df in single)
