@@ -5,9 +5,9 @@ A user's predicted rating of an unrated item ``j`` averages
 ``r(u, i) + dev(j, i)`` over the items ``i`` they rated, weighted by the
 number of co-raters (``support``) or not.
 
-Scale notes: the deviation pass is a self-join on user and is quadratic in
-the items of each user; the deviation table itself is bounded by the square
-of the number of items, however many users there are.  See
+Scale notes: deviations are sums over the item pairs of each user, made as
+matrix products of users with items; their table is bounded by the square of
+the number of items, however many users there are.  See
 :func:`predict_ratings` for the grid that predictions are made in.
 """
 
@@ -23,6 +23,13 @@ from sluice.operators.relational import top_n
 
 # Items of one user that meet those of another block in one join key.
 ITEMS_PER_BLOCK = 500
+# Items in one block of the product that sums the differences of item pairs.
+PRODUCT_ITEMS = 1000
+# With more blocks than this, most products would be of items with no user in common.
+PRODUCT_BLOCKS = 32
+# Ratings of the users that meet in one such product, about, and users multiplied at once.
+PRODUCT_RATINGS = 2_000_000
+PRODUCT_USERS = 1000
 # Deviations, ratings and scores of one cell of the prediction grid, about.
 CELL_ENTRIES = 1_000_000
 # Fewest items scored in one cell, however many there are.
@@ -48,10 +55,27 @@ def preferences(ratings: DataFrame, user: str = "user_id", item: str = "item_id"
 def item_deviations(prefs: DataFrame, min_support: int = 1) -> DataFrame:
     """``(item_j, item_i, dev, support)`` for every ordered pair of co-rated items.
 
-    Each pair is made once, summed before and after the shuffle, and then
-    mirrored.  A user's items are dealt into blocks of about ``ITEMS_PER_BLOCK``
-    and the pairs of each two blocks are a join key of their own, so a user with
-    very many ratings is spread over many tasks.
+    Each pair is summed once and then mirrored.  The sums are products of matrices;
+    only a catalogue too wide for these has the pairs of each user made in a join.
+    """
+    prefs = prefs.where("user_id IS NOT NULL AND item_id IS NOT NULL")
+    size = prefs.agg(F.count_distinct("item_id").alias("items"), F.count("*").alias("rows")).first()
+    blocks = ceil(size["items"] / PRODUCT_ITEMS) or 1
+    sums = _multiplied(prefs, blocks, ceil(size["rows"] / PRODUCT_RATINGS) or 1) if blocks <= PRODUCT_BLOCKS else _paired(prefs)
+    once = (
+        sums.groupBy("item_j", "item_i")
+        .agg((F.sum("difference") / F.sum("n")).alias("dev"), F.sum("n").alias("support"))
+        .filter(F.col("support") >= min_support)
+    )
+    return mirrored(once)
+
+
+def _paired(prefs: DataFrame) -> DataFrame:
+    """``(item_j, item_i, difference, n)`` for both items of each user, pair by pair.
+
+    A user's items are dealt into blocks of about ``ITEMS_PER_BLOCK`` and the pairs
+    of each two blocks are a join key of their own, so a user with very many ratings
+    is spread over many tasks.
     """
     n_blocks = F.ceil(F.count("*") / ITEMS_PER_BLOCK).cast("int").alias("n_blocks")
     dealt = prefs.join(prefs.groupBy("user_id").agg(n_blocks), "user_id")
@@ -60,12 +84,55 @@ def item_deviations(prefs: DataFrame, min_support: int = 1) -> DataFrame:
     a = dealt.select("user_id", F.col("item_id").alias("item_j"), F.col("rating").alias("r_j"), F.col("block").alias("block_j"), every.alias("block_i"))
     b = dealt.select("user_id", F.col("item_id").alias("item_i"), F.col("rating").alias("r_i"), F.col("block").alias("block_i"), every.alias("block_j"))
     pairs = a.join(b, ["user_id", "block_j", "block_i"]).filter(F.col("item_j") < F.col("item_i"))
-    once = (
-        pairs.groupBy("item_j", "item_i")
-        .agg(F.avg(F.col("r_j") - F.col("r_i")).alias("dev"), F.count(F.lit(1)).alias("support"))
-        .filter(F.col("support") >= min_support)
+    return pairs.select("item_j", "item_i", (F.col("r_j") - F.col("r_i")).cast("double").alias("difference"), F.lit(1).cast("long").alias("n"))
+
+
+def _multiplied(prefs: DataFrame, blocks: int, groups: int) -> DataFrame:
+    """The sums of :func:`_paired` over ``groups`` of users, for each two of ``blocks`` of items."""
+    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int")
+    dealt = prefs.select("user_id", "item_id", F.col("rating").cast("double"), block.alias("block"), F.pmod(F.xxhash64("user_id"), F.lit(groups)).alias("users"))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    cells = dealt.select("*", other.alias("other")).withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")})
+    item = prefs.schema["item_id"].dataType.simpleString()
+    return _spread(cells.drop("other"), "users", "a", "b").groupBy("users", "a", "b").applyInPandas(
+        _differences_of_cell, f"item_j {item}, item_i {item}, difference double, n long"
     )
-    return mirrored(once)
+
+
+def _spread(cells: DataFrame, *keys: str) -> DataFrame:
+    """``cells`` by key in a given number of partitions: they are small but take long to work on."""
+    return cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _differences_of_cell(cell: pd.DataFrame) -> pd.DataFrame:
+    """Summed differences and co-raters of the items of block ``a`` with those of block ``b``."""
+    a, b = cell["a"].iloc[0], cell["b"].iloc[0]
+    user, rating = np.unique(cell["user_id"], return_inverse=True)[1], cell["rating"].to_numpy()
+    order = np.argsort(user, kind="stable")
+    sides = []
+    for block in (a, b):
+        rows = order[cell["block"].to_numpy()[order] == block]
+        items, at = np.unique(cell["item_id"].to_numpy()[rows], return_inverse=True)
+        sides.append((items, at, user[rows], rating[rows]))
+    (items_j, *_), (items_i, *_) = sides
+    difference, n = np.zeros((2, len(items_j), len(items_i)))
+    odd = np.unique(user[~np.isfinite(rating)])  # a product would carry NaN to items they did not rate
+    for first in range(0, user.max() + 1, PRODUCT_USERS):
+        dense = []
+        for items, at, users, ratings in sides:
+            own = slice(*np.searchsorted(users, [first, first + PRODUCT_USERS]))
+            rated, values = np.zeros((2, min(PRODUCT_USERS, user.max() + 1 - first), len(items)))
+            rated[users[own] - first, at[own]] = 1.0
+            values[users[own] - first, at[own]] = np.where(np.isin(users[own], odd), 0.0, ratings[own])
+            dense.append((rated, values))
+        (rated_j, values_j), (rated_i, values_i) = dense
+        n += rated_j.T @ rated_i
+        difference += values_j.T @ rated_i - rated_j.T @ values_i
+    for one in odd:
+        (at_j, r_j), (at_i, r_i) = ((at[users == one], ratings[users == one]) for _, at, users, ratings in sides)
+        difference[np.ix_(at_j, at_i)] += np.subtract.outer(r_j, r_i)
+    j, i = np.nonzero(np.triu(n, 1) if a == b else n)
+    return pd.DataFrame({"item_j": items_j[j], "item_i": items_i[i], "difference": difference[j, i], "n": n[j, i].astype("int64")})
 
 
 def mirrored(once: DataFrame) -> DataFrame:
@@ -94,19 +161,24 @@ def _scores_of_cell(rated: pd.DataFrame, known: pd.DataFrame, weighted: bool) ->
     """Scores of all users of a cell for all of its items that they have not rated."""
     items_i, at_i = np.unique(known["item_i"], return_inverse=True)
     items_j, at_j = np.unique(known["item_j"], return_inverse=True)
-    support, shift = np.zeros((2, len(items_i), len(items_j)))
+    users, user = np.unique(rated["user_id"], return_inverse=True)
+    item, rating = rated["item_id"].to_numpy(), rated["rating"].to_numpy()
+    both = np.zeros((len(items_i), 2 * len(items_j)))  # per rated item: its supports, then its weighted deviations
+    support, shift = np.split(both, 2, axis=1)
     support[at_i, at_j] = known["support"] if weighted else 1.0
     shift[at_i, at_j] = support[at_i, at_j] * known["dev"]
-    found = []
-    for user, own in rated.groupby("user_id"):
-        unrated = ~np.isin(items_j, own["item_id"])
-        own = own[own["item_id"].isin(items_i)]
-        rows = np.searchsorted(items_i, own["item_id"])
-        weight = support[rows].sum(axis=0)
-        total = own["rating"].to_numpy() @ support[rows] + shift[rows].sum(axis=0)
-        new = unrated & (weight > 0)
-        found.append(pd.DataFrame({"user_id": user, "item_id": items_j[new], "score": total[new] / weight[new]}))
-    return pd.concat(found) if found else pd.DataFrame({"user_id": [], "item_id": [], "score": []})
+    weight, total = np.zeros((2, len(users), len(items_j)))
+    order = np.argsort(user, kind="stable")
+    order = order[np.isin(item[order], items_i)]
+    rows, ends = np.searchsorted(items_i, item[order]), np.searchsorted(user[order], np.arange(len(users) + 1))
+    for n, (start, end) in enumerate(zip(ends, ends[1:])):
+        own = both[rows[start:end]]
+        weight[n], shifts = np.split(own.sum(axis=0), 2)
+        total[n] = rating[order[start:end]] @ own[:, : len(items_j)] + shifts
+    seen = np.isin(item, items_j)
+    weight[user[seen], np.searchsorted(items_j, item[seen])] = 0.0
+    u, j = np.nonzero(weight > 0)
+    return pd.DataFrame({"user_id": users[u], "item_id": items_j[j], "score": total[u, j] / weight[u, j]})
 
 
 def predict_ratings(prefs: DataFrame, devs: DataFrame, weighted: bool = True) -> DataFrame:
@@ -121,7 +193,8 @@ def predict_ratings(prefs: DataFrame, devs: DataFrame, weighted: bool = True) ->
     size = prefs.agg(F.count_distinct("user_id").alias("users"), F.count_distinct("item_id").alias("items"), F.count("*").alias("rows")).first()
     width = max(CELL_ITEMS, CELL_ENTRIES // max(size["items"], 1))  # items scored in a cell
     across = ceil(size["items"] / width) or 1
-    down = max(ceil(size["users"] * width / CELL_ENTRIES), ceil(size["rows"] / CELL_ENTRIES), 1)
+    # All deviations are sent to each group of users, so a cell has more ratings and scores than deviations.
+    down = max(ceil(size["users"] * width / CELL_ENTRIES / 2), ceil(size["rows"] / CELL_ENTRIES / 2), 1)
 
     def each(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
@@ -133,7 +206,8 @@ def predict_ratings(prefs: DataFrame, devs: DataFrame, weighted: bool = True) ->
         return _scores_of_cell(rated, known, weighted)
 
     ids = {f.name: f.dataType.simpleString() for f in prefs.schema}
-    cells = rated.groupBy("users", "items").cogroup(known.groupBy("users", "items"))
+    rated, known = (_spread(side, "users", "items").groupBy("users", "items") for side in (rated, known))
+    cells = rated.cogroup(known)
     return cells.applyInPandas(score, f"user_id {ids['user_id']}, item_id {ids['item_id']}, score double")
 
 

@@ -138,3 +138,17 @@ def test_wall_clock_order_ignores_session_zone(spark):
         assert m[1] - m[0] == 40 * 60 * 1_000_000
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_summed_products_equal_pairs(spark, monkeypatch):
+    """Blocks of items, groups of users and slices of users smaller than the table; odd ratings stay with their films."""
+    monkeypatch.setattr(SO, "PRODUCT_ITEMS", 9)
+    monkeypatch.setattr(SO, "PRODUCT_RATINGS", 150)
+    monkeypatch.setattr(SO, "PRODUCT_USERS", 4)
+    rows = [(u, i, float((u * i) % 10) / 2) for u in range(40) for i in range(25) if (u * 7 + i * 3) % 5 < 2]
+    rows += [(90, 1, float("nan")), (90, 2, 1.0), (91, 3, float("inf")), (91, 4, 2.0), (91, 24, 3.0)]
+    prefs = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    found = {(r[0], r[1]): r[2:] for r in SO.item_deviations(prefs).collect()}
+    monkeypatch.setattr(SO, "PRODUCT_BLOCKS", 0)
+    want = {(r[0], r[1]): r[2:] for r in SO.item_deviations(prefs).collect()}
+    assert found.keys() == want.keys() and all(found[k] == pytest.approx(want[k], nan_ok=True) for k in want)
