@@ -13,11 +13,13 @@ the number of items, however many users there are.  See
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sluice.operators.relational import top_n
 
@@ -30,10 +32,18 @@ PRODUCT_BLOCKS = 32
 # Ratings of the users that meet in one such product, about, and users multiplied at once.
 PRODUCT_RATINGS = 2_000_000
 PRODUCT_USERS = 1000
-# Deviations, ratings and scores of one cell of the prediction grid, about.
-CELL_ENTRIES = 1_000_000
+# Pairs of items that leave a product at once.
+OUTPUT_ROWS = 100_000
+# Deviations in one cell of the prediction grid, about, ratings that meet them there, and users scored at once.
+CELL_ENTRIES = 2_000_000
+CELL_RATINGS = 2_000_000
+CELL_USERS = 500
 # Fewest items scored in one cell, however many there are.
 CELL_ITEMS = 100
+# Items recommended to each user.
+RECOMMENDED = 10
+# Scores that differ by less may be ties.
+TIE = 1e-8
 
 
 def preferences(ratings: DataFrame, user: str = "user_id", item: str = "item_id", rating: str | None = "rating") -> DataFrame:
@@ -88,51 +98,82 @@ def _paired(prefs: DataFrame) -> DataFrame:
 
 
 def _multiplied(prefs: DataFrame, blocks: int, groups: int) -> DataFrame:
-    """The sums of :func:`_paired` over ``groups`` of users, for each two of ``blocks`` of items."""
-    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int")
-    dealt = prefs.select("user_id", "item_id", F.col("rating").cast("double"), block.alias("block"), F.pmod(F.xxhash64("user_id"), F.lit(groups)).alias("users"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    cells = dealt.select("*", other.alias("other")).withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")})
-    item = prefs.schema["item_id"].dataType.simpleString()
-    return _spread(cells.drop("other"), "users", "a", "b").groupBy("users", "a", "b").applyInPandas(
-        _differences_of_cell, f"item_j {item}, item_i {item}, difference double, n long"
-    )
-
-
-def _spread(cells: DataFrame, *keys: str) -> DataFrame:
-    """``cells`` by key in a given number of partitions: they are small but take long to work on."""
-    return cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """The sums of :func:`_paired` over ``groups`` of users, for each two of ``blocks`` of items.
 
-
-def _differences_of_cell(cell: pd.DataFrame) -> pd.DataFrame:
+    A task has one group of users and two blocks.  It takes about ``PRODUCT_USERS`` users
+    at once, so what it holds does not depend on their number.
+    """
+    # An unpartitioned window: there are at most PRODUCT_BLOCKS * PRODUCT_ITEMS items.
+    items = prefs.select("item_id").distinct().withColumn("number", F.row_number().over(Window.orderBy("item_id")) - 1)
+    user = F.xxhash64("user_id")
+    parts = ceil(prefs.agg(F.approx_count_distinct("user_id")).first()[0] / groups / PRODUCT_USERS) or 1
+    dealt = prefs.join(F.broadcast(items), "item_id").select(
+        "user_id", F.col("rating").cast("double"), (F.col("number") % PRODUCT_ITEMS).alias("at"), F.floor(F.col("number") / PRODUCT_ITEMS).cast("int").alias("block"),
+        F.pmod(user, F.lit(groups)).cast("int").alias("group"), F.pmod(F.hash(user), F.lit(parts)).alias("part"),
+    )
+    cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")})
+    cell = F.col("group") * (blocks * (blocks + 1) // 2) + (F.col("b") * (F.col("b") + 1) / 2).cast("int") + F.col("a")
+    cells = cells.select(cell.alias("cell"), "part", "a", "b", "block", "at", "user_id", "rating")
+    sums = _each_alone(cells, groups * blocks * (blocks + 1) // 2, "part").mapInArrow(_differences_of_cell(PRODUCT_ITEMS), "j int, i int, difference double, n long")
+    names = [F.broadcast(items.select(F.col("item_id").alias(f"item_{x}"), F.col("number").alias(x))) for x in "ji"]
+    return sums.join(names[0], "j").join(names[1], "i").select("item_j", "item_i", "difference", "n")
+
+
+def _each_alone(cells: DataFrame, n: int, order: str) -> DataFrame:
+    """``cells`` with each of ``n`` cells in a partition of its own, sorted by ``order``."""
+    return cells.repartitionById(n, F.col("cell")).sortWithinPartitions(order)
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each ``part``, by which they are sorted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        part = batch.column("part").to_numpy()
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]):
+            if held and start < end and held[0].column("part")[0].as_py() != part[start]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if start < end:
+                held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _differences_of_cell(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Summed differences and co-raters of the items of block ``a`` with those of block ``b``."""
-    a, b = cell["a"].iloc[0], cell["b"].iloc[0]
-    user, rating = np.unique(cell["user_id"], return_inverse=True)[1], cell["rating"].to_numpy()
-    order = np.argsort(user, kind="stable")
-    sides = []
-    for block in (a, b):
-        rows = order[cell["block"].to_numpy()[order] == block]
-        items, at = np.unique(cell["item_id"].to_numpy()[rows], return_inverse=True)
-        sides.append((items, at, user[rows], rating[rows]))
-    (items_j, *_), (items_i, *_) = sides
-    difference, n = np.zeros((2, len(items_j), len(items_i)))
-    odd = np.unique(user[~np.isfinite(rating)])  # a product would carry NaN to items they did not rate
-    for first in range(0, user.max() + 1, PRODUCT_USERS):
-        dense = []
-        for items, at, users, ratings in sides:
-            own = slice(*np.searchsorted(users, [first, first + PRODUCT_USERS]))
-            rated, values = np.zeros((2, min(PRODUCT_USERS, user.max() + 1 - first), len(items)))
-            rated[users[own] - first, at[own]] = 1.0
-            values[users[own] - first, at[own]] = np.where(np.isin(users[own], odd), 0.0, ratings[own])
-            dense.append((rated, values))
-        (rated_j, values_j), (rated_i, values_i) = dense
-        n += rated_j.T @ rated_i
-        difference += values_j.T @ rated_i - rated_j.T @ values_i
-    for one in odd:
-        (at_j, r_j), (at_i, r_i) = ((at[users == one], ratings[users == one]) for _, at, users, ratings in sides)
-        difference[np.ix_(at_j, at_i)] += np.subtract.outer(r_j, r_i)
-    j, i = np.nonzero(np.triu(n, 1) if a == b else n)
-    return pd.DataFrame({"item_j": items_j[j], "item_i": items_i[i], "difference": difference[j, i], "n": n[j, i].astype("int64")})
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = None
+        for rows in _parts(batches):
+            if n is None:
+                a, b = rows["a"][0].as_py(), rows["b"][0].as_py()
+                difference, n = np.zeros((2, width, width))
+            user = np.unique(rows["user_id"].to_numpy(), return_inverse=True)[1]
+            rating, block, at = (rows[c].to_numpy() for c in ("rating", "block", "at"))
+            odd = np.unique(user[~np.isfinite(rating)])  # a product would carry NaN to items they did not rate
+            plain = np.where(np.isin(user, odd), 0.0, rating)
+            dense = []
+            for side in (a, b) if a != b else (a,):
+                own = block == side
+                rated, values = np.zeros((2, user.max() + 1, width))
+                rated[user[own], at[own]] = 1.0
+                values[user[own], at[own]] = plain[own]
+                dense.append((rated, values))
+            (rated_j, values_j), (rated_i, values_i) = dense[0], dense[-1]
+            n += rated_j.T @ rated_i
+            ahead = values_j.T @ rated_i
+            difference += ahead - (ahead.T if a == b else rated_j.T @ values_i)
+            for one in odd:
+                j, i = ((user == one) & (block == side) for side in (a, b))
+                difference[np.ix_(at[j], at[i])] += np.subtract.outer(rating[j], rating[i])
+        if n is not None:
+            j, i = np.nonzero(np.triu(n, 1) if a == b else n)
+            for some in np.array_split(np.arange(len(j)), len(j) // OUTPUT_ROWS + 1):
+                x, y = j[some], i[some]
+                columns = (x + a * width).astype("int32"), (y + b * width).astype("int32"), difference[x, y], n[x, y].astype("int64")
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["j", "i", "difference", "n"])
+
+    return run
 
 
 def mirrored(once: DataFrame) -> DataFrame:
@@ -157,61 +198,97 @@ def predict_for(wanted: DataFrame, prefs: DataFrame, devs: DataFrame) -> DataFra
     return wanted.join(scores, ["user_id", "item_id"], "left")
 
 
-def _scores_of_cell(rated: pd.DataFrame, known: pd.DataFrame, weighted: bool) -> pd.DataFrame:
-    """Scores of all users of a cell for all of its items that they have not rated."""
-    items_i, at_i = np.unique(known["item_i"], return_inverse=True)
-    items_j, at_j = np.unique(known["item_j"], return_inverse=True)
-    users, user = np.unique(rated["user_id"], return_inverse=True)
-    item, rating = rated["item_id"].to_numpy(), rated["rating"].to_numpy()
-    both = np.zeros((len(items_i), 2 * len(items_j)))  # per rated item: its supports, then its weighted deviations
-    support, shift = np.split(both, 2, axis=1)
-    support[at_i, at_j] = known["support"] if weighted else 1.0
-    shift[at_i, at_j] = support[at_i, at_j] * known["dev"]
-    weight, total = np.zeros((2, len(users), len(items_j)))
-    order = np.argsort(user, kind="stable")
-    order = order[np.isin(item[order], items_i)]
-    rows, ends = np.searchsorted(items_i, item[order]), np.searchsorted(user[order], np.arange(len(users) + 1))
-    for n, (start, end) in enumerate(zip(ends, ends[1:])):
-        own = both[rows[start:end]]
-        weight[n], shifts = np.split(own.sum(axis=0), 2)
-        total[n] = rating[order[start:end]] @ own[:, : len(items_j)] + shifts
-    seen = np.isin(item, items_j)
-    weight[user[seen], np.searchsorted(items_j, item[seen])] = 0.0
-    u, j = np.nonzero(weight > 0)
-    return pd.DataFrame({"user_id": users[u], "item_id": items_j[j], "score": total[u, j] / weight[u, j]})
-
-
-def predict_ratings(prefs: DataFrame, devs: DataFrame, weighted: bool = True) -> DataFrame:
+def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists side by side, and where each list starts and ends."""
+    ends = np.concatenate(([0], np.cumsum(column.value_lengths().to_numpy())))
+    return column.flatten().to_numpy(zero_copy_only=False), ends
+
+
+class _KnownItems:
+    """The deviations of a cell as a table: per rated item its supports, then its weighted deviations."""
+
+    def __init__(self, rows: pa.Table, weighted: bool):
+        rows = rows.combine_chunks()
+        (item_i, ends), dev = _lists(rows["items"].chunk(0)), _lists(rows["value"].chunk(0))[0]
+        self.items_i, at_i = np.unique(item_i, return_inverse=True)
+        item_j = rows["item_j"].to_numpy()
+        order = np.argsort(item_j)
+        self.items_j, self.names = item_j[order], rows["item_j"].chunk(0).take(pa.array(order))
+        at_j = np.repeat(np.argsort(order), np.diff(ends))
+        self.terms = np.zeros((len(self.items_i), 2 * len(order)))
+        support = _lists(rows["support"].chunk(0))[0] if weighted else np.ones(len(dev))
+        self.terms[at_i, at_j], self.terms[at_i, at_j + len(order)] = support, support * dev
+
+    def scores(self, users: pa.RecordBatch, best: int | None) -> pa.RecordBatch:
+        """Scores of all items that the users have not rated, or those that can be among their ``best``."""
+        (item, ends), rating = _lists(users.column("items")), _lists(users.column("value"))[0]
+        width = len(self.items_j)
+        weight, total = np.zeros((2, len(users), width))
+        row = np.minimum(np.searchsorted(self.items_i, item), len(self.items_i) - 1)
+        met = self.items_i[row] == item
+        for n, (start, end) in enumerate(pairwise(ends)):
+            known = met[start:end]
+            own = self.terms[row[start:end][known]]
+            weight[n], shifts = np.split(np.ones(len(own)) @ own, 2)
+            total[n] = rating[start:end][known] @ own[:, :width] + shifts
+        at = np.minimum(np.searchsorted(self.items_j, item), width - 1)
+        seen = self.items_j[at] == item
+        weight[np.repeat(np.arange(len(users)), np.diff(ends))[seen], at[seen]] = 0.0
+        found = weight > 0
+        score = np.divide(total, weight, out=np.full_like(total, -np.inf), where=found)
+        if best is not None and best < width:
+            last = np.partition(score, width - best, axis=1)[:, width - best, None]
+            found &= ~(score < last - TIE)  # true for NaN, too
+        u, j = np.nonzero(found)
+        return pa.RecordBatch.from_arrays([users.column("user_id").take(pa.array(u)), self.names.take(pa.array(j)), pa.array(score[u, j])], ["user_id", "item_id", "score"])
+
+
+def predict_ratings(prefs: DataFrame, devs: DataFrame, weighted: bool = True, best: int | None = None) -> DataFrame:
     """``(user_id, item_id, score)`` for every unrated item with a deviation.
 
     Scores are a product of the users' ratings with the deviations.  It is made
-    in a grid: a cell holds all ratings of some users and all deviations of some
-    items, and sums its terms where they are made, so only scores leave it.  A
-    film that everybody rated is one row of each user's in any cell, and no cell
-    grows with the number of users or items.
+    in a grid: a cell holds all deviations of some items, meets the ratings of
+    some users one by one, and sums its terms where they are made, so only scores
+    leave it.  A film that everybody rated is one entry of each user's in any cell,
+    and what a cell holds does not grow with the number of users.
+
+    With ``best``, scores that cannot be among a user's ``best`` highest stay in
+    their cell; :func:`recommend` finds the same items in the rest.
     """
-    size = prefs.agg(F.count_distinct("user_id").alias("users"), F.count_distinct("item_id").alias("items"), F.count("*").alias("rows")).first()
-    width = max(CELL_ITEMS, CELL_ENTRIES // max(size["items"], 1))  # items scored in a cell
-    across = ceil(size["items"] / width) or 1
-    # All deviations are sent to each group of users, so a cell has more ratings and scores than deviations.
-    down = max(ceil(size["users"] * width / CELL_ENTRIES / 2), ceil(size["rows"] / CELL_ENTRIES / 2), 1)
+    size = prefs.agg(F.count_distinct("item_id").alias("items"), F.count("*").alias("rows")).first()
+    across = ceil(size["items"] / max(CELL_ITEMS, CELL_ENTRIES // max(size["items"], 1))) or 1
+    down = ceil(size["rows"] / CELL_RATINGS) or 1
 
     def each(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    rated = prefs.select("user_id", "item_id", F.col("rating").cast("double"), F.pmod(F.xxhash64("user_id"), F.lit(down)).alias("users"), each(across).alias("items"))
-    known = devs.select("item_j", "item_i", "dev", "support", F.pmod(F.xxhash64("item_j"), F.lit(across)).alias("items"), each(down).alias("users"))
-
-    def score(rated: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        return _scores_of_cell(rated, known, weighted)
+    def dealt(key: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
 
     ids = {f.name: f.dataType.simpleString() for f in prefs.schema}
-    rated, known = (_spread(side, "users", "items").groupBy("users", "items") for side in (rated, known))
-    cells = rated.cogroup(known)
-    return cells.applyInPandas(score, f"user_id {ids['user_id']}, item_id {ids['item_id']}, score double")
-
-
-def recommend(scores: DataFrame, n: int = 10) -> DataFrame:
+    rated = prefs.where("item_id IS NOT NULL").groupBy("user_id").agg(F.collect_list(F.struct("item_id", F.col("rating").cast("double").alias("r"))).alias("own"))
+    known = devs.groupBy("item_j").agg(F.collect_list(F.struct("item_i", "dev", F.col("support").cast("double").alias("n"))).alias("own"))
+    rated = rated.select("user_id", F.lit(None).cast(ids["item_id"]).alias("item_j"), "own.item_id", "own.r", F.lit(None).cast("array<double>"), F.lit(1).alias("part"), dealt("user_id", down).alias("down"), each(across).alias("across"))
+    known = known.select(F.lit(None).cast(ids["user_id"]), "item_j", "own.item_i", "own.dev", "own.n", F.lit(0), each(down).alias("down"), dealt("item_j", across).alias("across"))
+    rows = known.union(rated).toDF("user_id", "item_j", "items", "value", "support", "part", "down", "across")
+    cells = rows.select((F.col("down") * across + F.col("across")).alias("cell"), *rows.columns[:6])
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, items = [], None
+        for batch in batches:
+            n = int(np.searchsorted(batch.column("part").to_numpy(), 1))  # deviations come first
+            if n:
+                held.append(batch.slice(0, n))
+            if held and n < len(batch):
+                items, held = _KnownItems(pa.Table.from_batches(held), weighted), []
+            if items:
+                for start in range(n, len(batch), CELL_USERS):
+                    yield items.scores(batch.slice(start, CELL_USERS), best)
+
+    return _each_alone(cells, down * across, "part").mapInArrow(score, f"user_id {ids['user_id']}, item_id {ids['item_id']}, score double")
+
+
+def recommend(scores: DataFrame, n: int = RECOMMENDED) -> DataFrame:
     """``(user_id, rank, item_id, score)``: the ``n`` best scores per user, ties to the lower item.
 
     Scores are sums in no fixed order, so those equal to nine decimals are ties.

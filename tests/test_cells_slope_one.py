@@ -152,3 +152,19 @@ def test_summed_products_equal_pairs(spark, monkeypatch):
     monkeypatch.setattr(SO, "PRODUCT_BLOCKS", 0)
     want = {(r[0], r[1]): r[2:] for r in SO.item_deviations(prefs).collect()}
     assert found.keys() == want.keys() and all(found[k] == pytest.approx(want[k], nan_ok=True) for k in want)
+
+
+def _scored(spark, monkeypatch, weighted):
+    """Scores in cells of few ratings, whose users are taken three at a time, and in one cell."""
+    rows = [(u, i, float((u * 7 + i * 3) % 10) / 2) for u in range(40) for i in range(25) if (u * i + u) % 4 == 0]
+    prefs = SO.preferences(spark.createDataFrame(rows, "user_id long, item_id long, rating double"))
+    devs = SO.item_deviations(prefs)
+    want = {(r[0], r[1]): r[2] for r in SO.predict_ratings(prefs, devs, weighted).collect()}
+    monkeypatch.setattr(SO, "CELL_RATINGS", 100)
+    monkeypatch.setattr(SO, "CELL_USERS", 3)
+    return {(r[0], r[1]): r[2] for r in SO.predict_ratings(prefs, devs, weighted).collect()}, want
+
+
+def test_weighted_scores_of_few_users_at_once(spark, monkeypatch):
+    found, want = _scored(spark, monkeypatch, True)
+    assert want and found == pytest.approx(want)
