@@ -168,3 +168,8 @@ def _scored(spark, monkeypatch, weighted):
 def test_weighted_scores_of_few_users_at_once(spark, monkeypatch):
     found, want = _scored(spark, monkeypatch, True)
     assert want and found == pytest.approx(want)
+
+
+def test_unweighted_scores_of_few_users_at_once(spark, monkeypatch):
+    found, want = _scored(spark, monkeypatch, False)
+    assert want and found == pytest.approx(want)
