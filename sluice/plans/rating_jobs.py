@@ -75,9 +75,9 @@ def item_deviations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SO.item_deviations(_prefs(spark, tables_dir))
 
 
-def _scores(spark: SparkSession, tables_dir: str, weighted: bool) -> DataFrame:
+def _scores(spark: SparkSession, tables_dir: str, weighted: bool, best: int | None = None) -> DataFrame:
     prefs = _prefs(spark, tables_dir)
-    return SO.predict_ratings(prefs, SO.item_deviations(prefs), weighted)
+    return SO.predict_ratings(prefs, SO.item_deviations(prefs), weighted, best)
 
 
 def predict_ratings_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,12 +147,12 @@ def slope_one_recommend_job(spark: SparkSession, tables_dir: str, out_dir: str |
     ``out_dir`` (replaced) gets the recommendations in ``table`` and one
     ``user_id,rank,item_id,score`` line for each in ``lines``.
     """
-    return _write_recommendations(_scores(spark, tables_dir, True), out_dir or fresh_path(spark, "slope_one_recommend"))
+    return _write_recommendations(_scores(spark, tables_dir, True, SO.RECOMMENDED), out_dir or fresh_path(spark, "slope_one_recommend"))
 
 
 def slope_one_recommend_unweighted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten best unrated films per user under the unweighted Slope One score."""
-    return SO.recommend(_scores(spark, tables_dir, False))
+    return SO.recommend(_scores(spark, tables_dir, False, SO.RECOMMENDED))
 
 
 def recommend_from_ratings_file(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:

@@ -173,3 +173,14 @@ def test_weighted_scores_of_few_users_at_once(spark, monkeypatch):
 def test_unweighted_scores_of_few_users_at_once(spark, monkeypatch):
     found, want = _scored(spark, monkeypatch, False)
     assert want and found == pytest.approx(want)
+
+
+def test_only_scores_that_can_be_recommended_leave_their_cell(spark):
+    """Many scores are tied, so the lower items must still be there."""
+    rows = [(u, i, float(u % 3 + i % 2)) for u in range(12) for i in range(40) if (u + i) % 3 == 0 or i == 0]
+    prefs = SO.preferences(spark.createDataFrame(rows, "user_id long, item_id long, rating double"))
+    devs = SO.item_deviations(prefs)
+    every, some = SO.predict_ratings(prefs, devs), SO.predict_ratings(prefs, devs, best=2)
+    plain = lambda recs: sorted((*r[:3], round(r[3], 9)) for r in recs.collect())
+    assert plain(SO.recommend(some, 2)) == plain(SO.recommend(every, 2))
+    assert some.count() < every.count()
