@@ -169,7 +169,7 @@ def recommend_from_ratings_file(spark: SparkSession, source: str, out_dir: str |
     write_delimited(lines.where("rating IS NOT NULL").select("user_id", "item_id", "rating", "time"), f"{out_dir}/ratings", header=False)
     ratings = spark.read.schema("user_id bigint, item_id bigint, rating double, time string").csv(f"{out_dir}/ratings")
     prefs = SO.preferences(ratings)
-    return _write_recommendations(SO.predict_ratings(prefs, SO.item_deviations(prefs)), out_dir)
+    return _write_recommendations(SO.predict_ratings(prefs, SO.item_deviations(prefs), best=SO.RECOMMENDED), out_dir)
 
 
 FILMS_SEEN_TOGETHER_SQL = """

@@ -184,3 +184,19 @@ def test_only_scores_that_can_be_recommended_leave_their_cell(spark):
     plain = lambda recs: sorted((*r[:3], round(r[3], 9)) for r in recs.collect())
     assert plain(SO.recommend(some, 2)) == plain(SO.recommend(every, 2))
     assert some.count() < every.count()
+
+
+def test_users_of_a_cell_are_not_held_together():
+    """The first users are handed on before the last ones are read."""
+    import pyarrow as pa
+
+    read = []
+
+    def batches():
+        for n in range(5):
+            read.append(n)
+            yield pa.RecordBatch.from_pydict({"part": pa.array([n, n, n + 1], pa.int32())})
+
+    parts = SO._parts(batches())
+    assert next(parts).num_rows == 2 and read == [0]
+    assert [p.num_rows for p in parts] == [3, 3, 3, 3, 1]
