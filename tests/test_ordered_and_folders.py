@@ -45,6 +45,21 @@ def test_file_jobs_read_every_text_file(spark, tmp_path):
     ]
 
 
+def test_file_jobs_open_every_text_file_once(spark, tmp_path, monkeypatch):
+    """The jobs read their lines several times, but not from the text files."""
+    from sluice.plans import folder_jobs
+
+    read = []
+    for job in ("count_words", "sort_numbers", "find_grandparents", "join_registry", "yearly_maxima"):
+        plain = getattr(folder_jobs, job)
+        monkeypatch.setattr(folder_jobs, job, lambda lines, out, plain=plain: read.append(lines.inputFiles()) or plain(lines, out))
+    (tmp_path / "in").mkdir()
+    for n in range(3):
+        (tmp_path / "in" / f"{n}.txt").write_text(f"{n} x\n")
+    file_jobs_from_folders(spark, *[str(tmp_path / "in")] * 5, out_dir=str(tmp_path / "out"))
+    assert len(read) == 5 and all(files and not any(f.endswith(".txt") for f in files) for files in read)
+
+
 def test_forecast_sets_malformed_day_values_aside(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "s").write_text("\n".join(["2,5", "10,7", "2,9", "1,-4", "3,NaN", "4,", "x"]))
