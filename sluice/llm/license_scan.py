@@ -101,12 +101,18 @@ def own_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text
 
     known = [(n, name, text) for n, (name, text) in enumerate(templates())]
     given = spark.createDataFrame(known, "template int, license string, notice string")
-    notices = stored(_notices(files, path_col, text_col).withColumn("key", F.sha2("notice", 256)), "notices")
+    # Half of the digest tells notices apart, and goes with each of their terms.
+    digest = F.unhex(F.substring(F.sha2("notice", 256), 1, 32))
+    notices = stored(_notices(files, path_col, text_col).withColumn("key", digest), "notices")
     # Equal notices weigh once: a notice copied into a million files is no commoner language for that.
-    distinct = notices.groupBy("key").agg(F.first("notice").alias("notice")).select(F.lit(None).cast("int").alias("template"), "key", "notice")
-    every = distinct.unionByName(given.select("template", F.col("template").cast("string").alias("key"), "notice"))
-    split = every.select("template", "key", F.explode(_terms(F.col("notice"))).alias("term"))
-    terms = stored(split.groupBy("template", "key", "term").agg(F.count("*").alias("tf")), "terms")
+    distinct = notices.groupBy("key").agg(F.first("notice").alias("notice"))
+
+    def counted(texts: DataFrame, *by: str) -> DataFrame:
+        return texts.select(*by, F.explode(_terms(F.col("notice"))).alias("term")).groupBy(*by, "term").agg(F.count("*").alias("tf"))
+
+    # Counted apart from the templates, the terms of a notice stay in the task that has the notice.
+    own = counted(distinct, "key").withColumn("template", F.lit(None).cast("int"))
+    terms = stored(own.unionByName(counted(given, "template").withColumn("key", F.col("template").cast("string").cast("binary"))), "terms")
     total = terms.agg(F.count_distinct("key")).first()[0]
     idf = terms.groupBy("term").agg((F.log(F.lit(total + 1.0) / F.count("*")) + 0.1).alias("idf"))
     weights = terms.join(idf, "term").select("template", "key", "term", (F.col("tf") * F.col("idf")).alias("w"))

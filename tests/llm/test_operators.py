@@ -267,3 +267,21 @@ def test_license_cosines_equal_a_direct_computation(spark):
 
 def test_license_scan_of_no_files(spark):
     assert license_scan.scan_licenses(spark.createDataFrame([], "path string, text string")).collect() == []
+
+
+def test_terms_of_a_notice_are_counted_without_a_shuffle(spark, monkeypatch):
+    """What goes with every term of every notice is short, and only notices are dealt out to count them."""
+    from pyspark.sql import DataFrameWriter
+
+    plans, write = {}, DataFrameWriter.parquet
+
+    def kept(self, path, *args, **kwargs):
+        plans[os.path.basename(path)] = self._df
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", kept)
+    files = spark.createDataFrame([("a/x.py", "# Released under the MIT License.")], "path string, text string")
+    assert license_scan.own_licenses(files).first()["license"] == "MIT"
+    assert len(plans["notices"].first()["key"]) == 16
+    plan = plans["terms"]._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(key" in plan and not re.search(r"hashpartitioning\(key#\d+, term", plan)
