@@ -26,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from sluice.llm.columns import id_and_text
 from sluice.session import fresh_path
@@ -247,9 +247,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # A written table is compressed, which a checkpoint is not.
     path = fresh_path(docs.sparkSession, "text-blocks")
     _blocks(texts, length).write.option("compression", "zstd").parquet(path)
-    blocks = docs.sparkSession.read.parquet(path)
-    met = blocks.groupBy("gram").agg(F.count("*").alias("met")).where("met > 1").select("gram")
-    shared = blocks.join(met, "gram", "left_semi")
+    # No hash is null.  Saying so here, not only in the last join, lets Spark deal the blocks out once for both uses.
+    blocks = docs.sparkSession.read.parquet(path).where("gram IS NOT NULL AND block IS NOT NULL")
+    # Counted where the blocks are dealt by gram anyway: a count of its own would shuffle all grams once more.
+    shared = blocks.withColumn("met", F.count("*").over(Window.partitionBy("gram"))).where("met > 1").drop("met")
     distinct = shared.groupBy("gram", "block").agg(
         F.count("*").alias("weight"), F.min(F.struct("text_key", "start", "n")).alias("at")
     )

@@ -285,3 +285,9 @@ def test_terms_of_a_notice_are_counted_without_a_shuffle(spark, monkeypatch):
     assert len(plans["notices"].first()["key"]) == 16
     plan = plans["terms"]._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(key" in plan and not re.search(r"hashpartitioning\(key#\d+, term", plan)
+
+
+def test_blocks_are_counted_where_they_are_dealt_by_gram(docs_of):
+    """No shuffle of the grams alone, before that of the blocks."""
+    plan = suffix_repeats.remove_repeats(docs_of([(1, "a" * 300), (2, "b" * 300)]))._jdf.queryExecution().toString()
+    assert "start:bigint" in plan and "ReadSchema: struct<gram:bigint>" not in plan
