@@ -30,14 +30,18 @@ PRODUCT_ITEMS = 1000
 # With more blocks than this, most products would be of items with no user in common.
 PRODUCT_BLOCKS = 32
 # Ratings of the users that meet in one such product, about, and users multiplied at once.
-PRODUCT_RATINGS = 2_000_000
+PRODUCT_RATINGS = 10_000_000
 PRODUCT_USERS = 1000
+# A user with a smaller share of a product's pairs has them summed one by one, which is then faster.
+PRODUCT_SHARE = 1 / 400
 # Pairs of items that leave a product at once.
 OUTPUT_ROWS = 100_000
 # Deviations in one cell of the prediction grid, about, ratings that meet them there, and users scored at once.
 CELL_ENTRIES = 2_000_000
 CELL_RATINGS = 2_000_000
 CELL_USERS = 500
+# A user who rated a smaller share of the items has only their deviations read, which is then faster than a product.
+CELL_SHARE = 1 / 40
 # Fewest items scored in one cell, however many there are.
 CELL_ITEMS = 100
 # Items recommended to each user.
@@ -107,10 +111,9 @@ def _multiplied(prefs: DataFrame, blocks: int, groups: int) -> DataFrame:
     items = prefs.select("item_id").distinct().withColumn("number", F.row_number().over(Window.orderBy("item_id")) - 1)
     user = F.xxhash64("user_id")
     parts = ceil(prefs.agg(F.approx_count_distinct("user_id")).first()[0] / groups / PRODUCT_USERS) or 1
-    dealt = prefs.join(F.broadcast(items), "item_id").select(
-        "user_id", F.col("rating").cast("double"), (F.col("number") % PRODUCT_ITEMS).alias("at"), F.floor(F.col("number") / PRODUCT_ITEMS).cast("int").alias("block"),
-        F.pmod(user, F.lit(groups)).cast("int").alias("group"), F.pmod(F.hash(user), F.lit(parts)).alias("part"),
-    )
+    entry = F.struct((F.col("number") % PRODUCT_ITEMS).alias("at"), F.col("rating").cast("double").alias("rating"))
+    own = prefs.join(F.broadcast(items), "item_id").groupBy("user_id", F.floor(F.col("number") / PRODUCT_ITEMS).cast("int").alias("block")).agg(F.collect_list(entry).alias("own"))
+    dealt = own.select("user_id", "block", "own.at", "own.rating", F.pmod(user, F.lit(groups)).cast("int").alias("group"), F.pmod(F.hash(user), F.lit(parts)).alias("part"))
     cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")})
     cell = F.col("group") * (blocks * (blocks + 1) // 2) + (F.col("b") * (F.col("b") + 1) / 2).cast("int") + F.col("a")
     cells = cells.select(cell.alias("cell"), "part", "a", "b", "block", "at", "user_id", "rating")
@@ -139,6 +142,26 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists side by side, and where each list starts and ends."""
+    ends = np.concatenate(([0], np.cumsum(column.value_lengths().to_numpy())))
+    return column.flatten().to_numpy(zero_copy_only=False), ends
+
+
+def _add_pairs(sums: np.ndarray, user: np.ndarray, rating: np.ndarray, sides: tuple[np.ndarray, np.ndarray], at: np.ndarray) -> None:
+    """Add the differences and the number of all pairs that each user has between two sides, one by one."""
+    j, i = (np.flatnonzero(side) for side in sides)
+    i = i[np.argsort(user[i], kind="stable")]
+    first, last = (np.searchsorted(user[i], user[j], side) for side in ("left", "right"))
+    n = last - first
+    i = i[np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)]
+    j = np.repeat(j, n)
+    width = sums.shape[1]
+    pair = at[j] * width + at[i]
+    sums[0] += np.bincount(pair, rating[j] - rating[i], width * width).reshape(width, width)
+    sums[1] += np.bincount(pair, minlength=width * width).reshape(width, width)
+
+
 def _differences_of_cell(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Summed differences and co-raters of the items of block ``a`` with those of block ``b``."""
 
@@ -147,9 +170,17 @@ def _differences_of_cell(width: int) -> Callable[[Iterable[pa.RecordBatch]], Ite
         for rows in _parts(batches):
             if n is None:
                 a, b = rows["a"][0].as_py(), rows["b"][0].as_py()
-                difference, n = np.zeros((2, width, width))
-            user = np.unique(rows["user_id"].to_numpy(), return_inverse=True)[1]
-            rating, block, at = (rows[c].to_numpy() for c in ("rating", "block", "at"))
+                difference, n = sums = np.zeros((2, width, width))
+            rows = rows.combine_chunks()
+            (at, ends), rating = _lists(rows["at"].chunk(0)), _lists(rows["rating"].chunk(0))[0]
+            user = np.repeat(np.unique(rows["user_id"].to_numpy(), return_inverse=True)[1], np.diff(ends))
+            block = np.repeat(rows["block"].to_numpy(), np.diff(ends))
+            n_j, n_i = (np.bincount(user[block == side], minlength=user.max() + 1) for side in (a, b))
+            few = (n_j * n_i < PRODUCT_SHARE * width * width)[user]
+            _add_pairs(sums, user[few], rating[few], (block[few] == a, block[few] == b), at[few])
+            if few.all():
+                continue
+            user, rating, block, at = np.unique(user[~few], return_inverse=True)[1], rating[~few], block[~few], at[~few]
             odd = np.unique(user[~np.isfinite(rating)])  # a product would carry NaN to items they did not rate
             plain = np.where(np.isin(user, odd), 0.0, rating)
             dense = []
@@ -198,12 +229,6 @@ def predict_for(wanted: DataFrame, prefs: DataFrame, devs: DataFrame) -> DataFra
     return wanted.join(scores, ["user_id", "item_id"], "left")
 
 
-def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all lists side by side, and where each list starts and ends."""
-    ends = np.concatenate(([0], np.cumsum(column.value_lengths().to_numpy())))
-    return column.flatten().to_numpy(zero_copy_only=False), ends
-
-
 class _KnownItems:
     """The deviations of a cell as a table: per rated item its supports, then its weighted deviations."""
 
@@ -218,6 +243,8 @@ class _KnownItems:
         self.terms = np.zeros((len(self.items_i), 2 * len(order)))
         support = _lists(rows["support"].chunk(0))[0] if weighted else np.ones(len(dev))
         self.terms[at_i, at_j], self.terms[at_i, at_j + len(order)] = support, support * dev
+        # A product would carry NaN to users who did not rate the item.
+        self.many = CELL_SHARE * len(self.items_i) if np.isfinite(self.terms).all() else np.inf
 
     def scores(self, users: pa.RecordBatch, best: int | None) -> pa.RecordBatch:
         """Scores of all items that the users have not rated, or those that can be among their ``best``."""
@@ -226,11 +253,22 @@ class _KnownItems:
         weight, total = np.zeros((2, len(users), width))
         row = np.minimum(np.searchsorted(self.items_i, item), len(self.items_i) - 1)
         met = self.items_i[row] == item
-        for n, (start, end) in enumerate(pairwise(ends)):
-            known = met[start:end]
-            own = self.terms[row[start:end][known]]
-            weight[n], shifts = np.split(np.ones(len(own)) @ own, 2)
-            total[n] = rating[start:end][known] @ own[:, :width] + shifts
+        many = np.diff(ends) > self.many
+        for n in np.flatnonzero(~many):
+            own = slice(ends[n], ends[n + 1])
+            known = met[own]
+            terms = self.terms[row[own][known]]
+            sums = np.stack([np.ones(len(terms)), rating[own][known]]) @ terms
+            weight[n], total[n] = sums[0, :width], sums[1, :width] + sums[0, width:]
+        step = CELL_ENTRIES // len(self.items_i) or 1
+        for some in (np.flatnonzero(many)[k : k + step] for k in range(0, many.sum(), step)):
+            rated, values = np.zeros((2, len(some), len(self.items_i)))
+            for k, n in enumerate(some):
+                own = slice(ends[n], ends[n + 1])
+                known = met[own]
+                rated[k, row[own][known]], values[k, row[own][known]] = 1.0, rating[own][known]
+            sums = rated @ self.terms
+            weight[some], total[some] = sums[:, :width], values @ self.terms[:, :width] + sums[:, width:]
         at = np.minimum(np.searchsorted(self.items_j, item), width - 1)
         seen = self.items_j[at] == item
         weight[np.repeat(np.arange(len(users)), np.diff(ends))[seen], at[seen]] = 0.0
@@ -239,8 +277,9 @@ class _KnownItems:
         if best is not None and best < width:
             last = np.partition(score, width - best, axis=1)[:, width - best, None]
             found &= ~(score < last - TIE)  # true for NaN, too
-        u, j = np.nonzero(found)
-        return pa.RecordBatch.from_arrays([users.column("user_id").take(pa.array(u)), self.names.take(pa.array(j)), pa.array(score[u, j])], ["user_id", "item_id", "score"])
+        u = np.repeat(np.arange(len(users)), found.sum(axis=1))
+        j = np.broadcast_to(np.arange(width), found.shape)[found]
+        return pa.RecordBatch.from_arrays([users.column("user_id").take(pa.array(u)), self.names.take(pa.array(j)), pa.array(score[found])], ["user_id", "item_id", "score"])
 
 
 def predict_ratings(prefs: DataFrame, devs: DataFrame, weighted: bool = True, best: int | None = None) -> DataFrame:

@@ -75,9 +75,16 @@ def item_deviations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SO.item_deviations(_prefs(spark, tables_dir))
 
 
+def _predicted(prefs: DataFrame, weighted: bool = True, best: int | None = None) -> DataFrame:
+    """Scores from preferences that are stored first, as they are read for the sizes, the deviations and the scores."""
+    path = fresh_path(prefs.sparkSession, "preferences")
+    prefs.write.parquet(path)
+    stored = prefs.sparkSession.read.schema(prefs.schema).parquet(path)
+    return SO.predict_ratings(stored, SO.item_deviations(stored), weighted, best)
+
+
 def _scores(spark: SparkSession, tables_dir: str, weighted: bool, best: int | None = None) -> DataFrame:
-    prefs = _prefs(spark, tables_dir)
-    return SO.predict_ratings(prefs, SO.item_deviations(prefs), weighted, best)
+    return _predicted(_prefs(spark, tables_dir), weighted, best)
 
 
 def predict_ratings_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,8 +175,7 @@ def recommend_from_ratings_file(spark: SparkSession, source: str, out_dir: str |
     write_lines(lines.where("rating IS NULL"), F.col("value"), f"{out_dir}/rejected")
     write_delimited(lines.where("rating IS NOT NULL").select("user_id", "item_id", "rating", "time"), f"{out_dir}/ratings", header=False)
     ratings = spark.read.schema("user_id bigint, item_id bigint, rating double, time string").csv(f"{out_dir}/ratings")
-    prefs = SO.preferences(ratings)
-    return _write_recommendations(SO.predict_ratings(prefs, SO.item_deviations(prefs), best=SO.RECOMMENDED), out_dir)
+    return _write_recommendations(_predicted(SO.preferences(ratings), best=SO.RECOMMENDED), out_dir)
 
 
 FILMS_SEEN_TOGETHER_SQL = """

@@ -200,3 +200,53 @@ def test_users_of_a_cell_are_not_held_together():
     parts = SO._parts(batches())
     assert next(parts).num_rows == 2 and read == [0]
     assert [p.num_rows for p in parts] == [3, 3, 3, 3, 1]
+
+
+def test_differences_of_users_with_few_films_are_summed_pair_by_pair(spark, monkeypatch):
+    """Users on either side of the limit, some with ratings that are not finite, give the same sums as all by products."""
+    monkeypatch.setattr(SO, "PRODUCT_ITEMS", 9)
+    rows = [(u, i, float((u * i) % 10) / 2) for u in range(30) for i in range(25) if i % (u % 6 + 1) == 0]
+    rows += [(90, 1, float("nan")), (90, 2, 1.0), (91, 3, float("inf")), (91, 4, 2.0), (91, 24, 3.0)]
+    prefs = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    found = []
+    for share in (0.0, 0.1, 2.0):
+        monkeypatch.setattr(SO, "PRODUCT_SHARE", share)
+        found.append({(r[0], r[1]): r[2:] for r in SO.item_deviations(prefs).collect()})
+    assert found[0].keys() == found[1].keys() == found[2].keys()
+    assert all(found[0][k] == pytest.approx(f[k], nan_ok=True) for f in found[1:] for k in f)
+
+
+@pytest.mark.parametrize("odd", [False, True])
+@pytest.mark.parametrize("weighted", [True, False])
+def test_scores_of_users_with_few_and_many_films(monkeypatch, weighted, odd):
+    """A deviation that is not finite reaches only those who rated its film."""
+    import numpy as np
+    import pyarrow as pa
+
+    items = range(20)
+    known = {(j, i): (float((j * 3 + i) % 7) - 3, float((i + j) % 4 + 1)) for j in items for i in items if i != j and (i * j) % 3 != 1}
+    if odd:
+        known[5, 6] = (float("nan"), 1.0)
+    own = {u: {i: float((u + i) % 5) for i in items if i % (u + 1) == 0} for u in range(8)}
+    columns = [[[x for (a, i), (dev, n) in known.items() if a == j for x in [(i, dev, n)[c]]] for j in items] for c in range(3)]
+    table = pa.table({"item_j": list(items), "items": columns[0], "value": columns[1], "support": columns[2]})
+    users = pa.RecordBatch.from_pydict({"user_id": list(own), "items": [list(r) for r in own.values()], "value": [list(r.values()) for r in own.values()]})
+    want = {}
+    for u, rated in own.items():
+        for j in set(items) - rated.keys():
+            terms = [(known[j, i][1] if weighted else 1.0, r + known[j, i][0]) for i, r in rated.items() if (j, i) in known]
+            if terms:
+                want[u, j] = sum(w * x for w, x in terms) / sum(w for w, _ in terms)
+    for share in (0.0, 0.3, 2.0):
+        monkeypatch.setattr(SO, "CELL_SHARE", share)
+        monkeypatch.setattr(SO, "CELL_ENTRIES", 40)  # two users in a product
+        found = SO._KnownItems(table, weighted).scores(users, None).to_pydict()
+        assert dict(zip(zip(found["user_id"], found["item_id"]), found["score"])) == pytest.approx(want, nan_ok=True)
+    assert np.isnan(list(want.values())).any() == odd
+
+
+def test_preferences_are_made_once_for_deviations_and_scores(spark, tmp_path):
+    spark.createDataFrame([(*r, 0) for r in RATINGS], "user_id long, item_id long, rating double, ts long").write.parquet(str(tmp_path / "ratings.parquet"))
+    scores = rating_jobs.predict_ratings_unweighted(spark, str(tmp_path))
+    assert {(r[0], r[1]): r[2] for r in scores.collect()} == pytest.approx({(2, 3): 2.5, (3, 1): 5.25})
+    assert not [f for f in scores.inputFiles() if "ratings.parquet" in f]
